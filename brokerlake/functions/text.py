@@ -29,7 +29,8 @@ def clean_text(c: Column) -> Column:
 
 def nfc(c: Column) -> Column:
     """Compose a string to Unicode NFC; ASCII strings are already composed."""
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    safe = F.coalesce(c, F.lit(""))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), safe, F.lit(False))
     return F.when(c.rlike(r"[^\x00-\x7F]"), composed).otherwise(c)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerlake.operators import gold, model
+from brokerlake.operators import approx, gold, model, quality, reports, timeseries
 from brokerlake.operators import staging as stg
 from brokerlake.plans.silver_views import SilverViews
 from brokerlake.sources.tables import read_table
@@ -67,3 +67,90 @@ def gold_weekly_performance(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_activity(spark: SparkSession, folder: str) -> DataFrame:
     v = _views(spark, folder)
     return gold.weekday_activity(v.trades_unlinked, v.calendar())
+
+
+
+def monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_turnover(_views(spark, folder).trades_unlinked)
+
+
+def cash_flow_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cash_flow_monthly(_views(spark, folder, False).fact_cash_movements)
+
+
+def account_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.account_summary(_views(spark, folder, False).staged)
+
+
+def top_instruments_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    v = _views(spark, folder)
+    return reports.top_instruments_by_result(v.fact_trades, v.dim_instrument)
+
+
+def unclassified_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    v = _views(spark, folder)
+    return reports.unclassified_instruments(v.dim_instrument, v.fact_trades)
+
+
+def isin_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.isin_name_conflicts(_views(spark, folder, False).trades_unlinked)
+
+
+def daily_trade_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_trade_prices(_views(spark, folder).fact_trades)
+
+
+def account_instrument_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.account_instrument_performance(_views(spark, folder).fact_trades)
+
+
+def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ledger_files(read_table(spark, folder, "bronze_transactions"))
+
+
+def account_cash_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.account_cash_balance(_views(spark, folder, False).staged)
+
+
+def open_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.open_positions(_views(spark, folder).fact_trades)
+
+
+def position_history(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.position_history(_views(spark, folder).fact_trades)
+
+
+def realized_result_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.realized_result_drawdown(_views(spark, folder, False).trades_unlinked)
+
+
+def rolling_30d_result(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.rolling_30d_result(_views(spark, folder, False).trades_unlinked)
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report(read_table(spark, folder, "bronze_transactions"))
+
+
+def overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.overlapping_exports(read_table(spark, folder, "bronze_transactions"))
+
+
+def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_rows_report(read_table(spark, folder, "bronze_transactions"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_reconciliation(read_table(spark, folder, "bronze_transactions"))
+
+
+def approx_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_instruments(_views(spark, folder).fact_trades)
+
+
+def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_result_quantiles(_views(spark, folder, False).trades_unlinked)
+
+
+def approx_top_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_instruments(_views(spark, folder).fact_trades)
