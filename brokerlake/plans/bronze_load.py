@@ -105,6 +105,7 @@ class LoadResult:
     rejected_files: int
     rows_loaded: int
     appended: DataFrame
+    rejected: list[str]
 
 
 def _empty_rows(spark: SparkSession) -> DataFrame:
@@ -123,8 +124,9 @@ def incremental_bronze_load(
             F.count(F.lit(1)).alias("n"), F.count("reason").alias("rejected")
         ).first()
         n_new, n_rejected = int(verdicts.n), int(verdicts.rejected)
+        rejected = [r.source_file for r in plan.parsed.unreadable.collect()]
         if n_new - n_rejected == 0:
-            return LoadResult(None, n_new, n_rejected, 0, _empty_rows(spark))
+            return LoadResult(None, n_new, n_rejected, 0, _empty_rows(spark), rejected)
         missing = plan.missing_columns()
         if missing:
             raise MissingColumnsError(missing)
@@ -139,7 +141,7 @@ def incremental_bronze_load(
         ).first()
         lake.commit(BRONZE, {"batch_id": batch_id, "loaded_at": loaded_at, "files": int(totals.files),
                              "rows": int(totals.rows)})
-        return LoadResult(batch_id, n_new, n_rejected, int(totals.rows), written.select(*BRONZE_COLUMNS))
+        return LoadResult(batch_id, n_new, n_rejected, int(totals.rows), written.select(*BRONZE_COLUMNS), rejected)
     finally:
         parsed.unpersist()
 

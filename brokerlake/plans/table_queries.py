@@ -6,6 +6,7 @@ Each function takes (spark, folder) and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlake.operators import approx, gold, model, quality, reports, timeseries
 from brokerlake.operators import staging as stg
@@ -154,3 +155,19 @@ def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_instruments(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_instruments(_views(spark, folder).fact_trades)
+
+
+def median_load_time(bronze: DataFrame):
+    """The middle one of a bronze table's distinct load times (one value per load reaches the driver)."""
+    times = sorted(r[0] for r in bronze.select("loaded_at").distinct().collect() if r[0] is not None)
+    return times[(len(times) - 1) // 2]
+
+
+def dim_instrument_upsert(spark: SparkSession, folder: str, split_at=None) -> DataFrame:
+    """Rows that merging the loads after `split_at` adds to the dimension of the loads up to it."""
+    v = _views(spark, folder)
+    w = split_at if split_at is not None else median_load_time(v.bronze)
+    old = v.staged.where(F.col("loaded_at") <= F.lit(w))
+    new = v.staged.where(F.col("loaded_at") > F.lit(w))
+    existing = model.dim_instrument(old, v.rules)
+    return model.dim_instrument_upsert(existing, new, v.rules, existing.count())
