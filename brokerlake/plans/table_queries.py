@@ -171,3 +171,9 @@ def dim_instrument_upsert(spark: SparkSession, folder: str, split_at=None) -> Da
     new = v.staged.where(F.col("loaded_at") > F.lit(w))
     existing = model.dim_instrument(old, v.rules)
     return model.dim_instrument_upsert(existing, new, v.rules, existing.count())
+
+
+def instrument_asset_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from brokerlake.operators.classifier import instrument_asset_classifier as classify
+
+    return classify(_views(spark, folder).dim_instrument)

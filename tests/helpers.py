@@ -17,9 +17,9 @@ def duck(sql: str, folder: Path, tables=("bronze_transactions", "instrument_rule
 
 def norm(v):
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral() else v
+        return v.normalize()
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
     return v
