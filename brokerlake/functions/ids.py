@@ -25,3 +25,15 @@ def with_dense_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return tagged.withColumn(name, offset + local).drop("_pid", "_pos")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than task slots over all of them.
+
+    A small table stored in a few row groups would otherwise run its CPU-heavy parsing on a few
+    cores. Large inputs have far more partitions than slots and pass through untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from brokerlake.functions.text import trim_space
 
 # An optional minus, digits, and at most one decimal mark followed by digits.
-_NUMBER = r"^-?[0-9]+(?:[.,][0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(?:[.,][0-9]+)?$"
+_NUMBER = NUMBER_PATTERN
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 WIDE = "decimal(38,16)"
 
 
 def number_text(c: Column) -> Column:
     """Drop spaces and no-break spaces anywhere in the text."""
-    return F.regexp_replace(c, r"[ \u00A0]", "")
+    return F.translate(c, " \u00a0", "")
 
 
 def is_number_text(c: Column) -> Column:
@@ -31,13 +32,13 @@ def is_number_text(c: Column) -> Column:
 def wide_number(c: Column) -> Column:
     """Parse to decimal(38,16); NULL for text that is not a number."""
     t = number_text(c)
-    return F.when(t.rlike(_NUMBER), F.regexp_replace(t, ",", ".").try_cast(WIDE))
+    return F.when(t.rlike(_NUMBER), F.translate(t, ",", ".").try_cast(WIDE))
 
 
 def too_wide(c: Column) -> Column:
     """A number with more than 22 integer digits, too large for any column."""
     t = number_text(c)
-    return t.rlike(_NUMBER) & F.regexp_replace(t, ",", ".").try_cast(WIDE).isNull()
+    return t.rlike(_NUMBER) & F.translate(t, ",", ".").try_cast(WIDE).isNull()
 
 
 def rounded(c: Column, scale: int) -> Column:

@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from brokerlake.schemas import BUY_TYPE, SELL_TYPE
 
-# Leading or trailing white space, including no-break and other Unicode spaces.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space characters, as Unicode defines them: ASCII controls and spaces, no-break space, the
+# typographic spaces U+2000 to U+200A, line and paragraph separators, and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trim_space(c: Column) -> Column:
-    """Remove surrounding white space of any kind."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove surrounding white space of any kind (a built-in trim, no regular expression)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column) -> Column:

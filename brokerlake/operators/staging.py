@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.functions.ids import with_dense_ids
-from brokerlake.functions.numbers import parse_date, rounded, too_wide, truncated, wide_number
+from brokerlake.functions.ids import spread, with_dense_ids
+from brokerlake.functions.numbers import NUMBER_PATTERN, WIDE, number_text, parse_date, too_wide, wide_number
 from brokerlake.functions.text import clean_text, trim_space
-from brokerlake.schemas import RAW_COLUMNS, STAGING_COLUMNS, TEXT_WIDTHS
+from brokerlake.schemas import STAGING_COLUMNS, TEXT_WIDTHS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 PRICE_LIMIT = 1_000_000
@@ -36,24 +36,58 @@ MONEY_SOURCES = {"amount": "belopp", "fee": "courtage", "result": "resultat"}
 PARSED_COLUMNS = ["datum", "antal", "kurs", "belopp", "courtage", "resultat"]
 
 
-def _money_violation(raw: Column) -> Column:
-    return too_wide(raw) | (F.abs(rounded(raw, 2)) >= MONEY_LIMIT)
+NUMBER_SOURCES = {"quantity": "antal", "price": "kurs", **MONEY_SOURCES}
+
+
+def parse_fields(bronze: DataFrame) -> DataFrame:
+    """First step of staging: every raw field cleaned or parsed once.
+
+    Later steps refer to these columns instead of repeating the parsing expressions, which keeps
+    the generated code small and evaluates each regular expression once per field.
+    """
+    numbers = []
+    for name, src in NUMBER_SOURCES.items():
+        t = number_text(F.col(src))
+        ok = t.rlike(NUMBER_PATTERN)
+        numbers += [
+            F.when(ok, F.translate(t, ",", ".").try_cast(WIDE)).alias(f"_d_{name}"),
+            ok.alias(f"_ok_{name}"),
+        ]
+    return bronze.select(
+        *[c for c in ("bronze_raw_id",) if c in bronze.columns],
+        "source_file", "loaded_at",
+        parse_date(F.col("datum")).alias("transaction_date"),
+        *[clean_text(F.col(src)).alias(name) for name, src in TEXT_SOURCES.items()],
+        *numbers,
+    )
+
+
+def _wide(name: str) -> Column:
+    """True when a field is a number too large for any column (more than 22 integer digits)."""
+    return F.col(f"_ok_{name}") & F.col(f"_d_{name}").isNull()
+
+
+def _truncated(name: str) -> Column:
+    d = F.col(f"_d_{name}")
+    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
 
-def constraint_rules(bronze: DataFrame) -> dict[str, Column]:
-    """Rule name -> predicate that is true when a bronze row breaks that staging constraint."""
+def _money_violation(name: str) -> Column:
+    return _wide(name) | (F.abs(F.round(F.col(f"_d_{name}"), 2)) >= MONEY_LIMIT)
+
+
+def constraint_rules_parsed() -> dict[str, Column]:
+    """Rule name -> predicate over `parse_fields` output, true when a row breaks that constraint."""
     rules: dict[str, Column] = {}
-    for name, src in TEXT_SOURCES.items():
-        rules[f"{name}_width"] = F.length(clean_text(F.col(src))) > TEXT_WIDTHS[name]
+    for name in TEXT_SOURCES:
+        rules[f"{name}_width"] = F.length(F.col(name)) > TEXT_WIDTHS[name]
     rules["source_file_width"] = F.length(trim_space(F.col("source_file"))) > TEXT_WIDTHS["source_file"]
     rules["source_file_null"] = F.col("source_file").isNull()
     rules["loaded_at_null"] = F.col("loaded_at").isNull()
-    q = truncated(F.col("antal"))
-    rules["quantity_range"] = too_wide(F.col("antal")) | (q < INT_MIN) | (q > INT_MAX)
-    rules["price_range"] = too_wide(F.col("kurs")) | (F.abs(rounded(F.col("kurs"), 4)) >= PRICE_LIMIT)
-    rules["money_range"] = (
-        _money_violation(F.col("belopp")) | _money_violation(F.col("courtage")) | _money_violation(F.col("resultat"))
-    )
+    q = _truncated("quantity")
+    rules["quantity_range"] = _wide("quantity") | (q < INT_MIN) | (q > INT_MAX)
+    rules["price_range"] = _wide("price") | (F.abs(F.round(F.col("_d_price"), 4)) >= PRICE_LIMIT)
+    rules["money_range"] = _money_violation("amount") | _money_violation("fee") | _money_violation("result")
     return {k: F.coalesce(v, F.lit(False)) for k, v in rules.items()}
 
 
@@ -68,37 +102,46 @@ def ensure_row_ids(bronze: DataFrame) -> DataFrame:
     return with_dense_ids(bronze, "bronze_raw_id")
 
 
-def stage_transactions(bronze: DataFrame, enforce: bool = True) -> DataFrame:
-    """Typed staging rows for every bronze row; fails on a constraint violation when `enforce`."""
-    b = ensure_row_ids(bronze)
-    rules = constraint_rules(b)
+def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool = True) -> DataFrame:
+    """Typed staging rows for every bronze row; fails on a constraint violation when `enforce`.
+
+    Without `with_ids`, rows of a raw table without stored ids get NULL ids, which spares the
+    numbering job for reports that never read them.
+    """
+    if with_ids:
+        b = ensure_row_ids(bronze)
+    elif "bronze_raw_id" not in bronze.columns:
+        b = bronze.withColumn("bronze_raw_id", F.lit(None).cast("bigint"))
+    else:
+        b = bronze
+    parsed = parse_fields(spread(b))
+    rules = constraint_rules_parsed()
 
     def guarded(value: Column, rule: str) -> Column:
         return _guard(value, rules[rule], rule) if enforce else value
 
-    texts = {name: guarded(clean_text(F.col(src)), f"{name}_width") for name, src in TEXT_SOURCES.items()}
+    texts = {name: guarded(F.col(name), f"{name}_width") for name in TEXT_SOURCES}
     money = {
-        name: guarded(rounded(F.col(src), 2), "money_range").cast("decimal(10,2)")
-        for name, src in MONEY_SOURCES.items()
+        name: guarded(F.round(F.col(f"_d_{name}"), 2), "money_range").cast("decimal(10,2)") for name in MONEY_SOURCES
     }
     cols = {
         "stg_transaction_id": F.col("bronze_raw_id").cast("bigint"),
         "bronze_raw_id": F.col("bronze_raw_id").cast("bigint"),
-        "transaction_date": parse_date(F.col("datum")),
+        "transaction_date": F.col("transaction_date"),
         **texts,
-        "quantity": guarded(truncated(F.col("antal")), "quantity_range").cast("int"),
-        "price": guarded(rounded(F.col("kurs"), 4), "price_range").cast("decimal(10,4)"),
+        "quantity": guarded(_truncated("quantity"), "quantity_range").cast("int"),
+        "price": guarded(F.round(F.col("_d_price"), 4), "price_range").cast("decimal(10,4)"),
         **money,
         "source_file": guarded(guarded(F.col("source_file"), "source_file_width"), "source_file_null"),
         "loaded_at": guarded(F.col("loaded_at").cast("timestamp_ntz"), "loaded_at_null"),
     }
-    return b.select(*[cols[c].alias(c) for c in STAGING_COLUMNS])
+    return parsed.select(*[cols[c].alias(c) for c in STAGING_COLUMNS])
 
 
 def staging_constraint_report(bronze: DataFrame) -> DataFrame:
     """One row per staging constraint with the number of bronze rows that break it, zeros kept."""
-    rules = constraint_rules(bronze)
-    counts = bronze.agg(*[F.count_if(pred).alias(name) for name, pred in rules.items()])
+    rules = constraint_rules_parsed()
+    counts = parse_fields(spread(bronze)).agg(*[F.count_if(pred).alias(name) for name, pred in rules.items()])
     pairs = ", ".join(f"'{name}', `{name}`" for name in rules)
     return counts.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)").select(
         "rule", F.col("violations").cast("bigint")
@@ -130,8 +173,6 @@ def parse_failure_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def raw_text_columns() -> list[str]:
-    return list(RAW_COLUMNS)
 
 
 # DuckDB SQL stating the staged values of every bronze row (ids left out), used by tests as an

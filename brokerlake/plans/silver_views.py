@@ -37,24 +37,39 @@ class SilverViews:
 
     @cached_property
     def staged(self) -> DataFrame:
+        """Staging with row ids (numbered 1..N when the bronze table stores none)."""
         return stage_transactions(self.bronze)
 
+    @cached_property
+    def staged_plain(self) -> DataFrame:
+        """Staging for reports, which never read row ids, so no numbering job runs."""
+        return stage_transactions(self.bronze, with_ids=False)
+
     @cached_property
     def dim_instrument(self) -> DataFrame:
-        return model.dim_instrument(self.staged, self.rules)
+        return model.dim_instrument(self.staged_plain, self.rules)
 
     @cached_property
     def fact_trades(self) -> DataFrame:
         return model.fact_trades(self.staged, self.dim_instrument)
 
+    @cached_property
+    def report_trades(self) -> DataFrame:
+        """Trade facts with instrument keys, for reports (row ids left out)."""
+        return model.fact_trades(self.staged_plain, self.dim_instrument)
+
     @cached_property
     def fact_cash_movements(self) -> DataFrame:
         return model.fact_cash_movements(self.staged)
 
+    @cached_property
+    def cash_plain(self) -> DataFrame:
+        return model.fact_cash_movements(self.staged_plain)
+
     @cached_property
     def trades_unlinked(self) -> DataFrame:
         """Trade rows without the dimension lookup, for reports that need no instrument key."""
-        return model.trade_rows(self.staged)
+        return model.trade_rows(self.staged_plain)
 
     def calendar(self) -> DataFrame:
         return model.dim_date(self.spark, *model.DEFAULT_CALENDAR)

@@ -57,7 +57,7 @@ def gold_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_instrument_performance(spark: SparkSession, folder: str) -> DataFrame:
     v = _views(spark, folder)
-    return gold.gold_instrument_performance(v.fact_trades, v.dim_instrument)
+    return gold.gold_instrument_performance(v.report_trades, v.dim_instrument)
 
 
 def gold_weekly_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,21 +76,21 @@ def monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cash_flow_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cash_flow_monthly(_views(spark, folder, False).fact_cash_movements)
+    return reports.cash_flow_monthly(_views(spark, folder, False).cash_plain)
 
 
 def account_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.account_summary(_views(spark, folder, False).staged)
+    return reports.account_summary(_views(spark, folder, False).staged_plain)
 
 
 def top_instruments_by_result(spark: SparkSession, folder: str) -> DataFrame:
     v = _views(spark, folder)
-    return reports.top_instruments_by_result(v.fact_trades, v.dim_instrument)
+    return reports.top_instruments_by_result(v.report_trades, v.dim_instrument)
 
 
 def unclassified_instruments(spark: SparkSession, folder: str) -> DataFrame:
     v = _views(spark, folder)
-    return reports.unclassified_instruments(v.dim_instrument, v.fact_trades)
+    return reports.unclassified_instruments(v.dim_instrument, v.report_trades)
 
 
 def isin_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,11 +98,11 @@ def isin_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trade_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trade_prices(_views(spark, folder).fact_trades)
+    return reports.daily_trade_prices(_views(spark, folder).report_trades)
 
 
 def account_instrument_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.account_instrument_performance(_views(spark, folder).fact_trades)
+    return reports.account_instrument_performance(_views(spark, folder).report_trades)
 
 
 def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,15 +110,15 @@ def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_cash_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return timeseries.account_cash_balance(_views(spark, folder, False).staged)
+    return timeseries.account_cash_balance(_views(spark, folder, False).staged_plain)
 
 
 def open_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return timeseries.open_positions(_views(spark, folder).fact_trades)
+    return timeseries.open_positions(_views(spark, folder).report_trades)
 
 
 def position_history(spark: SparkSession, folder: str) -> DataFrame:
-    return timeseries.position_history(_views(spark, folder).fact_trades)
+    return timeseries.position_history(_views(spark, folder).report_trades)
 
 
 def realized_result_drawdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_instruments(_views(spark, folder).fact_trades)
+    return approx.approx_distinct_instruments(_views(spark, folder).report_trades)
 
 
 def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +154,7 @@ def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_instruments(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_instruments(_views(spark, folder).fact_trades)
+    return approx.approx_top_instruments(_views(spark, folder).report_trades)
 
 
 def median_load_time(bronze: DataFrame):
@@ -167,8 +167,8 @@ def dim_instrument_upsert(spark: SparkSession, folder: str, split_at=None) -> Da
     """Rows that merging the loads after `split_at` adds to the dimension of the loads up to it."""
     v = _views(spark, folder)
     w = split_at if split_at is not None else median_load_time(v.bronze)
-    old = v.staged.where(F.col("loaded_at") <= F.lit(w))
-    new = v.staged.where(F.col("loaded_at") > F.lit(w))
+    old = v.staged_plain.where(F.col("loaded_at") <= F.lit(w))
+    new = v.staged_plain.where(F.col("loaded_at") > F.lit(w))
     existing = model.dim_instrument(old, v.rules)
     return model.dim_instrument_upsert(existing, new, v.rules, existing.count())
 
