@@ -33,6 +33,8 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored in a few row groups would otherwise run its CPU-heavy parsing on a few
     cores. Large inputs have far more partitions than slots and pass through untouched.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

@@ -2,7 +2,10 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage code generation.
 Unicode composition (NFC) has no SQL function; it is done on the JVM with the ICU normalizer that
-Spark ships for collations, called through `reflect`, and only for values that are not plain ASCII.
+Spark ships for collations, called through `reflect`. A string made only of Latin-1 characters is
+already composed (Latin-1 holds no combining marks and no characters that NFC replaces), so the
+normalizer runs only for the rare values with characters beyond U+00FF, such as decomposed
+letters.
 """
 
 from __future__ import annotations
@@ -33,10 +36,10 @@ def clean_text(c: Column) -> Column:
 
 
 def nfc(c: Column) -> Column:
-    """Compose a string to Unicode NFC; ASCII strings are already composed."""
+    """Compose a string to Unicode NFC; Latin-1 strings are already composed."""
     safe = F.coalesce(c, F.lit(""))
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), safe, F.lit(False))
-    return F.when(c.rlike(r"[^\x00-\x7F]"), composed).otherwise(c)
+    return F.when(c.rlike(r"[^\x00-\xFF]"), composed).otherwise(c)
 
 
 def type_key(c: Column) -> Column:
@@ -50,10 +53,10 @@ _SELL = SELL_TYPE.upper()
 
 def trade_side(transaction_type: Column) -> Column:
     """'buy', 'sell' or NULL, comparing types without regard to case, spaces or composition."""
-    k = type_key(transaction_type)
-    return F.when(k == F.lit(_BUY), F.lit("buy")).when(k == F.lit(_SELL), F.lit("sell"))
+    sides = F.create_map(F.lit(_BUY), F.lit("buy"), F.lit(_SELL), F.lit("sell"))
+    return F.try_element_at(sides, type_key(transaction_type))
 
 
 def is_trade(transaction_type: Column) -> Column:
     """True for buys and sells, false otherwise (NULL types included)."""
-    return F.coalesce(trade_side(transaction_type).isNotNull(), F.lit(False))
+    return F.coalesce(type_key(transaction_type).isin(_BUY, _SELL), F.lit(False))

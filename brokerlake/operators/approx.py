@@ -1,8 +1,9 @@
 """Approximate aggregates with stated error bounds, all mergeable across partitions.
 
-* Distinct instruments per account and month: HyperLogLog++ (`approx_count_distinct`) at 1%
-  relative standard deviation, so a 5% bound is five standard deviations; small counts fall in
-  its linear-counting range and are near exact.
+* Distinct instruments per account and month: DataSketches HLL sketches (`hll_sketch_agg`) with
+  2^14 buckets, a relative standard error of about 0.8%, so a 5% bound is six standard errors.
+  Small groups stay in the sketch's exact coupon modes and use little memory; large ones are
+  capped at the bucket array, whatever their row count.
 * Result quantiles: Greenwald-Khanna summaries (`percentile_approx`) with accuracy 10000, a rank
   error of at most n/10000, far inside 0.01 n + 1. The values returned are values of the group.
 * Most traded instruments: per-instrument counts with map-side partial aggregation; each task
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.gold import month_of
 
-DISTINCT_RSD = 0.01
+DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
@@ -25,7 +26,7 @@ def approx_distinct_instruments(trades: DataFrame) -> DataFrame:
         F.col("account").isNotNull() & F.col("transaction_date").isNotNull() & F.col("instrument_key").isNotNull()
     )
     return t.groupBy("account", month_of("transaction_date").alias("month")).agg(
-        F.approx_count_distinct("instrument_key", DISTINCT_RSD).cast("double").alias("n_instruments_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("instrument_key", DISTINCT_LG_K)).cast("double").alias("n_instruments_est")
     )
 
 
