@@ -274,3 +274,29 @@ SELECT attribute, word AS pattern, list_sort(list(DISTINCT value)) AS values,
        arg_min(value, (priority, value)) AS winner
 FROM rules GROUP BY 1, 2 HAVING count(DISTINCT value) > 1
 """)
+
+_RAW = ("datum, konto, typ_av_transaktion, vardepapper_beskrivning, antal, kurs, belopp, transaktionsvaluta, "
+        "courtage, valutakurs, instrumentvaluta, isin, resultat")
+
+# Every pair of files joined on all 13 fields: the brute-force statement of the overlap report.
+OVERLAPPING_EXPORTS_SQL = (
+    "WITH v AS (SELECT DISTINCT source_file, " + _RAW + " FROM bronze_transactions WHERE source_file IS NOT NULL)\n"
+    "SELECT a.source_file AS file_a, b.source_file AS file_b, count(*) AS shared_rows\n"
+    "FROM v a JOIN v b ON a.source_file < b.source_file AND "
+    + " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _RAW.split(", "))
+    + "\nGROUP BY 1, 2"
+)
+
+LATE_ROWS_REPORT_SQL = "WITH " + SILVER_CTES + """, s AS (SELECT loaded_at, account, transaction_date AS d FROM staged
+        WHERE account IS NOT NULL AND transaction_date IS NOT NULL),
+loads AS (SELECT account, loaded_at, max(d) AS load_max FROM s GROUP BY 1, 2),
+prior AS (SELECT account, loaded_at,
+                 max(load_max) OVER (PARTITION BY account ORDER BY loaded_at
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+          FROM loads)
+SELECT s.loaded_at, s.account, count(*) AS late_rows, min(s.d) AS earliest_date,
+       CAST(datediff('day', min(s.d), any_value(p.prior_max)) AS INTEGER) AS lag_days
+FROM s JOIN prior p USING (account, loaded_at)
+WHERE s.d < p.prior_max
+GROUP BY 1, 2
+"""

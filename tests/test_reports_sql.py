@@ -31,6 +31,8 @@ CASES = {
     "ledger_files": S.LEDGER_FILES_SQL,
     "duplicate_rows_report": S.DUPLICATE_ROWS_REPORT_SQL,
     "rule_conflicts": S.RULE_CONFLICTS_SQL,
+    "overlapping_exports": S.OVERLAPPING_EXPORTS_SQL,
+    "late_rows_report": S.LATE_ROWS_REPORT_SQL,
 }
 
 
@@ -41,3 +43,9 @@ def test_query_matches_sql(spark, data_dir, name, folder):
     got = rows_of(getattr(q, name)(spark, str(path)))
     want = duck(CASES[name], path)
     assert as_bag(got) == as_bag(want)
+
+
+def test_overlaps_at_larger_scale(spark, data_dir):
+    path = data_dir / "sf0.1"
+    got = rows_of(q.overlapping_exports(spark, str(path)))
+    assert as_bag(got) == as_bag(duck(S.OVERLAPPING_EXPORTS_SQL, path))
