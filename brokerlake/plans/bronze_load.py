@@ -131,6 +131,7 @@ def incremental_bronze_load(
         if missing:
             raise MissingColumnsError(missing)
         batch_id = lake.next_batch_id(BRONZE)
+        lake.begin(BRONZE, batch_id)
         rows = plan.rows()
         lake.write(BRONZE, "transactions", rows.drop("row_in_file"), batch_id)
         written = read_bronze(lake, [batch_id])
@@ -159,6 +160,7 @@ def adopt_bronze(lake: Lake, bronze: DataFrame) -> int:
     start = committed_rows(lake) + 1
     rows = bronze if "bronze_raw_id" in bronze.columns else with_dense_ids(bronze, "bronze_raw_id", start)
     batch_id = lake.next_batch_id(BRONZE)
+    lake.begin(BRONZE, batch_id)
     lake.write(BRONZE, "transactions", rows.select(*BRONZE_COLUMNS), batch_id)
     written = read_bronze(lake, [batch_id])
     lake.write(BRONZE, "files", ledger_of(written), batch_id)

@@ -77,6 +77,7 @@ def silver_load(
     if not pending:
         return silver_counts(spark, lake)
     batch_id = max(pending)
+    lake.begin(SILVER, batch_id)
     notify = on_table_written or (lambda _name: None)
 
     lake.write(SILVER, "stg_transactions", stage_transactions(read_bronze(lake, pending).drop("batch_id")), batch_id)

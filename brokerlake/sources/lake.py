@@ -1,16 +1,18 @@
 """The stored lake: append-only Parquet tables partitioned by batch, with a commit log per layer.
 
-Parquet has no transactions across tables, but every load here only adds rows. Each load writes
-its rows under a new `batch_id` partition of each table it touches (dynamic partition overwrite,
-so a retry replaces a failed attempt's files) and then appends one record to the layer's commit
-log. Readers only see partitions whose batch id is in the log, so a load is visible in all its
-tables at once or not at all. The log is tiny (one row per load) and also carries the row totals
-that the next load needs, so no load ever counts a stored table. One writer at a time is assumed.
+Parquet has no transactions across tables, but every load here only adds rows. Each attempt at a
+load writes its rows into a fresh `batch_id=<n>/attempt=<id>` folder of each table it touches and
+then appends one record, naming the batch and the attempt, to the layer's commit log. Readers only
+see committed attempts, so a load is visible in all its tables at once or not at all, and a retry
+after a failure writes a new attempt beside the abandoned one instead of deleting anything. The
+log is tiny (one row per load) and also carries the row totals that the next load needs, so no
+load ever counts a stored table. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ COMMIT_SCHEMAS: dict[str, T.StructType] = {
     BRONZE: T.StructType(
         [
             T.StructField("batch_id", T.LongType(), False),
+            T.StructField("attempt", T.StringType(), False),
             T.StructField("loaded_at", T.TimestampNTZType(), True),
             T.StructField("files", T.LongType(), False),
             T.StructField("rows", T.LongType(), False),
@@ -31,6 +34,7 @@ COMMIT_SCHEMAS: dict[str, T.StructType] = {
     SILVER: T.StructType(
         [
             T.StructField("batch_id", T.LongType(), False),
+            T.StructField("attempt", T.StringType(), False),
             T.StructField("bronze_through", T.LongType(), False),
             T.StructField("stg_transactions", T.LongType(), False),
             T.StructField("dim_instrument", T.LongType(), False),
@@ -43,11 +47,12 @@ COMMIT_SCHEMAS: dict[str, T.StructType] = {
 
 
 class Lake:
-    """Tables under `root`/<layer>/<table>, partitioned by batch_id, and `root`/<layer>/_commits."""
+    """Tables under `root`/<layer>/<table>/batch_id=<n>/attempt=<id>, and `root`/<layer>/_commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[tuple[str, int], str] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -68,28 +73,40 @@ class Lake:
     def committed_ids(self, layer: str) -> list[int]:
         return [c["batch_id"] for c in self.commits(layer)]
 
+    def begin(self, layer: str, batch_id: int) -> str:
+        """Start a new attempt at a batch; its writes go to a folder no earlier attempt used."""
+        self._attempts[(layer, batch_id)] = "a" + uuid.uuid4().hex
+        return self._attempts[(layer, batch_id)]
+
+    def attempt(self, layer: str, batch_id: int) -> str:
+        """The current attempt at a batch (started on first use)."""
+        key = (layer, batch_id)
+        return self._attempts[key] if key in self._attempts else self.begin(layer, batch_id)
+
     def read(self, layer: str, table: str, schema: T.StructType, batch_ids: list[int] | None = None) -> DataFrame:
-        """Rows of committed batches (or of the given batches); empty when nothing was written."""
-        ids = self.committed_ids(layer) if batch_ids is None else batch_ids
-        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+        """Rows of committed batches, or of the given batches (committed, else this run's attempt)."""
+        committed = {c["batch_id"]: c["attempt"] for c in self.commits(layer)}
+        ids = list(committed) if batch_ids is None else batch_ids
+        attempts = [committed.get(b) or self._attempts.get((layer, b)) for b in ids]
+        attempts = [a for a in attempts if a]
+        full = T.StructType(
+            [*schema.fields, T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
+        )
         path = self.path(layer, table)
-        if not ids or not self.exists(path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(path).where(F.col("batch_id").isin(ids))
+        if not attempts or not self.exists(path):
+            return self.spark.createDataFrame([], full).drop("attempt")
+        rows = self.spark.read.schema(full).parquet(path)
+        return rows.where(F.col("batch_id").isin(ids) & F.col("attempt").isin(attempts)).drop("attempt")
 
     def write(self, layer: str, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite) one batch partition of a table; invisible until committed."""
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(layer, table))
-        )
+        """Write one batch of a table into this run's attempt folder; invisible until committed."""
+        folder = f"{self.path(layer, table)}/batch_id={batch_id}/attempt={self.attempt(layer, batch_id)}"
+        df.drop("batch_id", "attempt").write.mode("append").parquet(folder)
 
     def commit(self, layer: str, record: dict) -> None:
-        """Make a batch visible by appending its record to the layer's log."""
-        rec = {**record, "committed_at": dt.datetime.now().replace(microsecond=0)}
+        """Make a batch visible by appending its record, with this run's attempt, to the layer's log."""
+        rec = {**record, "attempt": self.attempt(layer, record["batch_id"]),
+               "committed_at": dt.datetime.now().replace(microsecond=0)}
         schema = COMMIT_SCHEMAS[layer]
         row = tuple(rec[f.name] for f in schema.fields)
         self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(self.path(layer, "_commits"))

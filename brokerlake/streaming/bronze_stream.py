@@ -10,12 +10,18 @@ query resumes where it stopped and counts every row once.
   balance. The stream keeps one aggregated row per account, currency and day as state; each
   micro-batch then recomputes the balances from that reduced state with a batch window.
 * The instrument dimension grows insert-only: each micro-batch merges its new natural keys into
-  the stored dimension under a partition named by the micro-batch id, so a re-run of a batch after
-  a failure rewrites the same rows and no key is issued twice.
+  the stored dimension under a folder named by the micro-batch id and a fresh attempt id. Readers
+  take one complete attempt per micro-batch, so a re-run of a batch after a failure adds a copy
+  with the same rows and no key is issued twice.
+
+Views are written as append-only snapshots: each micro-batch writes the whole view into a new
+folder, and `read_view` returns the latest complete one. Nothing written earlier is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brokerlake.operators import gold, model
 from brokerlake.operators.staging import stage_transactions
 from brokerlake.schemas import DIM_INSTRUMENT_COLUMNS, MONEY, RAW_COLUMNS
+from brokerlake.sources.snapshots import complete_children, read_latest, write_snapshot
 
 ARRIVAL_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType(), True)]
@@ -45,13 +52,18 @@ def _staged_stream(arrivals: DataFrame) -> DataFrame:
     return stage_transactions(arrivals.withColumn("bronze_raw_id", F.lit(0).cast("bigint")))
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _snapshots(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch, path, batch_id)
 
     return write
 
 
+def read_view(spark: SparkSession, output: str) -> DataFrame | None:
+    """The latest complete snapshot of a streaming view, or None before its first micro-batch."""
+    return read_latest(spark, output)
+
+
 def start_monthly_performance(
     arrivals: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -59,7 +71,7 @@ def start_monthly_performance(
     trades = model.trade_rows(_staged_stream(arrivals))
     view = gold.gold_monthly_performance(trades)
     writer = view.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        _overwrite(output)
+        _snapshots(output)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -82,7 +94,7 @@ def start_cash_balance(
             .orderBy("transaction_date")
             .rowsBetween(Window.unboundedPreceding, 0)
         )
-        batch.withColumn("balance", F.sum("day_amount").over(run).cast(MONEY)).write.mode("overwrite").parquet(output)
+        write_snapshot(batch.withColumn("balance", F.sum("day_amount").over(run).cast(MONEY)), output, _batch_id)
 
     writer = daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -102,16 +114,33 @@ DIM_SCHEMA = T.StructType(
 )
 
 
+def _dim_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """For each micro-batch folder of the stored dimension, its first complete attempt."""
+    chosen: dict[int, str] = {}
+    for batch_folder in [n for n in _subfolders(spark, path) if n.startswith("stream_batch=")]:
+        attempts = complete_children(spark, f"{path}/{batch_folder}")
+        if attempts:
+            chosen[int(batch_folder.split("=", 1)[1])] = attempts[0].split("=", 1)[1]
+    return chosen
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def read_stream_dim(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
-    try:
-        dim = spark.read.schema(DIM_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    """The stored dimension: one complete attempt per micro-batch, optionally only earlier ones."""
+    chosen = {b: a for b, a in _dim_attempts(spark, path).items() if before_batch is None or b < before_batch}
+    if not chosen:
         return spark.createDataFrame([], DIM_SCHEMA).select(*DIM_INSTRUMENT_COLUMNS)
-    if before_batch is not None:
-        dim = dim.where(F.col("stream_batch") < before_batch)
-    return dim.select(*DIM_INSTRUMENT_COLUMNS)
+    full = T.StructType([*DIM_SCHEMA.fields, T.StructField("attempt", T.StringType(), True)])
+    dim = spark.read.schema(full).parquet(path)
+    return dim.where(F.col("attempt").isin(list(chosen.values()))).select(*DIM_INSTRUMENT_COLUMNS)
 
 
 def start_dim_instrument(
@@ -125,11 +154,7 @@ def start_dim_instrument(
         existing = read_stream_dim(spark, output, before_batch=batch_id)
         n = existing.count()
         new = model.dim_instrument_upsert(existing, batch, rules, n)
-        (
-            new.withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("stream_batch").parquet(output)
-        )
+        new.write.mode("append").parquet(f"{output}/stream_batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     writer = staged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
