@@ -90,6 +90,7 @@ class LoadPlan:
 def plan_load(
     spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None
 ) -> LoadPlan:
+    lake.refresh()
     manifest = landing.list_landing(spark, landing_folder)
     if names is not None:
         manifest = manifest.where(F.col("source_file").isin(names))
@@ -115,34 +116,38 @@ def _empty_rows(spark: SparkSession) -> DataFrame:
 def incremental_bronze_load(
     spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None
 ) -> LoadResult:
-    """Append new files' rows to bronze as one committed batch; returns what was appended."""
+    """Append new files' rows to bronze as one committed batch; returns what was appended.
+
+    One small job brings each new file's verdict, header and row count to the driver (one short
+    row per file); the column check, the summary and the commit record come from those rows, and
+    the data rows themselves go straight from the parsed files into the bronze folder.
+    """
     plan = plan_load(spark, landing_folder, lake, loaded_at, names)
     parsed = plan.parsed.df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan.parsed = landing.ParsedFiles(parsed)
-        verdicts = parsed.groupBy().agg(
-            F.count(F.lit(1)).alias("n"), F.count("reason").alias("rejected")
-        ).first()
-        n_new, n_rejected = int(verdicts.n), int(verdicts.rejected)
-        rejected = [r.source_file for r in plan.parsed.unreadable.collect()]
-        if n_new - n_rejected == 0:
-            return LoadResult(None, n_new, n_rejected, 0, _empty_rows(spark), rejected)
-        missing = plan.missing_columns()
+        meta = parsed.select("source_file", "reason", "header", F.size("rows").alias("n")).collect()
+        rejected = sorted(m.source_file for m in meta if m.reason is not None)
+        readable = [m for m in meta if m.reason is None]
+        if not readable:
+            return LoadResult(None, len(meta), len(rejected), 0, _empty_rows(spark), rejected)
+        present = {h for m in readable for h in (m.header or [])}
+        missing = [h for h in HEADER_NAMES if h not in present]
         if missing:
             raise MissingColumnsError(missing)
         batch_id = lake.next_batch_id(BRONZE)
         lake.begin(BRONZE, batch_id)
-        rows = plan.rows()
-        lake.write(BRONZE, "transactions", rows.drop("row_in_file"), batch_id)
-        written = read_bronze(lake, [batch_id])
-        files = ledger_of(written).select("source_file", "rows", "first_loaded_at")
+        lake.write(BRONZE, "transactions", plan.rows().drop("row_in_file"), batch_id)
+        # A file enters the ledger only with its rows, so a header-only file stays new.
+        files = landing.rows_per_file(plan.parsed.readable).where(F.col("rows") > 0).withColumn(
+            "first_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")
+        )
         lake.write(BRONZE, "files", files, batch_id)
-        totals = read_ledger_partition(lake, batch_id).agg(
-            F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")
-        ).first()
-        lake.commit(BRONZE, {"batch_id": batch_id, "loaded_at": loaded_at, "files": int(totals.files),
-                             "rows": int(totals.rows)})
-        return LoadResult(batch_id, n_new, n_rejected, int(totals.rows), written.select(*BRONZE_COLUMNS), rejected)
+        n_rows = sum(int(m.n) for m in readable)
+        n_files = sum(1 for m in readable if m.n > 0)
+        lake.commit(BRONZE, {"batch_id": batch_id, "loaded_at": loaded_at, "files": n_files, "rows": n_rows})
+        appended = read_bronze(lake, [batch_id]).select(*BRONZE_COLUMNS)
+        return LoadResult(batch_id, len(meta), len(rejected), n_rows, appended, rejected)
     finally:
         parsed.unpersist()
 

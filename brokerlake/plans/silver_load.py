@@ -73,6 +73,7 @@ def silver_load(
     `on_table_written` is called with each table name after its rows are written and before the
     commit, for progress reporting.
     """
+    lake.refresh()
     pending = pending_bronze_batches(lake)
     if not pending:
         return silver_counts(spark, lake)

@@ -53,6 +53,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._attempts: dict[tuple[str, int], str] = {}
+        self._commits: dict[str, list[dict]] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -63,12 +64,19 @@ class Lake:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def commits(self, layer: str) -> list[dict]:
-        """The layer's commit records in batch order. A log that exists but cannot be read raises."""
-        log = self.path(layer, "_commits")
-        if not self.exists(log):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMAS[layer]).parquet(log).collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: r["batch_id"])
+        """The layer's commit records in batch order. A log that exists but cannot be read raises.
+
+        Records are kept after the first read and refreshed by this object's own commits (one
+        writer at a time); each job calls `refresh` at its start to read the log afresh.
+        """
+        if layer not in self._commits:
+            log = self.path(layer, "_commits")
+            rows = self.spark.read.schema(COMMIT_SCHEMAS[layer]).parquet(log).collect() if self.exists(log) else []
+            self._commits[layer] = sorted((r.asDict() for r in rows), key=lambda r: r["batch_id"])
+        return list(self._commits[layer])
+
+    def refresh(self) -> None:
+        self._commits.clear()
 
     def committed_ids(self, layer: str) -> list[int]:
         return [c["batch_id"] for c in self.commits(layer)]
@@ -110,6 +118,7 @@ class Lake:
         schema = COMMIT_SCHEMAS[layer]
         row = tuple(rec[f.name] for f in schema.fields)
         self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(self.path(layer, "_commits"))
+        self._commits.pop(layer, None)
 
     def next_batch_id(self, layer: str) -> int:
         ids = self.committed_ids(layer)
