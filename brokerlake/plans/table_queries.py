@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brokerlake.operators import approx, gold, model, quality, reports, timeseries
 from brokerlake.operators import staging as stg
 from brokerlake.plans.silver_views import SilverViews
+from brokerlake.functions.ids import spread
 from brokerlake.sources.tables import read_table
 
 
@@ -18,6 +19,11 @@ def _views(spark: SparkSession, folder: str, with_rules: bool = True) -> SilverV
     return SilverViews.from_tables(spark, folder, with_rules)
 
 
+def _bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw bronze table, spread over all task slots when stored in few row groups."""
+    return spread(read_table(spark, folder, "bronze_transactions"))
+
+
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _views(spark, folder, False).staged
 
@@ -27,7 +33,7 @@ def staging_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
-    return stg.parse_failure_report(read_table(spark, folder, "bronze_transactions"))
+    return stg.parse_failure_report(_bronze(spark, folder))
 
 
 def classify_instruments(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,19 +136,19 @@ def rolling_30d_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_rows_report(read_table(spark, folder, "bronze_transactions"))
+    return quality.duplicate_rows_report(_bronze(spark, folder))
 
 
 def overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.overlapping_exports(read_table(spark, folder, "bronze_transactions"))
+    return quality.overlapping_exports(_bronze(spark, folder))
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_rows_report(read_table(spark, folder, "bronze_transactions"))
+    return quality.late_rows_report(_bronze(spark, folder))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.load_reconciliation(read_table(spark, folder, "bronze_transactions"))
+    return quality.load_reconciliation(_bronze(spark, folder))
 
 
 def approx_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
