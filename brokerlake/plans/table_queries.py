@@ -183,3 +183,13 @@ def instrument_asset_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from brokerlake.operators.classifier import instrument_asset_classifier as classify
 
     return classify(_views(spark, folder).dim_instrument)
+
+
+def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension over the range of valid transaction dates in the bronze table."""
+    bounds = _views(spark, folder, False).staged_plain.agg(
+        F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")
+    ).first()
+    if bounds.lo is None:
+        return model.dim_date(spark, *model.DEFAULT_CALENDAR).limit(0)
+    return model.dim_date(spark, bounds.lo, bounds.hi)
