@@ -118,7 +118,7 @@ def incremental_bronze_load(
 ) -> LoadResult:
     """Append new files' rows to bronze as one committed batch; returns what was appended.
 
-    One small job brings each new file's verdict, header and row count to the driver (one short
+    One small job brings each new file's status, header and row count to the driver (one short
     row per file); the column check, the summary and the commit record come from those rows, and
     the data rows themselves go straight from the parsed files into the bronze folder.
     """

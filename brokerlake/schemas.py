@@ -1,4 +1,4 @@
-"""Column contracts shared by every layer."""
+"""Column definitions shared by every layer."""
 
 from __future__ import annotations
 
