@@ -81,22 +81,25 @@ def silver_load(
     lake.begin(SILVER, batch_id)
     notify = on_table_written or (lambda _name: None)
 
-    lake.write(SILVER, "stg_transactions", stage_transactions(read_bronze(lake, pending).drop("batch_id")), batch_id)
+    counts: dict[str, int] = {}
+    counts["stg_transactions"] = lake.write(
+        SILVER, "stg_transactions", stage_transactions(read_bronze(lake, pending).drop("batch_id")), batch_id
+    )
     notify("stg_transactions")
     staged = read_silver(lake, "stg_transactions", [batch_id])
 
     existing = read_silver(lake, "dim_instrument")
     n_existing = int(sum(c["dim_instrument"] for c in lake.commits(SILVER)))
-    lake.write(SILVER, "dim_instrument", model.dim_instrument_upsert(existing, staged, rules, n_existing), batch_id)
+    new_keys = model.dim_instrument_upsert(existing, staged, rules, n_existing)
+    counts["dim_instrument"] = lake.write(SILVER, "dim_instrument", new_keys, batch_id)
     notify("dim_instrument")
     dim = read_silver(lake, "dim_instrument", [*lake.committed_ids(SILVER), batch_id])
 
-    lake.write(SILVER, "fact_trades", model.fact_trades(staged, dim), batch_id)
+    counts["fact_trades"] = lake.write(SILVER, "fact_trades", model.fact_trades(staged, dim), batch_id)
     notify("fact_trades")
-    lake.write(SILVER, "fact_cash_movements", model.fact_cash_movements(staged), batch_id)
+    counts["fact_cash_movements"] = lake.write(SILVER, "fact_cash_movements", model.fact_cash_movements(staged), batch_id)
     notify("fact_cash_movements")
 
-    counts = {t: read_silver(lake, t, [batch_id]).count() for t in SILVER_TABLES}
     lake.commit(SILVER, {"batch_id": batch_id, "bronze_through": max(pending), **counts})
     return silver_counts(spark, lake)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,10 +106,16 @@ class Lake:
         rows = self.spark.read.schema(full).parquet(path)
         return rows.where(F.col("batch_id").isin(ids) & F.col("attempt").isin(attempts)).drop("attempt")
 
-    def write(self, layer: str, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write one batch of a table into this run's attempt folder; invisible until committed."""
+    def write(self, layer: str, table: str, df: DataFrame, batch_id: int) -> int:
+        """Write one batch of a table into this run's attempt folder; invisible until committed.
+
+        Returns the number of rows written, counted during the write itself.
+        """
         folder = f"{self.path(layer, table)}/batch_id={batch_id}/attempt={self.attempt(layer, batch_id)}"
-        df.drop("batch_id", "attempt").write.mode("append").parquet(folder)
+        written = Observation(f"{layer}_{table}_{batch_id}")
+        counted = df.drop("batch_id", "attempt").observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("append").parquet(folder)
+        return int(written.get.get("rows", 0))
 
     def commit(self, layer: str, record: dict) -> None:
         """Make a batch visible by appending its record, with this run's attempt, to the layer's log."""
