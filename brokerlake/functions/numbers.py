@@ -46,12 +46,6 @@ def rounded(c: Column, scale: int) -> Column:
     return F.round(wide_number(c), scale)
 
 
-def truncated(c: Column) -> Column:
-    """Whole units, dropping any fraction toward zero."""
-    d = wide_number(c)
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-
-
 def parse_date(c: Column) -> Column:
     """A trimmed yyyy-MM-dd text that names a real calendar day, else NULL."""
     t = trim_space(c)

@@ -1,28 +1,41 @@
-"""SQL access to a stored lake: its committed tables as temporary views.
+"""SQL access to a stored lake: its committed tables, and the gold views over them, as temporary
+views.
 
-Spark SQL users can then write `SELECT ... FROM fact_trades JOIN dim_instrument ...`; each view
-reads only committed batches, so queries see every table of a load or none of it.
+Spark SQL users can then write `SELECT ... FROM fact_trades JOIN dim_instrument ...` or read
+`gold_monthly_performance`; each view reads only committed batches, so queries see every table of
+a load or none of it. Gold views are plain views: they need no refresh after a load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brokerlake.operators import gold, model
 from brokerlake.plans.bronze_load import read_bronze, read_ledger
 from brokerlake.plans.silver_load import SILVER_TABLES, read_silver
 from brokerlake.sources.lake import BRONZE, SILVER, Lake
 
 
+GOLD_VIEWS = ["gold_monthly_performance", "gold_instrument_performance", "gold_weekly_performance"]
+
+
 def register_views(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Register the committed lake tables as temporary views; returns layer, table and row count."""
+    """Register the committed lake tables and gold views; returns layer, view and row count
+    (NULL for gold views, which are computed when read)."""
     lake.refresh()
     views = {"bronze_transactions": (BRONZE, read_bronze(lake)), "bronze_files": (BRONZE, read_ledger(lake))}
     views.update({t: (SILVER, read_silver(lake, t)) for t in SILVER_TABLES})
     for name, (_layer, df) in views.items():
         df.createOrReplaceTempView(name)
+    trades, dim = views["fact_trades"][1], views["dim_instrument"][1]
+    calendar = model.dim_date(spark, *model.DEFAULT_CALENDAR)
+    gold.gold_monthly_performance(trades).createOrReplaceTempView("gold_monthly_performance")
+    gold.gold_instrument_performance(trades, dim).createOrReplaceTempView("gold_instrument_performance")
+    gold.gold_weekly_performance(trades, calendar).createOrReplaceTempView("gold_weekly_performance")
     bronze_rows = sum(c["rows"] for c in lake.commits(BRONZE))
     bronze_files = sum(c["files"] for c in lake.commits(BRONZE))
     silver = {t: sum(c[t] for c in lake.commits(SILVER)) for t in SILVER_TABLES}
     rows = [(BRONZE, "bronze_transactions", int(bronze_rows)), (BRONZE, "bronze_files", int(bronze_files))]
     rows += [(SILVER, t, int(n)) for t, n in silver.items()]
+    rows += [("gold", v, None) for v in GOLD_VIEWS]
     return spark.createDataFrame(rows, "layer string, view string, rows bigint")

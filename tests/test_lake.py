@@ -80,3 +80,16 @@ def test_dimension_keys_continue_insert_only(spark, scratch):
     after = {r.instrument_key: tuple(r) for r in published_views(lake)["dim_instrument"].collect()}
     assert sorted(after) == [1, 2, 3]
     assert all(after[k] == v for k, v in first.items())
+
+
+def test_views_read_committed_tables(spark, scratch):
+    from brokerlake.plans.catalog import register_views
+
+    landing = scratch / "in"
+    write_export(landing, "a.csv", GOLDEN_A)
+    lake = Lake(spark, str(scratch / "lake"))
+    run_full_load(spark, str(landing), lake, rules_df(spark), T0)
+    listed = {r.view: r.rows for r in register_views(spark, lake).collect()}
+    assert listed["fact_trades"] == 3 and listed["bronze_transactions"] == 4
+    total = spark.sql("SELECT sum(n_trades) AS n FROM gold_monthly_performance").first().n
+    assert total == 3
