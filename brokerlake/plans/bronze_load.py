@@ -88,10 +88,12 @@ class LoadPlan:
 
 
 def plan_load(
-    spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None
+    spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None,
+    manifest: DataFrame | None = None,
 ) -> LoadPlan:
+    """What a load of the landing folder (or of `names` in it) would do, from a given or fresh listing."""
     lake.refresh()
-    manifest = landing.list_landing(spark, landing_folder)
+    manifest = manifest if manifest is not None else landing.list_landing(spark, landing_folder)
     if names is not None:
         manifest = manifest.where(F.col("source_file").isin(names))
     new = manifest.join(read_ledger(lake).select("source_file"), "source_file", "left_anti")
@@ -114,7 +116,8 @@ def _empty_rows(spark: SparkSession) -> DataFrame:
 
 
 def incremental_bronze_load(
-    spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None
+    spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None,
+    manifest: DataFrame | None = None,
 ) -> LoadResult:
     """Append new files' rows to bronze as one committed batch; returns what was appended.
 
@@ -122,7 +125,7 @@ def incremental_bronze_load(
     row per file); the column check, the summary and the commit record come from those rows, and
     the data rows themselves go straight from the parsed files into the bronze folder.
     """
-    plan = plan_load(spark, landing_folder, lake, loaded_at, names)
+    plan = plan_load(spark, landing_folder, lake, loaded_at, names, manifest)
     parsed = plan.parsed.df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan.parsed = landing.ParsedFiles(parsed)
