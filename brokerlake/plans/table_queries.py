@@ -164,9 +164,12 @@ def approx_top_instruments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_load_time(bronze: DataFrame):
-    """The middle one of a bronze table's distinct load times (one value per load reaches the driver)."""
-    times = sorted(r[0] for r in bronze.select("loaded_at").distinct().collect() if r[0] is not None)
-    return times[(len(times) - 1) // 2]
+    """A load time near the middle of a bronze table's distinct load times, found by Spark."""
+    loads = bronze.select(F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("t")).distinct()
+    middle = loads.agg(F.percentile_approx("t", 0.5, 10000)).first()[0]
+    return bronze.sparkSession.range(1).select(
+        F.timestamp_micros(F.lit(middle)).cast("timestamp_ntz").alias("w")
+    ).first().w
 
 
 def dim_instrument_upsert(spark: SparkSession, folder: str, split_at=None) -> DataFrame:
