@@ -51,6 +51,7 @@ FIELD_PATTERN = r"\G(?:(?!\z)|(?<=;))(" + _FIELD + r")(?:;|\z)"
 _LINE_END = r"(?:\r\n|\n|\r)$"
 _BLANK = r"^[ \t]*$"
 
+# Reasons a candidate file is unreadable, in the order they are checked.
 REASONS = ("empty", "encoding", "quote", "fields")
 
 
