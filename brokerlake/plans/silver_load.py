@@ -4,7 +4,8 @@ Each run processes the committed bronze batches that no committed silver batch c
 writes, in order, the staged rows, the newly seen instruments (insert-only, keys continuing), the
 trade facts and the cash-movement facts, all under one silver batch id, and then appends one record
 to the silver commit log. Readers see only committed silver batches, so a failure at any point
-leaves the published silver unchanged, and the next run rewrites the same partitions.
+leaves the published silver unchanged, and the next run writes a fresh attempt of the same batch
+beside the abandoned one.
 
 Every table is written once and read back, so each step reads stored Parquet rather than
 recomputing its inputs, and the lineage of a load never grows beyond one step. A staging
