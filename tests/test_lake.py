@@ -93,3 +93,21 @@ def test_views_read_committed_tables(spark, scratch):
     assert listed["fact_trades"] == 3 and listed["bronze_transactions"] == 4
     total = spark.sql("SELECT sum(n_trades) AS n FROM gold_monthly_performance").first().n
     assert total == 3
+
+
+def test_constraint_violation_publishes_nothing(spark, scratch):
+    from exports import HEADER
+
+    landing = scratch / "in"
+    write_export(landing, "a.csv", GOLDEN_A)
+    lake = Lake(spark, str(scratch / "lake"))
+    rules = rules_df(spark)
+    run_full_load(spark, str(landing), lake, rules, T0)
+    before = counts(spark, lake)
+    # A made-up row whose account is one character wider than staging allows.
+    write_export(landing, "wide.csv", [HEADER, "2024-01-05;" + "A" * 51 + ";Uttag;;;;-5;SEK;;;;;"])
+    with pytest.raises(Exception, match="account_width"):
+        run_full_load(spark, str(landing), lake, rules, T0 + dt.timedelta(hours=1))
+    assert counts(spark, lake) == before
+    assert published_views(lake)["stg_transactions"].count() == before["stg_transactions"]
+    assert lake.committed_ids("bronze") == [0, 1]
