@@ -300,3 +300,41 @@ FROM s JOIN prior p USING (account, loaded_at)
 WHERE s.d < p.prior_max
 GROUP BY 1, 2
 """
+
+_TRIMMED = "regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+_CLEAN = "length(NULLIF(NULLIF(" + _TRIMMED + ", ''), '-'))"
+_OK = "regexp_full_match(regexp_replace({c}, '[ \\x{{00A0}}]', '', 'g'), '-?[0-9]+([.,][0-9]+)?')"
+_DEC = ("CASE WHEN " + _OK + " THEN TRY_CAST(replace(regexp_replace({c}, '[ \\x{{00A0}}]', '', 'g'), ',', '.') "
+        "AS DECIMAL(38,16)) END")
+
+
+def _money(c: str) -> str:
+    return (f"({_OK.format(c=c)} AND ({_DEC.format(c=c)} IS NULL "
+            f"OR abs(round({_DEC.format(c=c)}, 2)) >= 100000000))")
+
+
+# Rule counts over the raw bronze rows, one row per staging constraint.
+STAGING_CONSTRAINT_REPORT_SQL = (
+    "SELECT rule, violations FROM (SELECT\n"
+    + ",\n".join(
+        [f"  count(*) FILTER (WHERE {_CLEAN.format(c=src)} > {width}) AS {name}_width"
+         for name, src, width in [("account", "konto", 50), ("transaction_type", "typ_av_transaktion", 50),
+                                  ("instrument_name", "vardepapper_beskrivning", 150),
+                                  ("transaction_currency", "transaktionsvaluta", 3),
+                                  ("instrument_currency", "instrumentvaluta", 3), ("isin", "isin", 12)]]
+        + [
+            "  count(*) FILTER (WHERE length(" + _TRIMMED.format(c="source_file") + ") > 255) AS source_file_width",
+            "  count(*) FILTER (WHERE source_file IS NULL) AS source_file_null",
+            "  count(*) FILTER (WHERE loaded_at IS NULL) AS loaded_at_null",
+            f"  count(*) FILTER (WHERE {_OK.format(c='antal')} AND ({_DEC.format(c='antal')} IS NULL "
+            f"OR trunc({_DEC.format(c='antal')}) NOT BETWEEN -2147483648 AND 2147483647)) AS quantity_range",
+            f"  count(*) FILTER (WHERE {_OK.format(c='kurs')} AND ({_DEC.format(c='kurs')} IS NULL "
+            f"OR abs(round({_DEC.format(c='kurs')}, 4)) >= 1000000)) AS price_range",
+            f"  count(*) FILTER (WHERE {_money('belopp')} OR {_money('courtage')} OR {_money('resultat')}) "
+            "AS money_range",
+        ]
+    )
+    + "\nFROM bronze_transactions) UNPIVOT (violations FOR rule IN (account_width, transaction_type_width, "
+    "instrument_name_width, transaction_currency_width, instrument_currency_width, isin_width, source_file_width, "
+    "source_file_null, loaded_at_null, quantity_range, price_range, money_range))"
+)
