@@ -138,6 +138,10 @@ def incremental_bronze_load(
         missing = [h for h in HEADER_NAMES if h not in present]
         if missing:
             raise MissingColumnsError(missing)
+        n_rows = sum(int(m.n) for m in readable)
+        if n_rows == 0:
+            # Header-only files add no rows and no ledger entry: nothing to commit.
+            return LoadResult(None, len(meta), len(rejected), 0, _empty_rows(spark), rejected)
         batch_id = lake.next_batch_id(BRONZE)
         lake.begin(BRONZE, batch_id)
         lake.write(BRONZE, "transactions", plan.rows().drop("row_in_file"), batch_id)
@@ -146,7 +150,6 @@ def incremental_bronze_load(
             "first_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")
         )
         lake.write(BRONZE, "files", files, batch_id)
-        n_rows = sum(int(m.n) for m in readable)
         n_files = sum(1 for m in readable if m.n > 0)
         lake.commit(BRONZE, {"batch_id": batch_id, "loaded_at": loaded_at, "files": n_files, "rows": n_rows})
         appended = read_bronze(lake, [batch_id]).select(*BRONZE_COLUMNS)
