@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -105,30 +105,68 @@ class Block:
         return first[use], many[use], seed[use], row[use]
 
 
-def lowest_ids(texts: list[bytes], low: np.ndarray, length: int) -> list[np.ndarray]:
-    """For every string of each text, the lowest id of all texts that hold it, by one suffix array."""
-    joined = APART.join([*texts, b""])
+def eights(text: bytes) -> np.ndarray:
+    """The eight bytes from each position as one number; zeros follow the text."""
+    data = np.append(np.frombuffer(text, np.uint8), np.zeros(8, np.uint8)).astype(np.uint64)
+    now = data[:-8].copy()
+    for k in range(1, 8):
+        now = now << np.uint64(8) | data[k : k - 8]
+    return now
+
+
+def windows(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray, list[int]]:
+    """The texts joined; the start of every string in them, the text it is in, and how many each has."""
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
     many = np.array([len(t) - length + 1 for t in texts])
     owner = np.repeat(np.arange(len(texts)), many)
     begin = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + starts[owner]
+    return APART.join([*texts, b""]), begin, owner, many.tolist()
+
+
+def lowest_ids(texts: list[bytes], low: np.ndarray, length: int) -> list[np.ndarray]:
+    """For every string of each text, the lowest id of all texts that hold it, by one suffix array.
+
+    Most texts share only their seed. Hashes tell which strings can have an equal, and only the
+    stretches from the first to the last such string of a text go into the array.
+    """
+    joined, begin, owner, many = windows(texts, length)
+    word = eights(joined)
+    at = [*range(0, length - 8, 8), length - 8]
+    digest = np.zeros(len(begin), np.uint64)
+    for k in at:
+        digest = mixed(digest + word[begin + k])
+    order = np.argsort(digest)
+    same = digest[order][1:] == digest[order][:-1]
+    twice = np.zeros(len(begin), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    found = low[owner]
+    splits = np.cumsum(many)[:-1]
+    hits = np.flatnonzero(twice)
+    if len(hits):
+        new = np.flatnonzero(np.append(True, owner[hits][1:] != owner[hits][:-1]))
+        first, last = hits[new], hits[np.append(new[1:], len(hits)) - 1]
+        found_in = equal_strings([joined[a : b + length] for a, b in zip(begin[first], begin[last], strict=True)], low[owner[first]], length)
+        for a, b, ids in zip(first, last, found_in, strict=True):
+            found[a : b + 1] = ids
+    return np.split(found, splits)
+
+
+def equal_strings(texts: list[bytes], low: np.ndarray, length: int) -> list[np.ndarray]:
+    """lowest_ids() of all strings of the texts."""
+    joined, begin, owner, many = windows(texts, length)
     own = np.full(len(joined), -1)
     own[begin] = owner
     order = suffix_array(joined)
     order = order[own[order] >= 0]
-    # equal strings are neighbours in the order; eight bytes are compared at once
-    data = np.append(np.frombuffer(joined, np.uint8), np.zeros(8, np.uint8)).astype(np.uint64)
-    eight = data[:-8].copy()
-    for k in range(1, 8):
-        eight = eight << np.uint64(8) | data[k : k - 8]
-    same = np.ones(len(order) - 1, bool)
+    # equal strings are neighbours in the order
+    eight, same = eights(joined), np.ones(len(order) - 1, bool)
     for at in (*range(0, length - 8, 8), length - 8):
         word = eight[order + at]
         same &= word[1:] == word[:-1]
     runs = np.flatnonzero(np.append(True, ~same))
     found = np.empty(len(joined), np.int64)
     found[order] = np.repeat(np.minimum.reduceat(low[own[order]], runs), np.diff(np.append(runs, len(order))))
-    return [found[s : s + n] for s, n in zip(starts, many, strict=True)]
+    return np.split(found[begin], np.cumsum(many)[:-1])
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, result: str = "cut", whole_characters: bool = False) -> DataFrame:
@@ -174,9 +212,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 part = slice(a, a + 100_000)
                 yield pa.record_batch([pa.array(seed[start[part]]), pa.array(np.full(len(start[part]), number)), pa.array(times[part].astype(np.int32)), pa.array(shared[part])], names=["seed", "block", "times", "shared"])
 
-    dealt = blocks.mapInArrow(seeds, "seed long, block long, times int, shared boolean").repartition("seed")
-    repeated = dealt.groupBy("seed").agg(F.count("*").alias("blocks"), F.max("shared").alias("shared"), F.sum("times").alias("times")).where("blocks > 1 or shared").select("seed", (F.col("times") > OFTEN).alias("often"))
-    hits = dealt.select("seed", "block").join(repeated, "seed").groupBy("block").agg(F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("often"), F.col("seed"))).alias("often"))
+    # one row per block and seed, so not even the seed of an everyday passage fills a task
+    alike = Window.partitionBy("seed")
+    counted = blocks.mapInArrow(seeds, "seed long, block long, times int, shared boolean").select("seed", "block", F.count("*").over(alike).alias("blocks"), F.max("shared").over(alike).alias("shared"), F.sum("times").over(alike).alias("times"))
+    repeated = counted.where("blocks > 1 or shared")
+    hits = repeated.groupBy("block").agg(F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("times") > OFTEN, F.col("seed"))).alias("often"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, more in each(batches):
