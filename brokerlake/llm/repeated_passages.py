@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from brokerlake.llm.common import slices, written
+from brokerlake.llm.common import bucketed, slices, written
 from brokerlake.llm.suffix_array import suffix_array
 
-SEED = 24
-TEXT_PER_BLOCK = 8 << 20
+SEED = 16
+TEXT_PER_BLOCK = 4 << 20
 LONGEST_PIECE = 64  # strings in a piece
 #: Seeds with more occurrences meet by whole strings instead, or one seed would fill a task.
 OFTEN = 4000
@@ -37,13 +37,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def seed_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the 24 bytes from each position, from hashes of 8 and 16."""
+    """Hash of the 16 bytes from each position."""
     now, width = data.astype(np.uint64) + np.uint64(1), 1
     while width < 8:
         now = (now[:-width] << np.uint64(8 * width)) | now[width:]
         width *= 2
-    eight = mixed(now)
-    return mixed(eight[:-16] * np.uint64(0x9E3779B97F4A7C15) + eight[8:-8] * np.uint64(0x94D049BB133111EB) + eight[16:])
+    return mixed(mixed(now[:-8]) * np.uint64(0x9E3779B97F4A7C15) + now[8:])
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -181,7 +180,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Rows are held in blocks of a few megabytes. A block sends each of its seeds once, however many
     of its texts hold it, and gets back only the answers to its own pieces.
     """
-    if length < SEED + 8:
+    if length < 2 * SEED:
         raise ValueError("length must be at least 32")
     rows = docs.drop(result)
     id_at, text_at = rows.columns.index(id_col), rows.columns.index(text_col)
@@ -193,7 +192,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 stream.write_batch(batch)
             yield pa.record_batch([pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
 
-    blocks = written(rows.mapInArrow(pack, "block long, rows binary"))
+    blocks = bucketed(rows.mapInArrow(pack, "block long, rows binary"), "block")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block, dict]]:
         for batch in batches:
@@ -243,7 +242,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
             yield pa.record_batch([pa.array([number]), *(pa.array([v], pa.list_(k)) for v, k in zip(values.values(), kinds, strict=True))], names=["block", *values])
 
-    parts = written(blocks.join(hits, "block").mapInArrow(extract, "block long, keys array<long>, texts array<binary>, low array<long>, high array<long>, first array<int>, which array<int>"))
+    parts = bucketed(blocks.join(hits, "block").mapInArrow(extract, "block long, keys array<long>, texts array<binary>, low array<long>, high array<long>, first array<int>, which array<int>"), "block")
     listed = parts.select("block", F.posexplode(F.arrays_zip("keys", "texts", "low", "high")).alias("at", "p")).select(F.col("p.keys").alias("key"), F.col("p.texts").alias("piece"), "block", "at", F.col("p.low").alias("low"), F.col("p.high").alias("high"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
