@@ -209,12 +209,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             shared = np.minimum.reduceat(ids, start) < np.maximum.reduceat(ids, start) if len(seed) else np.zeros(0, bool)
             for a in range(0, len(start), 100_000):
                 part = slice(a, a + 100_000)
-                yield pa.record_batch([pa.array(seed[start[part]]), pa.array(np.full(len(start[part]), number)), pa.array(times[part].astype(np.int32)), pa.array(shared[part])], names=["seed", "block", "times", "shared"])
+                yield pa.record_batch([pa.array(seed[start[part]]), pa.array(np.full(len(start[part]), number)), pa.array(np.where(shared, -times, times)[part])], names=["seed", "block", "times"])
 
+    # times are negative where several texts of the block have the seed;
     # one row per block and seed, so not even the seed of an everyday passage fills a task
     alike = Window.partitionBy("seed")
-    counted = blocks.mapInArrow(seeds, "seed long, block long, times int, shared boolean").select("seed", "block", F.count("*").over(alike).alias("blocks"), F.max("shared").over(alike).alias("shared"), F.sum("times").over(alike).alias("times"))
-    repeated = counted.where("blocks > 1 or shared")
+    counted = blocks.mapInArrow(seeds, "seed long, block long, times long").select("seed", "block", F.count("*").over(alike).alias("blocks"), F.min("times").over(alike).alias("least"), F.sum(F.abs("times")).over(alike).alias("times"))
+    repeated = counted.where("blocks > 1 or least < 0")
     hits = repeated.groupBy("block").agg(F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("times") > OFTEN, F.col("seed"))).alias("often"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +244,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield pa.record_batch([pa.array([number]), *(pa.array([v], pa.list_(k)) for v, k in zip(values.values(), kinds, strict=True))], names=["block", *values])
 
     parts = bucketed(blocks.join(hits, "block").mapInArrow(extract, "block long, keys array<long>, texts array<binary>, low array<long>, high array<long>, first array<int>, which array<int>"), "block")
-    listed = parts.select("block", F.posexplode(F.arrays_zip("keys", "texts", "low", "high")).alias("at", "p")).select(F.col("p.keys").alias("key"), F.col("p.texts").alias("piece"), "block", "at", F.col("p.low").alias("low"), F.col("p.high").alias("high"))
+    listed = parts.select("block", F.posexplode(F.arrays_zip("keys", "texts", "low", "high")).alias("at", "p")).select(F.col("p.keys").alias("key"), F.col("p.texts").alias("piece"), "block", "at", F.col("p.low").alias("low"), (F.col("p.high") - F.col("p.low")).alias("more"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by key and piece; pieces of a few keys at a time share a suffix array."""
@@ -269,14 +270,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         for column, value in zip(out, (block, at, [lows[i]]), strict=True):
                             column.append(value)
                 elif first.min() < high:
-                    for column, value in zip(out, (block, at, first), strict=True):
+                    one = first[:1] if first.min() == first.max() else first  # one answer for the whole piece
+                    for column, value in zip(out, (block, at, one), strict=True):
                         column.append(value)
             return pa.record_batch([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.list_(pa.int64()))], names=["block", "at", "first"])
 
         keys: list[int] = []
         for batch in batches:
-            columns = [batch.column(n).to_pylist() for n in ("key", "piece", "block", "at", "low", "high")]
-            for key, piece, block, at, low, high in zip(*columns, strict=True):
+            columns = [batch.column(n).to_pylist() for n in ("key", "piece", "block", "at", "low", "more")]
+            for key, piece, block, at, low, more in zip(*columns, strict=True):
                 if key != own_key:
                     if held > TEXT_PER_ARRAY or len(asked) > 100_000:
                         yield answers(len(texts))
@@ -290,7 +292,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         held += len(piece)
                 elif low < lows[-1]:
                     lows[-1] = low
-                asked.append((block, at, high, len(texts) - 1))
+                asked.append((block, at, low + more, len(texts) - 1))
         if texts:
             yield answers(len(texts))
 
