@@ -59,7 +59,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
 class Memo(dict):
     """Results by key, computed on first use; emptied by `trim` once it holds `most` entries."""
 
-    def __init__(self, compute: Callable, most: int = 600_000):
+    def __init__(self, compute: Callable, most: int = 300_000):
         super().__init__()
         self.compute, self.most = compute, most
 

@@ -30,7 +30,7 @@ class PartEncoder:
     spaced: whether the first part of a text must be encoded without a leading space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spaced: bool, most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spaced: bool, most: int = 200_000):
         self.encode, self.spaced, self.most = encode, spaced, most
         self.known: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}

@@ -22,7 +22,7 @@ from brokerlake.llm.common import bucketed, slices, written
 from brokerlake.llm.suffix_array import suffix_array
 
 SEED = 16
-TEXT_PER_BLOCK = 4 << 20
+TEXT_PER_BLOCK = 2 << 20
 LONGEST_PIECE = 64  # strings in a piece
 #: Seeds with more occurrences meet by whole strings instead, or one seed would fill a task.
 OFTEN = 4000
