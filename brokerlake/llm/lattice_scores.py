@@ -25,7 +25,7 @@ from brokerlake.llm.pieces import PieceModel
 
 MARK = "▁"
 END = "\n"  # stands for the end of a text among its words, none of which holds white space
-TEXT_PER_BLOCK = 8 << 20
+TEXT_PER_BLOCK = 16 << 20
 #: How many words of earlier text weigh as much as the corpus.
 CORPUS_WEIGHT = 300.0
 #: How many words of a sort of text weigh as much as all sorts.
@@ -186,7 +186,7 @@ def sorts_of_text(docs: DataFrame, training: Column, column: str | None, most: i
     return F.when(learns, number), len(seen) + 1
 
 
-def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: str = "doc_id", text_col: str = "text", sort_col: str | None = None, turns: int = 4) -> DataFrame:
+def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: str = "doc_id", text_col: str = "text", sort_col: str | None = None, turns: int = 1) -> DataFrame:
     """Log10 probabilities of all texts under the lattice and under smoothed word counts.
 
     `training` marks the rows to learn from; null counts as false. `sort_col` may name a column,

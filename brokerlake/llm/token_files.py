@@ -25,7 +25,7 @@ TOKENS_PER_FILE = 2_000_000
 def byte_encoder(path: str) -> PartEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PartEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], spaced=True)
+    return PartEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], spaced=True, most=900_000)
 
 
 def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
