@@ -1,41 +1,26 @@
 """Dense row numbering without a global sort.
 
 `row_number()` over an unpartitioned window moves every row into one task. Instead, rows are
-tagged with their partition and position right at the scan, one small job counts the rows of each
-partition (one number per input partition reaches the driver), and each row's id is its
-partition's offset plus its position. A file scan splits its input the same way every time it
-runs, so the counting job and the final job see the same partitions.
+tagged with their partition and position right at the scan, the rows of each partition are counted,
+and each row's id is its partition's offset plus its position. A file scan splits its input the
+same way every time it runs, so the count and the numbered rows see the same partitions.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_dense_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Add `name` = start, start+1, ... in scan order. `df` must be a scan or narrow map of one."""
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    counts = dict(tagged.groupBy("_pid").count().collect())
-    n_parts = max(counts, default=-1) + 1
-    sizes = [counts.get(p, 0) for p in range(n_parts)]
-    offsets = [start + o for o in accumulate([0, *sizes[:-1]])] if sizes else [start]
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
-    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return tagged.withColumn(name, offset + local).drop("_pid", "_pos")
-
+    """Add `name` = start, start+1, ... in scan order. `df` must be a scan or narrow map of one.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than task slots over all of them.
-
-    A small table stored in a few row groups would otherwise run its CPU-heavy parsing on a few
-    cores. Large inputs have far more partitions than slots and pass through untouched.
+    The offsets are a table with one short row per input partition, which bounds both the window
+    over them and their broadcast; the plan's size doesn't depend on their number.
     """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    counts = df.select(F.spark_partition_id().alias("_pid")).groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")
+    offsets = counts.select("_pid", (before + start).alias("_offset"))
+    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + local).drop("_pid", "_pos", "_offset")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from brokerlake.functions.text import trim_space
 
 # An optional minus, digits, and at most one decimal mark followed by digits.
-NUMBER_PATTERN = r"^-?[0-9]+(?:[.,][0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(?:[.,][0-9]+)?\z"
 _NUMBER = NUMBER_PATTERN
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 WIDE = "decimal(38,16)"
 
 
@@ -24,11 +24,6 @@ def number_text(c: Column) -> Column:
     return F.translate(c, " \u00a0", "")
 
 
-def is_number_text(c: Column) -> Column:
-    """True when the text, spaces removed, is a plain signed decimal number."""
-    return number_text(c).rlike(_NUMBER)
-
-
 def wide_number(c: Column) -> Column:
     """Parse to decimal(38,16); NULL for text that is not a number."""
     t = number_text(c)

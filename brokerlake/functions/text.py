@@ -10,6 +10,8 @@ letters.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,16 +49,18 @@ def type_key(c: Column) -> Column:
     return nfc(F.upper(trim_space(c)))
 
 
-_BUY = BUY_TYPE.upper()
-_SELL = SELL_TYPE.upper()
+# Each type as one composed string and as letters with combining marks: built-in comparisons on
+# both take the place of composing every row's text, so filters and projections can be merged.
+_BUY = [unicodedata.normalize(form, BUY_TYPE.upper()) for form in ("NFC", "NFD")]
+_SELL = [unicodedata.normalize(form, SELL_TYPE.upper()) for form in ("NFC", "NFD")]
 
 
 def trade_side(transaction_type: Column) -> Column:
     """'buy', 'sell' or NULL, comparing types without regard to case, spaces or composition."""
-    sides = F.create_map(F.lit(_BUY), F.lit("buy"), F.lit(_SELL), F.lit("sell"))
-    return F.try_element_at(sides, type_key(transaction_type))
+    kind = F.upper(trim_space(transaction_type))
+    return F.when(kind.isin(_BUY), "buy").when(kind.isin(_SELL), "sell")
 
 
 def is_trade(transaction_type: Column) -> Column:
     """True for buys and sells, false otherwise (NULL types included)."""
-    return F.coalesce(type_key(transaction_type).isin(_BUY, _SELL), F.lit(False))
+    return F.coalesce(F.upper(trim_space(transaction_type)).isin(_BUY + _SELL), F.lit(False))

@@ -96,20 +96,21 @@ def late_rows_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def load_reconciliation(bronze: DataFrame) -> DataFrame:
-    """Per loaded file: bronze, staged, trade and cash row counts and values lost in parsing."""
-    flags = bronze.select(
-        "source_file",
-        is_trade(clean_text(F.col("typ_av_transaktion"))).alias("_trade"),
-        (parse_date(F.col("datum")).isNull() & F.col("datum").isNotNull()).alias("_lost_date"),
-        (rounded(F.col("belopp"), 2).isNull() & F.col("belopp").isNotNull()).alias("_lost_amount"),
-    )
-    trade, lost_date, lost_amount = F.col("_trade"), F.col("_lost_date"), F.col("_lost_amount")
-    return flags.groupBy("source_file").agg(
+def load_reconciliation(bronze: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per loaded file: rows in bronze, rows in staging by kind, and values lost in parsing.
+
+    The two tables are counted apart, so rows that never reached staging, or came twice, show.
+    """
+    lost_date = parse_date(F.col("datum")).isNull() & F.col("datum").isNotNull()
+    lost_amount = rounded(F.col("belopp"), 2).isNull() & F.col("belopp").isNotNull()
+    raw = bronze.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("bronze_rows"),
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(trade).alias("trade_rows"),
-        F.count_if(~trade).alias("cash_rows"),
         F.count_if(lost_date).alias("null_dates"),
         F.count_if(lost_amount).alias("null_amounts"),
     )
+    trade = is_trade(F.col("transaction_type"))
+    typed = staged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.count_if(trade).alias("trade_rows"), F.count_if(~trade).alias("cash_rows")
+    )
+    counts = ["bronze_rows", "staged_rows", "trade_rows", "cash_rows", "null_dates", "null_amounts"]
+    return raw.join(typed, "source_file", "full").select("source_file", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))

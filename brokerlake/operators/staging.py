@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.functions.ids import spread, with_dense_ids
+from brokerlake.functions.ids import with_dense_ids
 from brokerlake.functions.numbers import NUMBER_PATTERN, WIDE, number_text, parse_date, too_wide, wide_number
 from brokerlake.functions.text import clean_text, trim_space
 from brokerlake.schemas import STAGING_COLUMNS, TEXT_WIDTHS
@@ -114,7 +114,7 @@ def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool =
         b = bronze.withColumn("bronze_raw_id", F.lit(None).cast("bigint"))
     else:
         b = bronze
-    parsed = parse_fields(spread(b))
+    parsed = parse_fields(b)
     rules = constraint_rules_parsed()
 
     def guarded(value: Column, rule: str) -> Column:
@@ -141,7 +141,7 @@ def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool =
 def staging_constraint_report(bronze: DataFrame) -> DataFrame:
     """One row per staging constraint with the number of bronze rows that break it, zeros kept."""
     rules = constraint_rules_parsed()
-    counts = parse_fields(spread(bronze)).agg(*[F.count_if(pred).alias(name) for name, pred in rules.items()])
+    counts = parse_fields(bronze).agg(*[F.count_if(pred).alias(name) for name, pred in rules.items()])
     pairs = ", ".join(f"'{name}', `{name}`" for name in rules)
     return counts.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)").select(
         "rule", F.col("violations").cast("bigint")

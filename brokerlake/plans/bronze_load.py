@@ -158,10 +158,6 @@ def incremental_bronze_load(
         parsed.unpersist()
 
 
-def read_ledger_partition(lake: Lake, batch_id: int) -> DataFrame:
-    return lake.read(BRONZE, "files", FILES_SCHEMA, [batch_id])
-
-
 def adopt_bronze(lake: Lake, bronze: DataFrame) -> int:
     """Bring an existing raw bronze table into the lake as one committed batch; returns its id.
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from brokerlake.operators import approx, gold, model, quality, reports, timeseries
 from brokerlake.operators import staging as stg
 from brokerlake.plans.silver_views import SilverViews
-from brokerlake.functions.ids import spread
 from brokerlake.sources.tables import read_table
 
 
@@ -20,8 +19,7 @@ def _views(spark: SparkSession, folder: str, with_rules: bool = True) -> SilverV
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw bronze table, spread over all task slots when stored in few row groups."""
-    return spread(read_table(spark, folder, "bronze_transactions"))
+    return read_table(spark, folder, "bronze_transactions")
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +36,7 @@ def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_instruments(spark: SparkSession, folder: str) -> DataFrame:
     v = _views(spark, folder)
-    return model.classify_instruments(v.staged, v.rules)
+    return model.classify_instruments(v.staged_plain, v.rules)
 
 
 def rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +146,7 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.load_reconciliation(_bronze(spark, folder))
+    return quality.load_reconciliation(_bronze(spark, folder), _views(spark, folder, False).staged_plain)
 
 
 def approx_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,8 +48,8 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^;\r\n"][^;\r\n]*+)?'
 RECORD_PATTERN = r"\G(?:" + _FIELD + r";)*+" + _FIELD + r"(?:\r\n|\n|\r|\z)"
 # One field of a record whose line end was removed; the look-behind admits a last empty field.
 FIELD_PATTERN = r"\G(?:(?!\z)|(?<=;))(" + _FIELD + r")(?:;|\z)"
-_LINE_END = r"(?:\r\n|\n|\r)$"
-_BLANK = r"^[ \t]*$"
+_LINE_END = r"(?:\r\n|\n|\r)\z"
+_BLANK = r"^[ \t]*\z"
 
 # Reasons a candidate file is unreadable, in the order they are checked.
 REASONS = ("empty", "encoding", "quote", "fields")
@@ -85,11 +85,14 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return list_landing(spark, folder).select("source_file", "length", "modified_at")
 
 
+def _unquoted(f: Column) -> Column:
+    inner = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.when(f.startswith('"'), inner).otherwise(f)
+
+
 def _field_value(f: Column) -> Column:
     """Unquote one raw field and map missing-value tokens to NULL."""
-    unquoted = F.when(
-        f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    ).otherwise(f)
+    unquoted = _unquoted(f)
     return F.when(~unquoted.isin(*NULL_TOKENS), unquoted)
 
 
@@ -140,7 +143,7 @@ def parse_files(spark: SparkSession, manifest: DataFrame) -> ParsedFiles:
         ).alias("_lines"),
     ).select(
         "source_file", "_utf8", "_len", "_covered",
-        F.transform(_fields(F.try_element_at("_lines", F.lit(1))), _field_value).alias("header"),
+        F.transform(_fields(F.try_element_at("_lines", F.lit(1))), _unquoted).alias("header"),
         F.transform(
             F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))),
             lambda r: F.transform(_fields(r), _field_value),
@@ -149,7 +152,7 @@ def parse_files(spark: SparkSession, manifest: DataFrame) -> ParsedFiles:
     )
     widest = F.aggregate("rows", F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
     reason = (
-        F.when(F.col("_n_lines") == 0, F.lit("empty"))
+        F.when((F.col("_n_lines") == 0) & (F.col("_covered") == F.col("_len")), F.lit("empty"))
         .when(~F.col("_utf8"), F.lit("encoding"))
         .when(F.col("_covered") != F.col("_len"), F.lit("quote"))
         .when(widest > F.size("header"), F.lit("fields"))
