@@ -22,7 +22,7 @@ from brokerlake.llm.common import bucketed, slices, written
 from brokerlake.llm.suffix_array import suffix_array
 
 SEED = 16
-TEXT_PER_BLOCK = 2 << 20
+TEXT_PER_BLOCK = 4 << 20
 LONGEST_PIECE = 64  # strings in a piece
 #: Seeds with more occurrences meet by whole strings instead, or one seed would fill a task.
 OFTEN = 4000
@@ -54,6 +54,15 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
+def seeds_of_strings(data: np.ndarray, length: int) -> np.ndarray:
+    """The lowest seed hash in the string from each position, a few hundred kilobytes at a time."""
+    found = np.empty(len(data) - length + 1, np.uint64)
+    for start in range(0, len(found), 1 << 18):
+        own = found[start : start + (1 << 18)]
+        own[:] = lowest(seed_hashes(data[start : start + len(own) + length - 1]), length - SEED + 1)
+    return found
+
+
 def pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of neighbouring strings with one seed: first start, number of strings, seed hash.
 
@@ -62,7 +71,7 @@ def pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none
-    seeds = lowest(seed_hashes(data), length - SEED + 1)
+    seeds = seeds_of_strings(data, length)
     last = np.zeros(len(seeds) + 1, bool)  # the last string of its text
     starts = np.concatenate([[0], ends[:-1]])
     sound = ends - starts >= length
