@@ -8,12 +8,13 @@ by seed, and suffix arrays of those pieces tell which strings are equal and wher
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -27,6 +28,8 @@ LONGEST_PIECE = 64  # strings in a piece
 #: Seeds with more occurrences meet by whole strings instead, or one seed would fill a task.
 OFTEN = 4000
 TEXT_PER_ARRAY = 30_000
+#: Seeds of all blocks are counted in parts of about so many.
+SEEDS_PER_PART = 1 << 20
 APART = b"\xff"  # never part of UTF-8
 CUT = "struct<n_bytes:bigint,spans:array<struct<start:int,end:int>>,kept:binary>"
 
@@ -92,6 +95,35 @@ def pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     return first, many, seeds[first].view(np.int64)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+
+
+def byte_rows(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary column: the rows of `data`, from each start to the next, as one value."""
+    offsets = (np.append(starts, len(data)) * data.itemsize * math.prod(data.shape[1:])).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def seed_marks(parts: np.ndarray, seeds: list[bytes], times: list[bytes]) -> pa.Array:
+    """For every seed of each row a byte: 0 if it stands once, 1 if more often, 2 if very often."""
+    sizes = np.array([len(t) // 2 for t in times])
+    stops = np.cumsum(sizes)
+    wide = np.zeros((stops[-1], 8), np.uint8)
+    wide[:, :5] = np.frombuffer(b"".join(seeds), np.uint8).reshape(-1, 5)
+    key = wide.view("<u8").ravel() | np.repeat(parts.astype(np.uint64) << np.uint64(40), sizes)
+    order = np.argsort(key)
+    number = np.frombuffer(b"".join(times), "<i2").astype(np.int64)[order]
+    start = run_starts(key[order])
+    rows = np.diff(np.append(start, len(key)))
+    repeated = (rows > 1) | (np.minimum.reduceat(number, start) < 0)
+    often = np.add.reduceat(np.abs(number), start) > OFTEN
+    marks = np.empty(len(key), np.uint8)
+    marks[order] = np.repeat(np.where(repeated, 1 + often, 0), rows)
+    return byte_rows(marks, stops - sizes)
+
+
 class Block:
     """The rows of a block, with their texts as one array; rows without an id take no part."""
 
@@ -208,32 +240,58 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for row in range(batch.num_rows):
                 yield batch.column("block")[row].as_py(), Block(batch.column("rows")[row].as_py(), id_at, text_at), {n: batch.column(n)[row] for n in batch.schema.names[2:]}
 
+    # a part holds the seeds whose mixed hash starts with its number
+    part_bits = min(24, max(11, math.ceil(math.log2(max(1, blocks.count() * TEXT_PER_BLOCK / 16 / SEEDS_PER_PART)))))
+
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per block and part: five bytes of each different seed, and how often it stands there."""
         for number, block, _ in each(batches):
             _, _, seed, row = block.pieces(length)
-            order = np.argsort(seed, kind="stable")
-            seed, ids = seed[order], block.ids[row[order]]
-            start = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])) if len(seed) else np.zeros(0, np.int64)
-            times = np.diff(np.append(start, len(seed)))
-            shared = np.minimum.reduceat(ids, start) < np.maximum.reduceat(ids, start) if len(seed) else np.zeros(0, bool)
-            for a in range(0, len(start), 100_000):
-                part = slice(a, a + 100_000)
-                yield pa.record_batch([pa.array(seed[start[part]]), pa.array(np.full(len(start[part]), number)), pa.array(np.where(shared, -times, times)[part])], names=["seed", "block", "times"])
-
-    # times are negative where several texts of the block have the seed;
-    # one row per block and seed, so not even the seed of an everyday passage fills a task
-    alike = Window.partitionBy("seed")
-    counted = blocks.mapInArrow(seeds, "seed long, block long, times long").select("seed", "block", F.count("*").over(alike).alias("blocks"), F.min("times").over(alike).alias("least"), F.sum(F.abs("times")).over(alike).alias("times"))
-    repeated = counted.where("blocks > 1 or least < 0")
-    hits = repeated.groupBy("block").agg(F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("times") > OFTEN, F.col("seed"))).alias("often"))
+            if not len(seed):
+                continue
+            key = mixed(seed.view(np.uint64))
+            order = np.argsort(key)
+            key, ids = key[order], block.ids[row[order]]
+            start = run_starts(key)
+            times = np.diff(np.append(start, len(key))).clip(max=np.iinfo(np.int16).max)  # far beyond OFTEN
+            # negative where several texts of the block have the seed
+            times = np.where(np.minimum.reduceat(ids, start) < np.maximum.reduceat(ids, start), -times, times)
+            key = key[start]
+            part = (key >> np.uint64(64 - part_bits)).astype(np.int32)
+            short = (key << np.uint64(part_bits) >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+            first = run_starts(part)
+            yield pa.record_batch([pa.array(part[first]), pa.array(np.full(len(first), number)), byte_rows(short, first), byte_rows(times.astype("<i2"), first)], names=["part", "block", "seeds", "times"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by part; whole parts are counted together."""
+        rows: list[tuple[int, int, bytes, bytes]] = []
+        held = 0
+
+        def told() -> pa.RecordBatch:
+            part, block, short, times = zip(*rows, strict=True)
+            return pa.record_batch([pa.array(block, pa.int64()), pa.array(part, pa.int32()), seed_marks(np.array(part), short, times)], names=["block", "part", "marks"])
+
+        for batch in batches:
+            for row in zip(*(batch.column(n).to_pylist() for n in ("part", "block", "seeds", "times")), strict=True):
+                if held > SEEDS_PER_PART // 2 and row[0] != rows[-1][0]:
+                    yield told()
+                    rows, held = [], 0
+                rows.append(row)
+                held += len(row[3]) // 2
+        if rows:
+            yield told()
+
+    by_part = blocks.mapInArrow(seeds, "part int, block long, seeds binary, times binary").repartition("part").sortWithinPartitions("part")
+    marked = by_part.mapInArrow(count, "block long, part int, marks binary")
+    hits = marked.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "marks"))).alias("parts")).select("block", F.col("parts.marks").alias("marks"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, more in each(batches):
             first, many, seed, row = block.pieces(length)
-            known, often = (np.sort(more[n].values.to_numpy()) for n in ("seeds", "often"))
-            use = np.isin(seed, known)
-            first, many, seed, row = first[use], many[use], seed[use], row[use]
-            single = np.isin(seed, often)
+            marks = np.frombuffer(b"".join(more["marks"].as_py()), np.uint8)
+            mark = marks[np.unique(mixed(seed.view(np.uint64)), return_inverse=True)[1]]
+            use = mark > 0
+            first, many, seed, row, single = first[use], many[use], seed[use], row[use], mark[use] > 1
             times = np.where(single, many, 1)  # pieces of an everyday seed fall apart into strings
             place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             first, seed, row, single = np.repeat(first, times) + place, np.repeat(seed, times), np.repeat(row, times), np.repeat(single, times)
