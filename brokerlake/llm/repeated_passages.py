@@ -9,11 +9,11 @@ by seed, and suffix arrays of those pieces tell which strings are equal and wher
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +30,8 @@ OFTEN = 4000
 TEXT_PER_ARRAY = 30_000
 #: Seeds of all blocks are counted in parts of about so many.
 SEEDS_PER_PART = 1 << 20
+#: A piece is known by one number: partition, block in the partition, place in the block.
+BLOCK_BITS, PLACE_BITS = 14, 29
 APART = b"\xff"  # never part of UTF-8
 CUT = "struct<n_bytes:bigint,spans:array<struct<start:int,end:int>>,kept:binary>"
 
@@ -227,11 +229,14 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id_at, text_at = rows.columns.index(id_col), rows.columns.index(text_col)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col, TEXT_PER_BLOCK):
+        first = TaskContext.get().partitionId() << BLOCK_BITS
+        for number, batch in enumerate(slices(batches, text_col, TEXT_PER_BLOCK), first):
+            if number >> BLOCK_BITS != first >> BLOCK_BITS:
+                raise ValueError("a partition holds over 16,384 blocks of text: read the table in smaller partitions")
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema) as stream:
                 stream.write_batch(batch)
-            yield pa.record_batch([pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
+            yield pa.record_batch([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
 
     blocks = bucketed(rows.mapInArrow(pack, "block long, rows binary"), "block")
 
@@ -306,18 +311,19 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             texts = list(numbers)
             for i in np.unique(which[single]):
                 keys[i] = np.uint64(xxh64_intdigest(texts[i])).astype(np.int64)
+            keys &= (1 << 48) - 1  # shorter rows; texts that meet by chance are still compared
             values = {"keys": keys, "texts": texts, "low": low, "high": high, "first": first.astype(np.int32), "which": which.astype(np.int32)}
             kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
             yield pa.record_batch([pa.array([number]), *(pa.array([v], pa.list_(k)) for v, k in zip(values.values(), kinds, strict=True))], names=["block", *values])
 
     parts = bucketed(blocks.join(hits, "block").mapInArrow(extract, "block long, keys array<long>, texts array<binary>, low array<long>, high array<long>, first array<int>, which array<int>"), "block")
-    listed = parts.select("block", F.posexplode(F.arrays_zip("keys", "texts", "low", "high")).alias("at", "p")).select(F.col("p.keys").alias("key"), F.col("p.texts").alias("piece"), "block", "at", F.col("p.low").alias("low"), (F.col("p.high") - F.col("p.low")).alias("more"))
+    listed = parts.select("block", F.posexplode(F.arrays_zip("keys", "texts", "low", "high")).alias("at", "p")).select(F.col("p.keys").alias("key"), F.col("p.texts").alias("piece"), (F.shiftleft("block", PLACE_BITS) + F.col("at")).alias("asks"), F.col("p.low").alias("low"), (F.col("p.high") - F.col("p.low")).alias("more"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by key and piece; pieces of a few keys at a time share a suffix array."""
         texts: list[bytes] = []
         lows: list[int] = []
-        asked: list[tuple[int, int, int, int]] = []  # block, at, high, text
+        asked: list[tuple[int, int, int]] = []  # block and place in it, high, text
         held, own_key, own_first = 0, None, 0
 
         def answers(stop: int) -> pa.RecordBatch:
@@ -327,25 +333,25 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     alone[i] = alone[i - 1] = False
             together = [i for i in range(stop) if not alone[i]]
             found = dict(zip(together, lowest_ids([texts[i] for i in together], np.array([lows[i] for i in together]), length), strict=True)) if together else {}
-            out: tuple[list, list, list] = ([], [], [])
-            for block, at, high, i in asked:
+            out: tuple[list, list] = ([], [])
+            for asks, high, i in asked:
                 if i >= stop:
                     break
                 first = found.get(i)
                 if first is None:
                     if lows[i] < high:
-                        for column, value in zip(out, (block, at, [lows[i]]), strict=True):
+                        for column, value in zip(out, (asks, [lows[i]]), strict=True):
                             column.append(value)
                 elif first.min() < high:
                     one = first[:1] if first.min() == first.max() else first  # one answer for the whole piece
-                    for column, value in zip(out, (block, at, one), strict=True):
+                    for column, value in zip(out, (asks, one), strict=True):
                         column.append(value)
-            return pa.record_batch([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.list_(pa.int64()))], names=["block", "at", "first"])
+            return pa.record_batch([pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(pa.int64()))], names=["asks", "first"])
 
         keys: list[int] = []
         for batch in batches:
-            columns = [batch.column(n).to_pylist() for n in ("key", "piece", "block", "at", "low", "more")]
-            for key, piece, block, at, low, more in zip(*columns, strict=True):
+            columns = [batch.column(n).to_pylist() for n in ("key", "piece", "asks", "low", "more")]
+            for key, piece, asks, low, more in zip(*columns, strict=True):
                 if key != own_key:
                     if held > TEXT_PER_ARRAY or len(asked) > 100_000:
                         yield answers(len(texts))
@@ -359,11 +365,12 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         held += len(piece)
                 elif low < lows[-1]:
                     lows[-1] = low
-                asked.append((block, at, low + more, len(texts) - 1))
+                asked.append((asks, low + more, len(texts) - 1))
         if texts:
             yield answers(len(texts))
 
-    told = listed.repartition("key").sortWithinPartitions("key", "piece").mapInArrow(compare, "block long, at int, first array<long>")
+    told = listed.repartition("key").sortWithinPartitions("key", "piece").mapInArrow(compare, "asks long, first array<long>")
+    told = told.select(F.shiftright("asks", PLACE_BITS).alias("block"), F.col("asks").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("at"), "first")
     lists = told.groupBy("block").agg(F.collect_list(F.struct("at", "first")).alias("told"))
     schema = StructType([*rows.schema.fields, *StructType.fromDDL(f"`{result}` {CUT}").fields])
 
