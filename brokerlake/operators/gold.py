@@ -38,6 +38,27 @@ def gold_monthly_performance(trades: DataFrame) -> DataFrame:
     )
 
 
+def converted_performance(trades: DataFrame, currency: str = "SEK") -> DataFrame:
+    """Monthly performance per account in one currency, each trade converted by its own exported rate.
+
+    `trades` are trade rows with `fx_rate`, the value of one unit of instrument_currency. A trade in
+    a third currency, or without a rate, is counted but adds no money.
+    """
+    own = F.upper("transaction_currency")
+    same = own == currency.upper()
+    by_rate = (own == F.upper("instrument_currency")) & (F.col("fx_rate") > 0)
+
+    def converted(name: str) -> Column:
+        return F.when(same, F.col(name)).when(by_rate, F.round(F.col(name) * F.col("fx_rate"), 2))
+
+    return trades.groupBy("account", month_of("transaction_date").alias("month")).agg(
+        *performance_measures()[:3],
+        money_sum(converted("result")).alias(f"realized_result_{currency.lower()}"),
+        money_sum(converted("fee")).alias(f"fees_{currency.lower()}"),
+        F.count_if(~F.coalesce(same | by_rate, F.lit(False))).alias("n_unconverted"),
+    )
+
+
 def gold_instrument_performance(trades: DataFrame, dim: DataFrame) -> DataFrame:
     attrs = dim.select("instrument_key", "asset", "direction", "issuer")
     joined = trades.join(attrs, "instrument_key", "left")

@@ -129,15 +129,17 @@ def dim_instrument_upsert(existing: DataFrame, new_staged: DataFrame, rules: Dat
     return _keyed_dimension(unseen, rules, F.lit(n_existing).cast("bigint"))
 
 
-def fact_trades(staged: DataFrame, dim: DataFrame) -> DataFrame:
+def fact_trades(staged: DataFrame, dim: DataFrame, *more: str) -> DataFrame:
     """Buy and sell rows linked to the instrument dimension by natural key, signs as exported.
 
+    `more` names further staged columns to keep.
+
     A plain equi join: the dimension is small, so adaptive execution broadcasts it at run time,
     and a hot instrument never lands in one sort-merge partition.
     """
     trades = trade_rows(staged).withColumn("natural_key", natural_key(staged))
     linked = trades.join(dim_natural_keys(dim), "natural_key", "left")
-    return linked.select(*FACT_TRADE_COLUMNS)
+    return linked.select(*FACT_TRADE_COLUMNS, *more)
 
 
 def fact_cash_movements(staged: DataFrame) -> DataFrame:

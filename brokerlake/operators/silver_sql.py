@@ -338,3 +338,54 @@ STAGING_CONSTRAINT_REPORT_SQL = (
     "instrument_name_width, transaction_currency_width, instrument_currency_width, isin_width, source_file_width, "
     "source_file_null, loaded_at_null, quantity_range, price_range, money_range))"
 )
+
+FX_CONVERTED_PERFORMANCE_SQL = _q("""
+SELECT account, strftime(transaction_date, '%Y-%m') AS month, count(*) AS n_trades, count(result) AS n_closed,
+       count(*) FILTER (WHERE result > 0) AS n_wins,
+       CAST(coalesce(sum(round(result * rate, 2)), 0) AS DECIMAL(20,2)) AS realized_result_sek,
+       CAST(coalesce(sum(round(fee * rate, 2)), 0) AS DECIMAL(20,2)) AS fees_sek,
+       count(*) FILTER (WHERE rate IS NULL) AS n_unconverted
+FROM (SELECT *, CAST(CASE WHEN upper(transaction_currency) = 'SEK' THEN 1
+                          WHEN upper(transaction_currency) = upper(instrument_currency) AND fx_rate > 0 THEN fx_rate
+                     END AS DECIMAL(18,4)) AS rate
+      FROM staged_trades)
+GROUP BY 1, 2
+""")
+
+MONTH_END_PORTFOLIO_VALUE_SQL = f"""
+WITH history AS ({POSITION_HISTORY_SQL}), prices AS ({DAILY_TRADE_PRICES_SQL}), dim AS ({DIM_INSTRUMENT_SQL}),
+ends AS (SELECT DISTINCT last_day(transaction_date) AS day FROM history),
+held AS (
+  SELECT account, instrument_key, day, arg_max(position, transaction_date) AS position
+  FROM history JOIN ends ON transaction_date <= day GROUP BY 1, 2, 3
+),
+valued AS (
+  SELECT h.account, h.instrument_key, h.day, any_value(h.position) AS position, arg_max(p.vwap, p.transaction_date) AS price
+  FROM held h LEFT JOIN prices p ON p.instrument_key = h.instrument_key AND p.transaction_date <= h.day
+  WHERE h.position <> 0 GROUP BY 1, 2, 3
+)
+SELECT account, instrument_currency, strftime(day, '%Y-%m') AS month, count(*) AS n_positions,
+       coalesce(sum(position * price) FILTER (WHERE position > 0), 0) AS long_value,
+       coalesce(sum(position * price) FILTER (WHERE position < 0), 0) AS short_value,
+       count(*) FILTER (WHERE price IS NULL) AS n_unpriced
+FROM valued JOIN dim USING (instrument_key) GROUP BY 1, 2, 3
+"""
+
+MERGE_SPLIT_INSTRUMENTS_SQL = _q(r"""
+, forms AS (
+  SELECT DISTINCT instrument_name,
+         regexp_replace(nfc_normalize(upper(regexp_replace(instrument_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))), '[\s\p{Z}]+', ' ', 'g') AS form
+  FROM staged WHERE instrument_name IS NOT NULL
+),
+candidates AS (
+  SELECT form, count(DISTINCT isin) AS n, min(isin) AS isin
+  FROM staged_trades JOIN forms USING (instrument_name) WHERE isin IS NOT NULL GROUP BY form
+),
+split AS (
+  SELECT instrument_key, instrument_name, form, min(instrument_key) OVER (PARTITION BY form) AS first_key
+  FROM dim_instrument JOIN forms USING (instrument_name) WHERE isin IS NULL
+)
+SELECT s.instrument_key, s.instrument_name, coalesce(c.n, 0) AS n_candidates,
+       CASE coalesce(c.n, 0) WHEN 0 THEN s.first_key WHEN 1 THEN d.instrument_key ELSE s.instrument_key END AS merged_key
+FROM split s LEFT JOIN candidates c USING (form) LEFT JOIN dim_instrument d ON coalesce(d.isin, d.instrument_name) = c.isin
+""")

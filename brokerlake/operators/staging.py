@@ -39,7 +39,7 @@ PARSED_COLUMNS = ["datum", "antal", "kurs", "belopp", "courtage", "resultat"]
 NUMBER_SOURCES = {"quantity": "antal", "price": "kurs", **MONEY_SOURCES}
 
 
-def parse_fields(bronze: DataFrame) -> DataFrame:
+def parse_fields(bronze: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """First step of staging: every raw field cleaned or parsed once.
 
     Later steps refer to these columns instead of repeating the parsing expressions, which keeps
@@ -59,6 +59,7 @@ def parse_fields(bronze: DataFrame) -> DataFrame:
         parse_date(F.col("datum")).alias("transaction_date"),
         *[clean_text(F.col(src)).alias(name) for name, src in TEXT_SOURCES.items()],
         *numbers,
+        *[c.alias(name) for name, c in (more or {}).items()],
     )
 
 
@@ -102,11 +103,12 @@ def ensure_row_ids(bronze: DataFrame) -> DataFrame:
     return with_dense_ids(bronze, "bronze_raw_id")
 
 
-def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool = True) -> DataFrame:
+def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool = True, more: dict[str, Column] | None = None) -> DataFrame:
     """Typed staging rows for every bronze row; fails on a constraint violation when `enforce`.
 
     Without `with_ids`, rows of a raw table without stored ids get NULL ids, which spares the
-    numbering job for reports that never read them.
+    numbering job for reports that never read them. `more` names further columns to add, as
+    expressions over the bronze row.
     """
     if with_ids:
         b = ensure_row_ids(bronze)
@@ -114,7 +116,7 @@ def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool =
         b = bronze.withColumn("bronze_raw_id", F.lit(None).cast("bigint"))
     else:
         b = bronze
-    parsed = parse_fields(b)
+    parsed = parse_fields(b, more)
     rules = constraint_rules_parsed()
 
     def guarded(value: Column, rule: str) -> Column:
@@ -135,7 +137,7 @@ def stage_transactions(bronze: DataFrame, enforce: bool = True, with_ids: bool =
         "source_file": guarded(guarded(F.col("source_file"), "source_file_width"), "source_file_null"),
         "loaded_at": guarded(F.col("loaded_at").cast("timestamp_ntz"), "loaded_at_null"),
     }
-    return parsed.select(*[cols[c].alias(c) for c in STAGING_COLUMNS])
+    return parsed.select(*[cols[c].alias(c) for c in STAGING_COLUMNS], *(more or {}))
 
 
 def staging_constraint_report(bronze: DataFrame) -> DataFrame:
@@ -198,6 +200,8 @@ staged AS (
     NULLIF(NULLIF(regexp_replace(isin, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ''), '-') AS isin,
     CAST(round(CASE WHEN regexp_full_match(regexp_replace(resultat, '[ \x{00A0}]', '', 'g'), '-?[0-9]+([.,][0-9]+)?')
          THEN TRY_CAST(replace(regexp_replace(resultat, '[ \x{00A0}]', '', 'g'), ',', '.') AS DECIMAL(38,16)) END, 2) AS DECIMAL(10,2)) AS result,
+    round(CASE WHEN regexp_full_match(regexp_replace(valutakurs, '[ \x{00A0}]', '', 'g'), '-?[0-9]+([.,][0-9]+)?')
+         THEN TRY_CAST(replace(regexp_replace(valutakurs, '[ \x{00A0}]', '', 'g'), ',', '.') AS DECIMAL(38,16)) END, 4) AS fx_rate,
     source_file,
     loaded_at
   FROM bronze_transactions

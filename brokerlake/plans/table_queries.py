@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.operators import approx, gold, model, quality, reports, timeseries
+from brokerlake.functions.numbers import rounded
+from brokerlake.operators import approx, gold, holdings, model, quality, reports, timeseries
 from brokerlake.operators import staging as stg
 from brokerlake.plans.silver_views import SilverViews
 from brokerlake.sources.tables import read_table
@@ -133,6 +134,28 @@ def rolling_30d_result(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.rolling_30d_result(_views(spark, folder, False).trades_unlinked)
 
 
+def fx_converted_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly performance per account in Swedish kronor."""
+    staged = stg.stage_transactions(_bronze(spark, folder), with_ids=False, more={"fx_rate": rounded(F.col("valutakurs"), 4)})
+    return gold.converted_performance(model.trade_rows(staged))
+
+
+def month_end_portfolio_value(spark: SparkSession, folder: str) -> DataFrame:
+    v = _views(spark, folder)
+    return holdings.month_end_portfolio_value(v.report_trades, v.dim_instrument)
+
+
+def average_cost_results(spark: SparkSession, folder: str) -> DataFrame:
+    v = _views(spark, folder)
+    staged = stg.stage_transactions(v.bronze, with_ids=False, more={"units": F.abs(rounded(F.col("antal"), 4))})
+    return holdings.average_cost_results(model.fact_trades(staged, v.dim_instrument, "units"))
+
+
+def merge_split_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    v = _views(spark, folder)
+    return holdings.merge_split_instruments(v.trades_unlinked, v.dim_instrument)
+
+
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_rows_report(_bronze(spark, folder))
 

@@ -33,6 +33,8 @@ CASES = {
     "rule_conflicts": S.RULE_CONFLICTS_SQL,
     "overlapping_exports": S.OVERLAPPING_EXPORTS_SQL,
     "late_rows_report": S.LATE_ROWS_REPORT_SQL,
+    "fx_converted_performance": S.FX_CONVERTED_PERFORMANCE_SQL,
+    "merge_split_instruments": S.MERGE_SPLIT_INSTRUMENTS_SQL,
     "staging_constraint_report": S.STAGING_CONSTRAINT_REPORT_SQL,
 }
 
