@@ -4,6 +4,9 @@ Texts become templates: a number, a capitalised word and a unit after a number e
 placeholder. Windows of five template words of every document are looked up among those of the
 benchmark. Where an item's windows are found in line, the words behind the placeholders must map
 one to one, as they do when a question is asked again with other values.
+
+Capitals say nothing about names in a text written in capitals, so windows of the words in lower
+case are looked up as well. An item is found when either way finds it.
 Only DataFrame functions are used.
 """
 
@@ -35,44 +38,52 @@ def template(plain: Column) -> Column:
 
 
 def windows(texts: DataFrame) -> DataFrame:
-    """(id, at, key, raw) of every window of (id, text): its place, template hash and original words."""
+    """(id, at, literal, key, raw) of every window of (id, text): its place, hash and original words.
+
+    Each window stands twice: hashed as a template if enough of it is plain, and literal, in lower case.
+    """
     plain = texts.select("id", words(F.col("text").cast("string")).alias("plain"))
-    split = plain.select("id", F.split("plain", " ").alias("raw"), F.split(template(F.col("plain")), " ").alias("form"))
+    split = plain.select("id", F.split("plain", " ").alias("raw"), F.split(template(F.col("plain")), " ").alias("form"), F.split(F.lower(F.upper("plain")), " ").alias("small"))
     starts = F.when(F.size("raw") >= WINDOW, F.sequence(F.lit(0), F.size("raw") - WINDOW))
-    placed = split.select("id", "raw", "form", F.explode(starts).alias("at"))
+    placed = split.select("id", "raw", "form", "small", F.explode(starts).alias("at"))
     slots = [F.get("form", F.col("at") + k) for k in range(WINDOW)]
     plain_words = sum((F.when(s.startswith("~"), 0).otherwise(1) for s in slots), F.lit(0))
-    return placed.where(plain_words >= LEAST_PLAIN).select("id", "at", F.xxhash64(*slots).alias("key"), F.slice("raw", F.col("at") + 1, WINDOW).alias("raw"))
+    small = [F.get("small", F.col("at") + k) for k in range(WINDOW)]
+    # the two hashes differ in length, so a template never meets a literal window
+    keys = F.array(F.when(plain_words >= LEAST_PLAIN, F.xxhash64(*slots)), F.xxhash64(F.lit("literal"), *small))
+    keyed = placed.select("id", "at", "raw", F.posexplode(keys).alias("way", "key")).where("key is not null")
+    return keyed.select("id", "at", (F.col("way") == 1).alias("literal"), "key", F.slice("raw", F.col("at") + 1, WINDOW).alias("raw"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", least: float = 0.8) -> DataFrame:
     """(id_col, item_col, containment, slot_agreement) of documents that hold a benchmark item.
 
     containment is the share of the item's windows found in the document, slot_agreement the lowest
-    share of placeholder words that map one to one; both are `least` or more. Null texts and ids
-    match nothing, nor do items without a window of five words of which three are plain. Rows that
-    repeat an id count as one document.
+    share of placeholder words that map one to one, 1 where the words are the same but for capitals;
+    both are `least` or more. Null texts and ids match nothing, nor do items of under five words.
+    Rows that repeat an id count as one document.
 
     Benchmarks are small beside a corpus, so their windows are broadcast, a bounded number at a
     time, and the documents are never shuffled; only matches are.
     """
     item_rows = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("id is not null and text is not null").distinct()
-    items = windows(item_rows).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "key", F.col("raw").alias("item_raw"))
+    items = windows(item_rows).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "literal", "key", F.col("raw").alias("item_raw"))
     passes = max(1, math.ceil(items.count() / WINDOWS_AT_ONCE))
     rows = windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null"))
     found = None
     for k in range(passes):
         part = items if passes == 1 else items.where(F.pmod("key", F.lit(passes)) == k)
-        hits = rows.join(F.broadcast(part), "key").select("id", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), F.arrays_zip("item_raw", "raw").alias("pairs"))
+        hits = rows.drop("literal").join(F.broadcast(part), "key").select("id", "item", "literal", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), F.arrays_zip("item_raw", "raw").alias("pairs"))
         found = hits if found is None else found.unionByName(hits)
     # a placeholder's two words may differ, a plain word's can't: only the former say anything
-    slots = F.filter("pairs", lambda p: (p["item_raw"] != p["raw"]) | p["item_raw"].rlike(r"^[\p{N}\p{Lu}]"))
-    lines = found.groupBy("id", "item", "shift").agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+    slots = F.filter("pairs", lambda p: ~F.col("literal") & ((p["item_raw"] != p["raw"]) | p["item_raw"].rlike(r"^[\p{N}\p{Lu}]")))
+    lines = found.groupBy("id", "item", "literal", "shift").agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     one_way = F.size(F.array_distinct(F.transform("slots", lambda p: p["item_raw"])))
     other_way = F.size(F.array_distinct(F.transform("slots", lambda p: p["raw"])))
     agreement = F.when(F.size("slots") == 0, 1.0).otherwise(F.least(one_way, other_way) / F.size("slots"))
     fitting = lines.withColumn("agreement", agreement).where(F.col("agreement") >= least)
-    per_item = fitting.groupBy("id", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.min("agreement").alias("slot_agreement"))
-    sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("size"))
-    held = per_item.join(sizes, "item").withColumn("containment", F.col("n") / F.col("size")).where(F.col("containment") >= least)
-    return held.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "containment", "slot_agreement")
+    per_item = fitting.groupBy("id", "item", "literal").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.min("agreement").alias("slot_agreement"))
+    sizes = items.groupBy("item", "literal").agg(F.count_distinct("item_at").alias("size"))
+    held = per_item.join(sizes, ["item", "literal"]).withColumn("containment", F.col("n") / F.col("size")).where(F.col("containment") >= least)
+    best = held.groupBy("id", "item").agg(F.max(F.struct("containment", "slot_agreement")).alias("best"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.containment", "best.slot_agreement")

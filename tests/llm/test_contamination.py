@@ -18,6 +18,12 @@ def test_items_are_found_with_other_values_but_not_in_other_texts(spark):
     assert found[1, 10].containment == 1.0 and found[2, 10].slot_agreement == 1.0
 
 
+def test_capitals_do_not_hide_an_item(spark):
+    docs = spark.createDataFrame([(1, f"BEFORE IT {ITEM.upper()}"), (2, ITEM.lower()), (3, OTHER.upper())], "doc_id long, text string")
+    items = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    assert {r.doc_id for r in contaminated(docs, items).collect()} == {1, 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
