@@ -6,7 +6,9 @@ benchmark. Where an item's windows are found in line, the words behind the place
 one to one, as they do when a question is asked again with other values.
 
 Capitals say nothing about names in a text written in capitals, so windows of the words in lower
-case are looked up as well. An item is found when either way finds it.
+case are looked up as well. An item is found when either way finds it. What counts is the share of
+its words that stand in found windows, so an edited word costs one word and not five windows; of a
+word-for-word quote, half an item or a run of ten words is enough.
 Only DataFrame functions are used.
 """
 
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 5
 LEAST_PLAIN = 3  # plain words that a window needs to count
+LEAST_QUOTED = 0.5  # share of an item's words that is a quote of it, word for word
+QUOTED_RUN = 10  # words in a row that are a quote of any longer item
 NAME, NUMBER, UNIT = "~n", "~1", "~u"
 UNITS = "mm|cm|m|km|inch|inches|feet|miles|mg|g|kg|pounds|ml|l|s|seconds|min|minutes|h|hours|days|weeks|months|years|percent|dollars|euros|cents"
 #: Benchmark windows that are broadcast at once (about 100 bytes each); more go in further passes.
@@ -55,12 +59,24 @@ def windows(texts: DataFrame) -> DataFrame:
     return keyed.select("id", "at", (F.col("way") == 1).alias("literal"), "key", F.slice("raw", F.col("at") + 1, WINDOW).alias("raw"))
 
 
+def covered(places: Column) -> Column:
+    """How many words stand in the windows that start at these places."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + WINDOW - 1)))))
+
+
+def has_run(places: Column) -> Column:
+    """Whether windows that start at some of these different places cover QUOTED_RUN words in a row."""
+    more, ordered = QUOTED_RUN - WINDOW, F.array_sort(places)
+    return F.exists(F.zip_with(ordered, F.slice(ordered, more + 1, F.size(ordered)), lambda a, b: F.coalesce(b - a == more, F.lit(False))), lambda x: x)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", least: float = 0.8) -> DataFrame:
     """(id_col, item_col, containment, slot_agreement) of documents that hold a benchmark item.
 
-    containment is the share of the item's windows found in the document, slot_agreement the lowest
-    share of placeholder words that map one to one, 1 where the words are the same but for capitals;
-    both are `least` or more. Null texts and ids match nothing, nor do items of under five words.
+    containment is the share of the item's words that stand in windows found in the document,
+    slot_agreement the lowest share of placeholder words that map one to one, 1 where the words are
+    the same but for capitals. Both are `least` or more, except that a word-for-word quote counts
+    from half of the item or ten words in a row. Null texts and ids match nothing, nor do items of under five words.
     Rows that repeat an id count as one document.
 
     Benchmarks are small beside a corpus, so their windows are broadcast, a bounded number at a
@@ -81,9 +97,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     one_way = F.size(F.array_distinct(F.transform("slots", lambda p: p["item_raw"])))
     other_way = F.size(F.array_distinct(F.transform("slots", lambda p: p["raw"])))
     agreement = F.when(F.size("slots") == 0, 1.0).otherwise(F.least(one_way, other_way) / F.size("slots"))
-    fitting = lines.withColumn("agreement", agreement).where(F.col("agreement") >= least)
-    per_item = fitting.groupBy("id", "item", "literal").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.min("agreement").alias("slot_agreement"))
-    sizes = items.groupBy("item", "literal").agg(F.count_distinct("item_at").alias("size"))
-    held = per_item.join(sizes, ["item", "literal"]).withColumn("containment", F.col("n") / F.col("size")).where(F.col("containment") >= least)
+    fitting = lines.withColumn("agreement", agreement).withColumn("run", F.col("literal") & has_run(F.col("places"))).where(F.col("agreement") >= least)
+    per_item = fitting.groupBy("id", "item", "literal").agg(covered(F.flatten(F.collect_list("places"))).alias("n"), F.min("agreement").alias("slot_agreement"), F.max("run").alias("run"))
+    sizes = items.groupBy("item", "literal").agg(covered(F.collect_set("item_at")).alias("size"))
+    enough = F.col("run") | (F.col("containment") >= F.when(F.col("literal"), min(least, LEAST_QUOTED)).otherwise(least))
+    held = per_item.join(sizes, ["item", "literal"]).withColumn("containment", F.col("n") / F.col("size")).where(enough)
     best = held.groupBy("id", "item").agg(F.max(F.struct("containment", "slot_agreement")).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.containment", "best.slot_agreement")

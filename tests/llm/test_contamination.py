@@ -24,6 +24,22 @@ def test_capitals_do_not_hide_an_item(spark):
     assert {r.doc_id for r in contaminated(docs, items).collect()} == {1, 2}
 
 
+def test_edited_copies_and_partial_quotes_are_found(spark):
+    words = OTHER.split()[:15]
+    long = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    docs = {
+        1: [*words[:7], "changed", *words[8:]],
+        2: words[:7] + words[8:],
+        3: words[:11],
+        4: words[:6],
+        5: ["some", *long[20:30], "more"],
+        6: [*long[20:29], "more", *long[40:49]],
+    }
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(10, " ".join(words)), (11, " ".join(long))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(table, items).collect()} == {(1, 10), (2, 10), (3, 10), (5, 11)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
