@@ -50,7 +50,11 @@ def repeated_words(words: list[bytes], ids: dict[bytes, int]) -> int:
     if len(words) < 4:
         return 0
     n = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-    windows = (n[:-2] << 42) | (n[1:-1] << 21) | n[2:]
+    if n.max() < 1 << 21:
+        windows = (n[:-2] << 42) | (n[1:-1] << 21) | n[2:]
+    else:  # three numbers don't fit into one: number the pairs first
+        pairs = np.unique((n[:-1] << 32) | n[1:], return_inverse=True)[1]
+        windows = (pairs[:-1] << 32) | n[2:]
     order = np.argsort(windows, kind="stable")
     same = windows[order][1:] == windows[order][:-1]
     twice = np.zeros(len(words), bool)
@@ -88,14 +92,12 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: dict[bytes, int] = defaultdict(count().__next__)
         for batch in slices(batches, "text"):
-            if len(ids) > 500_000:  # word numbers must stay below 2 to the 21st, also after this slice
+            if len(ids) > 500_000:  # bounds memory, and keeps word numbers small enough for the short way
                 ids = defaultdict(count().__next__)
             rows = []
             for t in text_bytes(batch.column("text")):
-                if len(t) > 2 << 20:
-                    rows.append(measure(t, WideIds(t)))
-                else:
-                    rows.append(measure(t, ids))
+                # a very long text gets word numbers of its own
+                rows.append(measure(t, defaultdict(count().__next__) if len(t) > 2 << 20 else ids))
             counts = np.array([r[0] for r in rows], np.int64).reshape(-1, len(COUNTS))
             pattern = votes(np.array([r[1] for r in rows]).reshape(-1, len(RULES))) @ 3 ** np.arange(len(RULES))
             yield pa.record_batch([batch.column("id"), *map(pa.array, counts.T), pa.array(pattern)], names=["id", *COUNTS, "pattern"])
@@ -104,22 +106,6 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return rows.mapInArrow(compute, "id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", pattern long")
 
 
-class WideIds(dict):
-    """Word numbers for one very long text: only words seen more than once get numbers of their own."""
-
-    def __init__(self, text: bytes):
-        seen: set[bytes] = set()
-        twice = {w for w in text.split() if w in seen or seen.add(w)}
-        super().__init__(zip(twice, count(1), strict=False))
-        self.single = count(len(twice) + 1)
-        if len(twice) + 1 >= 1 << 20:
-            raise ValueError("a single text repeats more than a million different words")
-
-    def __missing__(self, word: bytes) -> int:
-        # a word seen once can't be part of a repeated window; neighbours only need different numbers
-        return (1 << 20) + next(self.single) % (1 << 20)
-
-
 def learn(patterns: np.ndarray, weights: np.ndarray, turns: int = 100) -> np.ndarray:
     """Posterior probability of good for each vote pattern, by expectation-maximisation.
 

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.llm import lattice_scores as lattice
 from brokerlake.llm import ordinal, toxic_spans
-from brokerlake.llm.quality_rules import quality_verdicts
+from brokerlake.llm.quality_rules import measure, quality_verdicts
 
 # made up for the tests
 ODD = [(1, None), (2, ""), (3, " \n "), (4, "One one"), (5, "one"), (5, "one"), (None, "né " * 30), (6, "x" * 3000), (7, "a b c a b c\na b c\n#*")]
@@ -104,3 +105,16 @@ def test_rule_counts_and_verdicts(spark, odd):
     docs, labels = labelled(spark)
     judged = quality_verdicts(docs).join(labels, "doc_id").collect()
     assert np.mean([r.kept == (r.grade == 1) for r in judged]) > 0.9
+
+
+def test_repeated_words_of_texts_with_millions_of_different_words():
+    words = [b"%x" % i for i in range(2_200_000)]
+    for text, repeated in ((words, 0), ([*words, *words[-5:]], 10), ([*words, *words], 2 * len(words))):
+        ids = defaultdict(itertools.count().__next__)
+        assert measure(b" ".join(text), ids)[0][4] == repeated
+
+
+def test_a_long_list_of_ids_repeats_nothing(spark):
+    ids = " ".join(f"{i:x}" for i in range(1_500_000))
+    docs = spark.createDataFrame([(1, ids)], "doc_id long, text string")
+    assert quality_verdicts(docs).first().n_repeat_words == 0
