@@ -12,7 +12,7 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import ahocorasick
 import numpy as np
@@ -26,6 +26,10 @@ from brokerlake.llm.pieces import PieceModel
 MARK = "▁"
 END = "\n"  # stands for the end of a text among its words, none of which holds white space
 TEXT_PER_BLOCK = 16 << 20
+#: Longer words (in characters) are summed one at a time, shorter ones side by side.
+LONG_WORD = 60
+#: Characters of words that are summed side by side at once.
+CHARS_AT_ONCE = 1 << 18
 #: How many words of earlier text weigh as much as the corpus.
 CORPUS_WEIGHT = 300.0
 #: How many words of a sort of text weigh as much as all sorts.
@@ -65,17 +69,19 @@ class Lattice:
         number = {p: i for i, p in enumerate(self.names)}
         self.bytes = [(number[f"<{b}>"], scores[f"<{b}>"]) for b in range(256)]
         self.single = {p for p in self.names if len(p) == 1}
+        self.pieces = [(len(piece), score, i) for i, (piece, score) in enumerate(scores.items())]
+        self.lengths, self.scores = np.array([len(p) for p in self.names]), np.array(list(scores.values()))
         self.matches = ahocorasick.Automaton()
-        for piece, score in scores.items():
+        for piece in self.names:
             if not (piece.startswith("<") and piece.endswith(">") and piece[1:-1].isdigit()):
-                self.matches.add_word(piece, (len(piece), score, number[piece]))
+                self.matches.add_word(piece, number[piece])
         self.matches.make_automaton()
 
     def edges(self, text: str) -> list[list[tuple[int, float, int]]]:
         """For each character, the pieces that end with it: (length, score, number)."""
         found: list[list[tuple[int, float, int]]] = [[] for _ in text]
         for end, match in self.matches.iter(text):
-            found[end].append(match)
+            found[end].append(self.pieces[match])
         for end, char in enumerate(text):
             if char not in self.single:
                 own = [self.bytes[b] for b in char.encode()]
@@ -112,6 +118,93 @@ class Lattice:
                 rest[end - length] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
 
 
+class Batch:
+    """The lattices of many words at once: the same sums as `Lattice`, a character of every word at a time."""
+
+    def __init__(self, lattice: Lattice, words: list[str]):
+        text = "".join([f"{MARK}{w}{END}" for w in words])  # no piece in a word holds END, so none crosses it
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        stops = np.flatnonzero(chars == ord(END))
+        self.starts, self.stops = np.concatenate([[0], stops[:-1] + 1]), stops
+        end, piece = np.fromiter(chain.from_iterable(lattice.matches.iter(text)), np.int64).reshape(-1, 2).T
+        inside = chars[end] != ord(END)
+        end, piece = end[inside], piece[inside]
+        # characters without a piece of their own, as bytes
+        kinds, place = np.unique(chars, return_inverse=True)
+        spelt = [0.0 if chr(c) in lattice.single or chr(c) == END else sum(lattice.bytes[b][1] for b in chr(c).encode()) for c in kinds]
+        other = np.flatnonzero(np.array(spelt)[place])
+        self.to = np.concatenate([end, other]) + 1
+        self.start = self.to - np.concatenate([lattice.lengths[piece], np.ones(len(other), np.int64)])
+        self.score = np.concatenate([lattice.scores[piece], np.array(spelt)[place[other]]])
+        self.piece = np.concatenate([piece, -1 - chars[other].astype(np.int64)])
+        self.first = np.repeat(self.starts, stops - self.starts + 1)
+        self.size = len(chars)
+
+    def sums(self, of: np.ndarray, into: np.ndarray, depth: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Log sums over the ways from the places `known` starts at; edges lead from `of` to `into`, by depth."""
+        order = np.lexsort((into, depth))
+        of, into, score = of[order], into[order], self.score[order]
+        total = np.full(self.size, -np.inf)
+        total[known] = 0.0
+        cuts = np.flatnonzero(np.diff(depth[order])) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(order)], strict=True):
+            terms, to = total[of[a:b]] + score[a:b], into[a:b]
+            own = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
+            top = np.maximum.reduceat(terms, own)
+            top = np.where(np.isfinite(top), top, 0.0)
+            with np.errstate(divide="ignore"):
+                total[to[own]] = top + np.log(np.add.reduceat(np.exp(terms - np.repeat(top, np.diff([*own, b - a]))), own))
+        return total
+
+    def forward(self) -> np.ndarray:
+        return self.sums(self.start, self.to, self.to - self.first[self.start], self.starts)
+
+    def log_probabilities(self) -> np.ndarray:
+        return self.forward()[self.stops]
+
+    def add_expected(self, lattice: Lattice, into: np.ndarray) -> None:
+        """Add the expected number of each piece, every word counting once."""
+        reach = self.forward()
+        last = np.repeat(self.stops, self.stops - self.starts + 1)
+        rest = self.sums(self.to, self.start, last[self.start] - self.start, self.stops)
+        share = np.exp(reach[self.start] + self.score + rest[self.to] - reach[last[self.start]])
+        whole = self.piece >= 0
+        into += np.bincount(self.piece[whole], share[whole], len(into))
+        chars, place = np.unique(-1 - self.piece[~whole], return_inverse=True)
+        for char, n in zip(chars, np.bincount(place, share[~whole], len(chars)), strict=True):
+            for b in chr(char).encode():
+                into[lattice.bytes[b][0]] += n
+
+
+def side_by_side(words: list[str]) -> Iterator[list[int]]:
+    """Places of the words that are short enough to be summed together, in bounded lots of like length."""
+    lot, chars = [], 0
+    for at in sorted((i for i, w in enumerate(words) if len(w) <= LONG_WORD), key=lambda i: len(words[i])):
+        lot.append(at)
+        chars += len(words[at]) + 2
+        if chars >= CHARS_AT_ONCE:
+            yield lot
+            lot, chars = [], 0
+    if lot:
+        yield lot
+
+
+def log_probabilities(lattice: Lattice, words: list[str]) -> np.ndarray:
+    found = np.array([lattice.log_probability(w) if len(w) > LONG_WORD else 0.0 for w in words])
+    for lot in side_by_side(words):
+        found[lot] = Batch(lattice, [words[i] for i in lot]).log_probabilities()
+    return found
+
+
+def add_expected(lattice: Lattice, words: list[str], into: np.ndarray) -> None:
+    """Add the expected number of each piece over all segmentations of the words, each counting once."""
+    for word in words:
+        if len(word) > LONG_WORD:
+            lattice.add_expected(word, 1.0, into)
+    for lot in side_by_side(words):
+        Batch(lattice, [words[i] for i in lot]).add_expected(lattice, into)
+
+
 def word_blocks(docs: DataFrame, id_col: str, text_col: str, kind: Column, kinds: int) -> DataFrame:
     """Texts as numbers into a word list per block, with how often the block's training texts use each word.
 
@@ -158,8 +251,7 @@ def learn_pieces(totals: DataFrame, scores: dict[str, float], turns: int) -> dic
         def expect(batches: Iterator[pa.RecordBatch], scores: dict[str, float] = scores) -> Iterator[pa.RecordBatch]:
             lattice, sums = Lattice(scores), np.zeros(len(scores))
             for batch in batches:
-                for word in batch.column("word").to_pylist():
-                    lattice.add_expected(word, 1.0, sums)
+                add_expected(lattice, batch.column("word").to_pylist(), sums)
             used = np.flatnonzero(sums)
             yield pa.record_batch([pa.array(used), pa.array(sums[used])], names=["piece", "n"])
 
@@ -186,7 +278,7 @@ def sorts_of_text(docs: DataFrame, training: Column, column: str | None, most: i
     return F.when(learns, number), len(seen) + 1
 
 
-def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: str = "doc_id", text_col: str = "text", sort_col: str | None = None, turns: int = 1) -> DataFrame:
+def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: str = "doc_id", text_col: str = "text", sort_col: str | None = None, turns: int = 4) -> DataFrame:
     """Log10 probabilities of all texts under the lattice and under smoothed word counts.
 
     `training` marks the rows to learn from; null counts as false. `sort_col` may name a column,
@@ -219,7 +311,9 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(scores)
         for batch in batches:
-            pieces = np.array([0.0 if w == END else lattice.log_probability(w) for w in batch.column("word").to_pylist()])
+            own = batch.column("word").to_pylist()
+            pieces = log_probabilities(lattice, ["" if w == END else w for w in own])
+            pieces[[i for i, w in enumerate(own) if w == END]] = 0.0
             n = np.array([batch.column(c).to_numpy() for c in each], float)
             # words of a sort, then of all sorts, then pieces; each step gets what the one before leaves
             overall = np.logaddexp(np.log(np.maximum(n.sum(0) - discount, 1e-300) / running), math.log(new) + pieces)

@@ -35,6 +35,26 @@ def test_lattice_sums_over_all_segmentations():
         assert math.isclose(own.log_probability(word), math.log(total), rel_tol=1e-9)
 
 
+def test_words_side_by_side_sum_to_the_same():
+    scores = lattice.normalised({p: -1.0 * len(p) for p in ("▁", "▁a", "a", "b", "ab", "ba", "aba")} | {f"<{b}>": -9.0 for b in range(256)})
+    own, words = lattice.Lattice(scores), ["abab", "", "b", "né", "aabba", "語😀a", "ab" * 50, "c" * 60, "a"]
+    assert np.allclose(lattice.log_probabilities(own, words), [own.log_probability(w) for w in words], rtol=1e-12)
+    together, alone = np.zeros(len(scores)), np.zeros(len(scores))
+    lattice.add_expected(own, words, together)
+    for word in words:
+        own.add_expected(word, 1.0, alone)
+    assert np.allclose(together, alone, rtol=1e-9) and lattice.log_probabilities(own, []).size == 0
+
+
+def test_estimation_goes_on_after_the_first_turn(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    parts = ["qua", "zel", "mib", "tor"]
+    seen = " ".join(a + b for a in parts for b in parts)
+    docs = spark.createDataFrame([(1, seen), (2, "torquazel")], "doc_id long, text string")
+    once, default = (lattice.lattice_scores(docs, F.col("doc_id") == 1, path, **more).where("held_out").first().score for more in ({"turns": 1}, {}))
+    assert default > once + 0.1
+
+
 def test_counts_and_base_scores(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = lattice.lattice_scores(odd, F.col("doc_id") != 4, path).collect()
