@@ -25,11 +25,11 @@ from brokerlake.llm.pieces import PieceModel
 
 MARK = "▁"
 END = "\n"  # stands for the end of a text among its words, none of which holds white space
-TEXT_PER_BLOCK = 16 << 20
+TEXT_PER_BLOCK = 8 << 20
 #: Longer words (in characters) are summed one at a time, shorter ones side by side.
 LONG_WORD = 60
 #: Characters of words that are summed side by side at once.
-CHARS_AT_ONCE = 1 << 18
+CHARS_AT_ONCE = 1 << 16
 #: How many words of earlier text weigh as much as the corpus.
 CORPUS_WEIGHT = 300.0
 #: How many words of a sort of text weigh as much as all sorts.
@@ -285,8 +285,9 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
     such as the language, whose commonest values get word counts of their own; a text is scored
     without it, as the sum over all sorts. Texts are words between ASCII white space with A-Z in
     lower case, and one end each; a null or empty text is only an end.
-    Returns (id_col, held_out, n_tokens, n_known, train_tokens, base_score, score): n_known tokens
-    stand in the training texts, which have train_tokens; base_score adds one to every count.
+    Returns (id_col, held_out, n_tokens, n_known, train_tokens, base_score, score, lattice_score):
+    n_known tokens stand in the training texts, which have train_tokens; base_score adds one to every
+    count; lattice_score is that of the words in pieces alone, without word counts, repeats and ends.
     Repeated rows stay, and each counts.
 
     Words are counted per block of texts first, so a shuffle gets a word once per block, and each
@@ -307,6 +308,7 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
     stop = (texts.sum() + 1) / (tokens + 2)
     prior = np.log((texts + 1) / (texts.sum() + kinds))
     scores = learn_pieces(totals, start_scores(PieceModel.read(model_path)), turns if known > 1 else 0)
+    chances = [f"p{k}" for k in range(kinds)]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(scores)
@@ -318,20 +320,20 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
             # words of a sort, then of all sorts, then pieces; each step gets what the one before leaves
             overall = np.logaddexp(np.log(np.maximum(n.sum(0) - discount, 1e-300) / running), math.log(new) + pieces)
             logs = np.logaddexp(np.log(np.maximum(n, 1e-300) / (words + SORT_WEIGHT)[:, None]), np.log(SORT_WEIGHT / (words + SORT_WEIGHT))[:, None] + overall)
-            yield pa.record_batch([batch.column("word"), batch.column("n"), *(pa.array(x.astype(np.float32)) for x in logs)], names=["word", "n", *(f"p{k}" for k in range(kinds))])
+            yield pa.record_batch([batch.column("word"), batch.column("n"), *(pa.array(x.astype(np.float32)) for x in [*logs, pieces])], names=["word", "n", *chances, "pieces"])
 
-    chances = [f"p{k}" for k in range(kinds)]
-    judged = totals.mapInArrow(judge, "word string, n long" + "".join(f", {p} float" for p in chances))
+    judged = totals.mapInArrow(judge, "word string, n long" + "".join(f", {p} float" for p in [*chances, "pieces"]))
     back = listed.select("block", "at", "word").join(judged, "word")
-    lists = back.groupBy("block").agg(F.collect_list(F.struct("at", "n", *chances)).alias("own"))
+    lists = back.groupBy("block").agg(F.collect_list(F.struct("at", "n", *chances, "pieces")).alias("own"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 own = batch.column("own")[i].values
                 at = own.field("at").to_numpy()
-                n, logs = np.zeros(len(at)), np.zeros((kinds, len(at)))
+                n, pieces, logs = np.zeros(len(at)), np.zeros(len(at)), np.zeros((kinds, len(at)))
                 n[at] = own.field("n").to_numpy()
+                pieces[at] = own.field("pieces").to_numpy()
                 for k, p in enumerate(chances):
                     logs[k, at] = own.field(p).to_numpy()
                 codes = np.frombuffer(batch.column("codes")[i].as_py(), np.uint32).astype(np.int64)
@@ -353,11 +355,12 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
                     "train_tokens": pa.array(np.full(len(ends), tokens)),
                     "base_score": pa.array(np.add.reduceat(base, starts)),
                     "score": pa.array(np.logaddexp.reduce(by_sort) / math.log(10)),
+                    "lattice_score": pa.array(np.add.reduceat(pieces[codes], starts) / math.log(10)),
                 }
                 yield pa.record_batch(list(columns.values()), names=list(columns))
 
     found = blocks.select("block", "ids", "held_out", "ends", "codes").join(lists, "block")
-    schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double"
     return found.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.llm import lattice_scores as lattice
 from brokerlake.llm import ordinal, toxic_spans
+from brokerlake.llm.pieces import PieceModel
 from brokerlake.llm.quality_rules import measure, quality_verdicts
 
 # made up for the tests
@@ -67,6 +68,10 @@ def test_counts_and_base_scores(spark, odd):
         assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id in (None, 4), len(own), len(learn))
         assert r.n_known == sum(w in learn for w in own) and math.isclose(r.base_score, base, rel_tol=1e-9)
         assert math.isfinite(r.score) and r.score < 0
+    pieces = lattice.Lattice(lattice.start_scores(PieceModel.read(path)))
+    for r in lattice.lattice_scores(odd, F.col("doc_id") != 4, path, turns=0).collect():
+        alone = sum(pieces.log_probability(w) for w in words[r.doc_id][:-1]) / math.log(10)
+        assert math.isclose(r.lattice_score, alone, rel_tol=1e-6)
     assert lattice.lattice_scores(odd.limit(0), F.lit(True), path).count() == 0
 
 
