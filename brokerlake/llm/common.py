@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share (`spark.checkpoint.dir`); a fresh local one where it is unset."""
+    """The folder all executors share (`spark.checkpoint.dir`); in local mode a fresh one where it is unset."""
     setting = "spark.checkpoint.dir"
     folder = spark.conf.get(setting, None) or spark.sparkContext.getConf().get(setting)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {setting} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="run-")
         spark.conf.set(setting, folder)
     return folder.rstrip("/")
