@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from brokerlake.llm import lattice_scores as lattice
 from brokerlake.llm import ordinal, piece_tokens, toxic_spans
 from brokerlake.llm.contamination import contaminated
+from brokerlake.llm.html_text import main_text
 from brokerlake.llm.quality_rules import COUNTS, quality_verdicts
+from brokerlake.llm.ranked_search import best_documents
 from brokerlake.llm.repeated_passages import cut_repeats
 from brokerlake.llm.simhash import near_duplicate_groups
 from brokerlake.llm.token_counts import token_counts
@@ -86,6 +88,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by weighted terms."""
+    return best_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, notices, forms and comments."""
+    found = main_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when 50-byte strings of earlier documents are removed."""
     found = cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
