@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,13 +47,17 @@ def read_bronze(lake: Lake, batch_ids: list[int] | None = None) -> DataFrame:
     return lake.read(BRONZE, "transactions", BRONZE_SCHEMA, batch_ids).select(*BRONZE_COLUMNS, "batch_id")
 
 
-def read_ledger(lake: Lake) -> DataFrame:
-    """Loaded file names with their row counts and first load time."""
-    return lake.read(BRONZE, "files", FILES_SCHEMA).select("source_file", "rows", "first_loaded_at")
+def read_ledger(lake: Lake, batch_ids: list[int] | None = None) -> DataFrame:
+    """Loaded file names with their row counts and first load time, one row per load of a file."""
+    return lake.read(BRONZE, "files", FILES_SCHEMA, batch_ids).select("source_file", "rows", "first_loaded_at")
 
 
-def committed_rows(lake: Lake) -> int:
-    return sum(c["rows"] for c in lake.commits(BRONZE))
+def last_row_id(lake: Lake) -> int:
+    """The highest row id that bronze ever held; ids of replaced rows aren't issued again."""
+    last = 0
+    for c in lake.commits(BRONZE):
+        last = last + c["rows"] if c["last_row_id"] is None else c["last_row_id"]
+    return last
 
 
 @dataclass
@@ -68,23 +71,31 @@ class LoadPlan:
     loaded_at: dt.datetime
 
     def missing_columns(self) -> list[str]:
-        present = {r[0] for r in self.parsed.readable.select(F.explode("header")).distinct().collect()}
-        if not present and self.parsed.readable.limit(1).count() == 0:
-            return []
-        return [h for h in HEADER_NAMES if h not in present]
+        return missing_everywhere(self.parsed)
 
     def rows(self) -> DataFrame:
         """The rows the load appends, with ids, lineage and load time."""
-        readable = self.parsed.readable
-        counts = landing.rows_per_file(readable)
-        before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select("source_file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
-        rows = landing.explode_rows(readable.join(offsets, "source_file"), keep=["_offset"])
-        return rows.select(
-            (F.lit(self.first_id) + F.col("_offset") + F.col("row_in_file") - 1).cast("bigint").alias("bronze_raw_id"),
-            "source_file", "row_in_file", *RAW_COLUMNS,
-            F.lit(self.loaded_at).cast("timestamp_ntz").alias("loaded_at"),
-        )
+        return numbered_rows(self.parsed, self.first_id, self.loaded_at, "source_file")
+
+
+def missing_everywhere(parsed: landing.ParsedFiles) -> list[str]:
+    """Export columns that no readable file has; none when there is no readable file."""
+    found = parsed.readable.agg(F.count("*").alias("n"), F.array_distinct(F.flatten(F.collect_set(
+        F.array_intersect("header", F.array(*[F.lit(h) for h in HEADER_NAMES]))))).alias("present")).first()
+    return [h for h in HEADER_NAMES if found.n and h not in found.present]
+
+
+def numbered_rows(parsed: landing.ParsedFiles, first_id: int, loaded_at: dt.datetime, order: str) -> DataFrame:
+    """Data rows numbered from `first_id` by the files' `order` column, then by place in the file."""
+    readable = parsed.readable
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # One short row per new file passes through the window.
+    offsets = readable.withColumn("_offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    rows = landing.explode_rows(landing.ParsedFiles(offsets, parsed.records), "_offset")
+    return rows.select(
+        (F.lit(first_id) + F.col("_offset") + F.col("row_in_file") - 1).cast("bigint").alias("bronze_raw_id"),
+        "source_file", "row_in_file", *RAW_COLUMNS, F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+    )
 
 
 def plan_load(
@@ -98,64 +109,75 @@ def plan_load(
         manifest = manifest.where(F.col("source_file").isin(names))
     new = manifest.join(read_ledger(lake).select("source_file"), "source_file", "left_anti")
     parsed = landing.parse_files(spark, new)
-    return LoadPlan(manifest, new, parsed, committed_rows(lake) + 1, loaded_at)
+    return LoadPlan(manifest, new, parsed, last_row_id(lake) + 1, loaded_at)
 
 
 @dataclass
 class LoadResult:
+    """What a load did; `unreadable` lists skipped files with the reason."""
+
     batch_id: int | None
     new_files: int
     rejected_files: int
     rows_loaded: int
     appended: DataFrame
-    rejected: list[str]
+    unreadable: DataFrame
 
 
-def _empty_rows(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+def append_files(lake: Lake, parsed: landing.ParsedFiles, loaded_at: dt.datetime, order: str) -> LoadResult:
+    """Append the data rows of parsed files to bronze as one committed batch, in `order` of the files.
+
+    The files' table stays distributed; only its totals reach the driver.
+    """
+    readable, with_rows = F.col("reason").isNull(), F.col("reason").isNull() & (F.col("rows") > 0)
+    totals = parsed.files.agg(
+        F.count("*").alias("files"), F.count_if(~readable).alias("rejected"), F.count_if(with_rows).alias("loaded"),
+        F.coalesce(F.sum(F.when(readable, F.col("rows"))), F.lit(0)).alias("rows"),
+    ).first()
+    missing = missing_everywhere(parsed) if totals.files > totals.rejected else []
+    if missing:
+        raise MissingColumnsError(missing)
+    if not totals.rows:
+        # Header-only files add no rows and no ledger entry: nothing to commit.
+        nothing = lake.spark.createDataFrame([], BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+        return LoadResult(None, totals.files, totals.rejected, 0, nothing, parsed.unreadable)
+    first_id, batch_id = last_row_id(lake) + 1, lake.next_batch_id(BRONZE)
+    lake.begin(BRONZE, batch_id)
+    lake.write(BRONZE, "transactions", numbered_rows(parsed, first_id, loaded_at, order).drop("row_in_file"), batch_id)
+    # A file enters the ledger only with its rows, so a header-only file stays new.
+    ledger = parsed.files.where(with_rows).groupBy("source_file").agg(F.sum("rows").alias("rows"))
+    n_files = lake.write(BRONZE, "files", ledger.withColumn("first_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")), batch_id)
+    lake.commit(BRONZE, {
+        "batch_id": batch_id, "loaded_at": loaded_at, "files": totals.loaded, "rows": totals.rows, "last_row_id": first_id + totals.rows - 1,
+        "source_files": n_files, "source_rows": totals.rows, "first_loaded_at": loaded_at, "last_loaded_at": loaded_at,
+    })
+    appended = read_bronze(lake, [batch_id]).select(*BRONZE_COLUMNS)
+    return LoadResult(batch_id, totals.files, totals.rejected, totals.rows, appended, parsed.unreadable)
 
 
 def incremental_bronze_load(
     spark: SparkSession, landing_folder: str, lake: Lake, loaded_at: dt.datetime, names: list[str] | None = None,
     manifest: DataFrame | None = None,
 ) -> LoadResult:
-    """Append new files' rows to bronze as one committed batch; returns what was appended.
+    """Append new files' rows to bronze as one committed batch; returns what was appended."""
+    plan = plan_load(spark, landing_folder, lake, loaded_at, names, manifest)
+    return append_files(lake, plan.parsed, loaded_at, "source_file")
+
 
-    One small job brings each new file's status, header and row count to the driver (one short
-    row per file); the column check, the summary and the commit record come from those rows, and
-    the data rows themselves go straight from the parsed files into the bronze folder.
+def load_listed_files(spark: SparkSession, paths: list[str], lake: Lake, loaded_at: dt.datetime) -> LoadResult:
+    """Append the rows of an explicit list of export files, from any folders, in the list's order.
+
+    The list alone decides: names, extensions and the ledger don't matter, and a path listed twice
+    is loaded twice. Absent and unreadable files are skipped and reported. Files whose names begin
+    with `.` or `_` count as absent, since Spark's readers never open those.
     """
-    plan = plan_load(spark, landing_folder, lake, loaded_at, names, manifest)
-    parsed = plan.parsed.df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        plan.parsed = landing.ParsedFiles(parsed)
-        meta = parsed.select("source_file", "reason", "header", F.size("rows").alias("n")).collect()
-        rejected = sorted(m.source_file for m in meta if m.reason is not None)
-        readable = [m for m in meta if m.reason is None]
-        if not readable:
-            return LoadResult(None, len(meta), len(rejected), 0, _empty_rows(spark), rejected)
-        present = {h for m in readable for h in (m.header or [])}
-        missing = [h for h in HEADER_NAMES if h not in present]
-        if missing:
-            raise MissingColumnsError(missing)
-        n_rows = sum(int(m.n) for m in readable)
-        if n_rows == 0:
-            # Header-only files add no rows and no ledger entry: nothing to commit.
-            return LoadResult(None, len(meta), len(rejected), 0, _empty_rows(spark), rejected)
-        batch_id = lake.next_batch_id(BRONZE)
-        lake.begin(BRONZE, batch_id)
-        lake.write(BRONZE, "transactions", plan.rows().drop("row_in_file"), batch_id)
-        # A file enters the ledger only with its rows, so a header-only file stays new.
-        files = landing.rows_per_file(plan.parsed.readable).where(F.col("rows") > 0).withColumn(
-            "first_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")
-        )
-        lake.write(BRONZE, "files", files, batch_id)
-        n_files = sum(1 for m in readable if m.n > 0)
-        lake.commit(BRONZE, {"batch_id": batch_id, "loaded_at": loaded_at, "files": n_files, "rows": n_rows})
-        appended = read_bronze(lake, [batch_id]).select(*BRONZE_COLUMNS)
-        return LoadResult(batch_id, len(meta), len(rejected), n_rows, appended, rejected)
-    finally:
-        parsed.unpersist()
+    lake.refresh()
+    listed = landing.list_files(spark, paths)
+    result = append_files(lake, landing.parse_files(spark, listed.where("path IS NOT NULL")), loaded_at, "place")
+    absent = listed.where("path IS NULL").select("source_file", F.lit("absent").alias("reason"))
+    n = absent.count()
+    return LoadResult(result.batch_id, result.new_files + n, result.rejected_files + n, result.rows_loaded, result.appended,
+                      result.unreadable.unionByName(absent))
 
 
 def adopt_bronze(lake: Lake, bronze: DataFrame) -> int:
@@ -164,28 +186,30 @@ def adopt_bronze(lake: Lake, bronze: DataFrame) -> int:
     Rows keep their lineage and load times; rows without ids are numbered after the rows already
     committed, in scan order.
     """
-    start = committed_rows(lake) + 1
+    start = last_row_id(lake) + 1
     rows = bronze if "bronze_raw_id" in bronze.columns else with_dense_ids(bronze, "bronze_raw_id", start)
     batch_id = lake.next_batch_id(BRONZE)
     lake.begin(BRONZE, batch_id)
     lake.write(BRONZE, "transactions", rows.select(*BRONZE_COLUMNS), batch_id)
     written = read_bronze(lake, [batch_id])
-    lake.write(BRONZE, "files", ledger_of(written), batch_id)
-    totals = written.agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last"),
-                         F.count_distinct("source_file").alias("files")).first()
-    lake.commit(BRONZE, {"batch_id": batch_id, "loaded_at": totals.last, "files": int(totals.files),
-                         "rows": int(totals.rows)})
+    n_files = lake.write(BRONZE, "files", ledger_of(written), batch_id)
+    totals = written.agg(F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"),
+                         F.max("bronze_raw_id").alias("last_id")).first()
+    lake.commit(BRONZE, {
+        "batch_id": batch_id, "loaded_at": totals.last, "files": n_files, "rows": totals.rows, "last_row_id": max(start - 1, totals.last_id or 0),
+        "source_files": n_files, "source_rows": totals.rows, "first_loaded_at": totals.first, "last_loaded_at": totals.last,
+    })
     return batch_id
 
 
 def load_totals(spark: SparkSession, plan: LoadPlan) -> DataFrame:
     """New candidate names, how many are readable, and the rows a load would append."""
-    v = plan.parsed.df.agg(
-        F.count(F.lit(1)).alias("new_files"), F.count_if(F.col("reason").isNull()).alias("readable_files")
+    readable = F.col("reason").isNull()
+    v = plan.parsed.files.agg(
+        F.count(F.lit(1)).alias("new_files"), F.count_if(readable).alias("readable_files"),
+        F.coalesce(F.sum(F.when(readable, F.col("rows"))), F.lit(0)).alias("rows"),
     ).first()
-    rows = 0
-    if v.readable_files and not plan.missing_columns():
-        rows = plan.parsed.readable.agg(F.coalesce(F.sum(F.size("rows")), F.lit(0))).first()[0]
+    rows = 0 if plan.missing_columns() else v.rows
     return spark.createDataFrame(
         [(int(v.new_files), int(v.readable_files), int(rows))], "new_files bigint, readable_files bigint, rows bigint"
     )
@@ -198,18 +222,16 @@ def batch_preview(plan: LoadPlan, n: int = 5) -> DataFrame:
     return plan.rows().orderBy("source_file", "row_in_file").limit(n).select("source_file", "row_in_file", *RAW_COLUMNS)
 
 
-def edited_file_report(spark: SparkSession, landing_folder: str, lake: Lake) -> DataFrame:
-    """Readable landing files whose names are loaded, and whether their content changed since.
+def compare_loaded(spark: SparkSession, landing_folder: str, lake: Lake) -> tuple[landing.ParsedFiles, DataFrame]:
+    """Landing files whose names are loaded, parsed, and per readable one whether its content changed.
 
     The two sides are compared as multisets without a join: rows are tagged with their side,
     grouped on (file, 13 fields) with NULL equal to NULL, and a group whose two counts differ
     marks its file as changed.
     """
     manifest = landing.list_landing(spark, landing_folder)
-    ledger = read_ledger(lake).select("source_file")
-    loaded = manifest.join(ledger, "source_file", "left_semi")
-    parsed = landing.parse_files(spark, loaded)
-    file_rows = landing.explode_rows(parsed.readable).drop("row_in_file")
+    parsed = landing.parse_files(spark, manifest.join(read_ledger(lake).select("source_file"), "source_file", "left_semi"))
+    file_rows = landing.explode_rows(parsed).drop("row_in_file")
     names = parsed.readable.select("source_file")
     bronze_rows = read_bronze(lake).join(names, "source_file", "left_semi").select("source_file", *RAW_COLUMNS)
     tagged = file_rows.withColumn("_f", F.lit(1)).withColumn("_b", F.lit(0)).unionByName(
@@ -221,9 +243,15 @@ def edited_file_report(spark: SparkSession, landing_folder: str, lake: Lake) ->
         F.sum("f").cast("bigint").alias("file_rows"),
         F.bool_or(F.col("f") != F.col("b")).alias("changed"),
     )
-    return names.join(per_file, "source_file", "left").select(
+    return parsed, names.join(per_file, "source_file", "left").select(
         "source_file",
         F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows"),
         F.coalesce("file_rows", F.lit(0)).cast("bigint").alias("file_rows"),
         F.coalesce("changed", F.lit(False)).alias("changed"),
     )
+
+
+def edited_file_report(spark: SparkSession, landing_folder: str, lake: Lake) -> DataFrame:
+    """Readable landing files whose names are loaded, and whether their content changed since."""
+    lake.refresh()
+    return compare_loaded(spark, landing_folder, lake)[1]

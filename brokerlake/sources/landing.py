@@ -5,32 +5,37 @@ only names and sizes are listed, never content. A candidate is a file directly i
 name ends in `.csv` (case-sensitive) and does not start with `.` or `_`. Zero-byte files are kept
 in the manifest, because the file sources skip them and the load must still report them.
 
-Parsing reads each candidate file as one binary value and tokenizes it with anchored regular
-expressions inside Spark SQL, so all work stays on the JVM and in parallel across files:
+Parsing reads files line by line through Spark's text source, so one file may be spread over many
+tasks and may have any size:
 
 * the bytes must be valid UTF-8; a leading byte-order mark is dropped;
-* records end at CRLF, LF or CR, except inside a field that opens with a double quote, which runs
-  to its closing quote (a doubled quote is one quote) and may hold `;` and line breaks;
-* a closing quote must be followed by `;` or the end of the record, otherwise the quote is
-  treated as never closed, and the whole file is unreadable;
+* records end at LF or CRLF, except inside a field that opens with a double quote, which runs to its
+  closing quote (a doubled quote is one quote) and may hold `;` and line breaks; text between the
+  closing quote and the next `;` or line end belongs to the field;
+* a quote that never closes makes the whole file unreadable;
 * the first non-blank record is the header, blank records are skipped, short rows are padded with
   NULL, and a row with more fields than the header makes the file unreadable;
 * fields that are empty or a missing-value token become NULL; other text is kept as it is.
 
-A file is one task: the quoting rules make a file's records depend on everything before them, as
-in any multi-line CSV reader. Files are the unit of parallelism, and they are many.
+Whether a line begins inside a quoted field depends on all lines before it. Each line can only do one
+of four things to that state: leave it, flip it, open it or close it. In most files no line leaves a
+quote open, so every line is a record where it stands. For the others the states are chained with
+window functions within each file split, then over one short row per split, and only the lines of
+these files move.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerlake.schemas import EXPORT_COLUMNS, HEADER_NAMES, NULL_TOKENS
+from brokerlake.sources.scratch import stored
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -41,15 +46,17 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-# One field: quoted (to its closing quote, doubled quotes inside) or unquoted (not opening with a
-# quote), possibly empty. Possessive quantifiers keep matching linear and stack-safe.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^;\r\n"][^;\r\n]*+)?'
-# One record with its line end, anchored to the end of the previous record.
-RECORD_PATTERN = r"\G(?:" + _FIELD + r";)*+" + _FIELD + r"(?:\r\n|\n|\r|\z)"
-# One field of a record whose line end was removed; the look-behind admits a last empty field.
+# One field: quoted (to its closing quote, doubled quotes inside, and what follows up to `;`) or not.
+# Possessive quantifiers keep matching linear and stack-safe.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = r"(?:" + _QUOTED + r'"[^;]*+|[^";][^;]*+)?'
+_FIELDS = r"(?:" + _FIELD + r";)*+"
+# The look-behind admits a last empty field.
 FIELD_PATTERN = r"\G(?:(?!\z)|(?<=;))(" + _FIELD + r")(?:;|\z)"
-_LINE_END = r"(?:\r\n|\n|\r)\z"
-_BLANK = r"^[ \t]*\z"
+# Lines that leave a quote open, when they begin outside quotes and when they begin inside.
+OPENS = r"\A" + _FIELDS + _QUOTED + r"\z"
+STAYS_OPEN = r'\A[^"]*+(?:""[^"]*+)*+(?:\z|"[^;]*+;' + _FIELDS + _QUOTED + r"\z)"
+_BLANK = r"^[ \t]*\r?\z"
 
 # Reasons a candidate file is unreadable, in the order they are checked.
 REASONS = ("empty", "encoding", "quote", "fields")
@@ -63,6 +70,11 @@ def _glob_escape(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?^])", r"\\\1", path)
 
 
+def file_uri(path) -> str:
+    """A Hadoop path as Spark's file metadata spells it."""
+    return re.sub("^file:///", "file:/", path.toUri().toString())
+
+
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate files of the landing folder: source_file, path, length, modified_at.
 
@@ -76,18 +88,36 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isFile() and is_candidate(name):
-                rows.append((name, st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+                rows.append((name, file_uri(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
     df = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     return df.withColumn("modified_at", F.timestamp_millis("modified_ms").cast("timestamp_ntz")).drop("modified_ms")
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A manifest of the given files in their order, with their `place` in the list.
+
+    Absent files have no path. A path listed twice has two rows.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    rows = []
+    for place, name in enumerate(paths):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        fs = path.getFileSystem(conf)
+        there = fs.exists(path) and not path.getName().startswith((".", "_"))
+        status = fs.getFileStatus(path) if there else None
+        found = status is not None and status.isFile()
+        rows.append((path.getName(), file_uri(status.getPath()) if found else None, int(status.getLen()) if found else 0, place))
+    return spark.createDataFrame(rows, "source_file string, path string, length long, place int")
+
+
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return list_landing(spark, folder).select("source_file", "length", "modified_at")
 
 
 def _unquoted(f: Column) -> Column:
-    inner = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(f.startswith('"'), inner).otherwise(f)
+    quoted = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
+    inner = F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(f.startswith('"'), F.concat(inner, F.regexp_extract(f, quoted, 2))).otherwise(f)
 
 
 def _field_value(f: Column) -> Column:
@@ -97,68 +127,128 @@ def _field_value(f: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.when(~F.contains(record, F.lit('"')), F.split(record, ";")).otherwise(
+        F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    )
+
+
+def _without_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """One row per parsed candidate: source_file, reason (NULL when readable), header, rows."""
+    """Parsed candidates: `files` has one row each, `records` one row per record of their text.
+
+    files: the manifest's columns, reason (NULL when readable), header, rows (data rows).
+    records: path, record_no (1 is the header), record.
+    """
 
-    df: DataFrame
+    files: DataFrame
+    records: DataFrame
 
     @property
     def readable(self) -> DataFrame:
-        return self.df.where(F.col("reason").isNull())
+        return self.files.where(F.col("reason").isNull())
 
     @property
     def unreadable(self) -> DataFrame:
-        return self.df.where(F.col("reason").isNotNull()).select("source_file", "reason")
+        return self.files.where(F.col("reason").isNotNull()).select("source_file", "reason")
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line with its file, split and place, and what it does to an open quote."""
+    line, quotes = F.col("line"), F.contains("line", F.lit('"'))
+    return spark.read.option("lineSep", "\n").text([_glob_escape(unquote(p)) for p in paths]).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line"),
+    ).select(
+        "*", F.is_valid_utf8(line).alias("valid"), line.rlike(_BLANK).alias("blank"),
+        (quotes & line.rlike(OPENS)).alias("opens"), (~quotes | line.rlike(STAYS_OPEN)).alias("stays_open"),
+    )
+
+
+def _totals(order: str) -> list[Column]:
+    """Aggregates over the records of a file or of a split."""
+    record = F.col("record")
+    return [F.count("*").alias("n"), F.max(F.size(_fields(record))).alias("width"), F.min_by(record, order).alias("header")]
+
+
+def _records_over_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of files in which some line leaves a quote open or blank lines stand between records.
+
+    Returns the records and the paths of files whose last quote never closes; those have no records.
+    """
+    here = Window.partitionBy("path", "split").orderBy("pos")
+    opens = F.col("opens").cast("int")
+    # After a line the state is `anchor` flipped `flips` times; the anchor is unknown until a line sets it.
+    flips = F.sum((F.col("opens") & ~F.col("stays_open")).cast("int")).over(here) % 2
+    anchor = F.last(F.when(F.col("opens") == F.col("stays_open"), (opens + F.col("flips")) % 2), ignorenulls=True).over(here)
+    traced = stored(
+        lines.withColumn("flips", flips).withColumn("anchor", anchor).select(
+            "path", "split", "pos", "line", "blank", "flips", "anchor",
+            F.lag("anchor").over(here).alias("anchor_before"), F.lag("flips", 1, 0).over(here).alias("flips_before"),
+        )
+    )
+    splits = Window.partitionBy("path").orderBy("split")
+    ends = traced.groupBy("path", "split").agg(F.max_by(F.struct("anchor", "flips"), "pos").alias("end")).select("path", "split", "end.*")
+    total = ends.withColumn("total", F.sum("flips").over(splits) % 2)
+    known = F.last(F.when(F.col("anchor").isNotNull(), (F.col("anchor") + F.col("flips") + F.col("total")) % 2), ignorenulls=True).over(splits)
+    after = total.withColumn("after", (F.coalesce(known, F.lit(0)) + F.col("total")) % 2)
+    starts = after.select("path", "split", F.lag("after", 1, 0).over(splits).alias("start"))
+    never_closed = after.groupBy("path").agg(F.max_by("after", "split").alias("after")).where("after = 1").select("path")
+
+    inside = (F.coalesce("anchor_before", "start") + F.col("flips_before")) % 2 == 1
+    placed = traced.join(never_closed, "path", "left_anti").join(starts, ["path", "split"]).withColumn("inside", inside)
+    numbered = placed.where("inside OR NOT blank").withColumn("n", F.sum((~F.col("inside")).cast("long")).over(here))
+    counts = numbered.groupBy("path", "split").agg(F.max("n").alias("n"))
+    offsets = counts.select("path", "split", (F.sum("n").over(splits) - F.col("n")).alias("offset"))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("split", "pos", "line"))), lambda x: x["line"]), "\n")
+    records = numbered.join(offsets, ["path", "split"]).groupBy("path", (F.col("n") + F.col("offset")).alias("record_no")).agg(whole.alias("record"))
+    return stored(records.withColumn("record", _without_cr(F.col("record")))), never_closed
 
 
 def parse_files(spark: SparkSession, manifest: DataFrame) -> ParsedFiles:
     """Parse the files of a manifest; the manifest's paths reach the driver, their content does not."""
-    listed = manifest.select("source_file", "path", "length").collect()
-    paths = [_glob_escape(r.path) for r in listed if r.length > 0]
-    empty_rows = [(r.source_file,) for r in listed if r.length == 0]
-    empties = spark.createDataFrame(empty_rows, "source_file string").select(
-        "source_file", F.lit("empty").alias("reason"),
-        F.lit(None).cast("array<string>").alias("header"), F.lit(None).cast("array<array<string>>").alias("rows"),
-    )
+    paths = [r.path for r in manifest.where("length > 0").select("path").distinct().collect()]
     if not paths:
-        return ParsedFiles(empties.select(*[F.col(c) for c in ("source_file", "reason", "header", "rows")]))
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    raw = raw.join(manifest.select("path", "source_file"), "path")
-    text = F.col("content").cast("string")
-    body = F.regexp_replace(text, r"^\x{FEFF}", "")
-    parsed = raw.select(
-        "source_file",
-        F.is_valid_utf8(text).alias("_utf8"),
-        F.length(body).alias("_len"),
-        F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0).alias("_records"),
-    ).select(
-        "source_file", "_utf8", "_len",
-        F.aggregate("_records", F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r)).alias("_covered"),
-        F.filter(
-            F.transform("_records", lambda r: F.regexp_replace(r, _LINE_END, "")), lambda r: ~r.rlike(_BLANK)
-        ).alias("_lines"),
-    ).select(
-        "source_file", "_utf8", "_len", "_covered",
-        F.transform(_fields(F.try_element_at("_lines", F.lit(1))), _unquoted).alias("header"),
-        F.transform(
-            F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))),
-            lambda r: F.transform(_fields(r), _field_value),
-        ).alias("rows"),
-        F.size("_lines").alias("_n_lines"),
+        return ParsedFiles(
+            manifest.select("*", F.lit("empty").alias("reason"), F.lit(None).cast("array<string>").alias("header"), F.lit(0).cast("long").alias("rows")),
+            spark.createDataFrame([], "path string, record_no long, record string"),
+        )
+    lines = stored(_read_lines(spark, paths))
+    splits = stored(
+        lines.groupBy("path", "split").agg(F.bool_and("valid").alias("valid"), F.bool_or("opens").alias("opens")).join(
+            lines.where("NOT blank").withColumn("record", _without_cr(F.col("line"))).groupBy("path", "split").agg(
+                *_totals("pos"), F.min("pos").alias("first"), F.max("pos").alias("last")
+            ), ["path", "split"], "left",
+        )
+    )
+    gaps = F.coalesce(F.col("last") - F.col("first") + 1 != F.col("n"), F.lit(False))
+    chained = splits.groupBy("path").agg(F.bool_and("valid").alias("valid"), F.bool_or(F.col("opens") | gaps).alias("chained"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
+    places = splits.where("n > 0").withColumn("shift", before - F.col("first") + 1).join(chained.where("NOT chained"), "path", "left_semi")
+    records = lines.where("NOT blank").join(places.select("path", "split", "shift"), ["path", "split"]).select(
+        "path", (F.col("pos") + F.col("shift")).alias("record_no"), _without_cr(F.col("line")).alias("record")
     )
-    widest = F.aggregate("rows", F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
+    totals = places.groupBy("path").agg(F.sum("n").alias("n"), F.max("width").alias("width"), F.min_by("header", "split").alias("header"))
+    never_closed = chained.limit(0).select("path")
+    if chained.where("chained").limit(1).count():
+        over_lines, never_closed = _records_over_lines(lines.join(chained.where("chained"), "path", "left_semi"))
+        records = records.unionByName(over_lines)
+        totals = totals.unionByName(over_lines.groupBy("path").agg(*_totals("record_no")))
+    found = chained.join(totals, "path", "left").join(never_closed.withColumn("open_quote", F.lit(True)), "path", "left")
+    header = F.transform(_fields(F.col("header")), _unquoted)
     reason = (
-        F.when((F.col("_n_lines") == 0) & (F.col("_covered") == F.col("_len")), F.lit("empty"))
-        .when(~F.col("_utf8"), F.lit("encoding"))
-        .when(F.col("_covered") != F.col("_len"), F.lit("quote"))
-        .when(widest > F.size("header"), F.lit("fields"))
+        F.when(F.col("n").isNull() & F.col("open_quote").isNull(), "empty")
+        .when(~F.col("valid"), "encoding")
+        .when(F.col("open_quote"), "quote")
+        .when(F.col("width") > F.size(_fields(F.col("header"))), "fields")
     )
-    out = parsed.select("source_file", reason.alias("reason"), "header", "rows")
-    return ParsedFiles(out.unionByName(empties))
+    files = stored(manifest.join(found, "path", "left").select(
+        *manifest.columns, reason.alias("reason"), header.alias("header"), F.coalesce(F.col("n") - 1, F.lit(0)).alias("rows")
+    ))
+    return ParsedFiles(files, records)
 
 
 def header_positions(header: Column) -> list[Column]:
@@ -166,19 +256,19 @@ def header_positions(header: Column) -> list[Column]:
     return [F.array_position(header, h).alias(f"_pos_{c}") for h, c in EXPORT_COLUMNS]
 
 
-def explode_rows(readable: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per data row of readable files: source_file, row_in_file (from 1), the 13 fields."""
-    keep = keep or []
-    pos = readable.select("source_file", *keep, "rows", *header_positions(F.col("header")))
-    exploded = pos.select(
-        "source_file", *keep, *[f"_pos_{c}" for _, c in EXPORT_COLUMNS],
-        F.posexplode("rows").alias("_i", "_fields"),
-    )
+def explode_rows(parsed: ParsedFiles, *keep: str) -> DataFrame:
+    """One row per data row of readable files: source_file, row_in_file (from 1), the 13 fields.
+
+    `keep` names further columns of the files. The files' table is joined by path; Spark broadcasts
+    it while it is small.
+    """
+    files = parsed.readable.select("path", "source_file", *keep, *header_positions(F.col("header")))
+    rows = parsed.records.where("record_no > 1").join(files, "path").withColumn("_fields", _fields(F.col("record")))
     values = [
-        F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("_fields", F.col(f"_pos_{c}").cast("int"))).alias(c)
+        F.when(F.col(f"_pos_{c}") > 0, _field_value(F.try_element_at("_fields", F.col(f"_pos_{c}").cast("int")))).alias(c)
         for _, c in EXPORT_COLUMNS
     ]
-    return exploded.select("source_file", *keep, (F.col("_i") + 1).cast("int").alias("row_in_file"), *values)
+    return rows.select("source_file", *keep, (F.col("record_no") - 1).cast("int").alias("row_in_file"), *values)
 
 
 def header_report(readable: DataFrame) -> DataFrame:
@@ -196,10 +286,10 @@ def header_report(readable: DataFrame) -> DataFrame:
 
 
 def rows_per_file(readable: DataFrame) -> DataFrame:
-    return readable.select("source_file", F.size("rows").cast("bigint").alias("rows"))
+    return readable.select("source_file", "rows")
 
 
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of every readable candidate file, aligned by header name."""
     parsed = parse_files(spark, list_landing(spark, folder))
-    return explode_rows(parsed.readable).drop("row_in_file")
+    return explode_rows(parsed).drop("row_in_file")

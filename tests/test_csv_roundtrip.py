@@ -29,7 +29,7 @@ def test_round_trip(spark, scratch):
         (scratch / "in" / name).write_bytes(buf.getvalue().encode("utf-8"))
     parsed = landing.parse_files(spark, landing.list_landing(spark, str(scratch / "in")))
     assert parsed.unreadable.count() == 0
-    got = landing.explode_rows(parsed.readable).orderBy("source_file", "row_in_file").collect()
+    got = landing.explode_rows(parsed).orderBy("source_file", "row_in_file").collect()
     for name in ("crlf.csv", "lf.csv"):
         back = [[r[c] for c in RAW_COLUMNS] for r in got if r.source_file == name]
         assert back == rows, name
