@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.gold import month_of
@@ -43,8 +43,5 @@ def approx_top_instruments(trades: DataFrame, share: float = 0.01) -> DataFrame:
     counts = trades.where(F.col("instrument_key").isNotNull()).groupBy("instrument_key").agg(
         F.count(F.lit(1)).alias("est_trades")
     )
-    # One row per instrument remains, so the total over all of them is a small window.
-    total = F.sum("est_trades").over(Window.partitionBy())
-    return counts.withColumn("_n", total).where(F.col("est_trades") >= F.lit(share) * F.col("_n")).select(
-        "instrument_key", "est_trades"
-    )
+    total = counts.agg((F.sum("est_trades") * share).alias("_least"))  # one row, joined back to all
+    return counts.join(F.broadcast(total), F.col("est_trades") >= F.col("_least")).select("instrument_key", "est_trades")

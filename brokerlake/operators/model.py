@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerlake.functions.ids import with_ranks
 from brokerlake.functions.text import is_trade, trim_space
 from brokerlake.schemas import DIM_INSTRUMENT_COLUMNS, FACT_CASH_COLUMNS, FACT_TRADE_COLUMNS, RULE_ATTRIBUTES
 
@@ -97,14 +98,13 @@ def first_rows(trades: DataFrame) -> DataFrame:
     return keyed.groupBy("natural_key").agg(first.alias("f")).select("natural_key", "f.*")
 
 
-def _keyed_dimension(firsts: DataFrame, rules: DataFrame, key_offset: Column | int) -> DataFrame:
-    """Number first rows by first appearance and attach their classification.
+def _keyed_dimension(firsts: DataFrame, rules: DataFrame, n_existing: int) -> DataFrame:
+    """Number first rows by first appearance after `n_existing` keys and attach their classification.
 
-    The window runs over one row per instrument, the dimension itself, which stays small next to
-    the fact rows it describes.
+    The numbered rows are stored, so queries that use the dimension several times build it once.
     """
-    order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in ("loaded_at", "source_file")], "natural_key")
-    keyed = firsts.withColumn("instrument_key", F.row_number().over(order).cast("bigint") + key_offset)
+    order = [*[F.col(c).asc_nulls_last() for c in ("loaded_at", "source_file")], F.col("natural_key").asc()]
+    keyed = with_ranks(firsts, "instrument_key", *order, start=n_existing + 1)
     names = keyed.where(F.col("instrument_name").isNotNull()).select("instrument_name").distinct()
     classes = classify_names(names, rules)
     return keyed.join(classes, "instrument_name", "left").select(*DIM_INSTRUMENT_COLUMNS)
@@ -126,7 +126,7 @@ def dim_instrument_upsert(existing: DataFrame, new_staged: DataFrame, rules: Dat
     """
     firsts = first_rows(trade_rows(new_staged))
     unseen = firsts.join(dim_natural_keys(existing), "natural_key", "left_anti")
-    return _keyed_dimension(unseen, rules, F.lit(n_existing).cast("bigint"))
+    return _keyed_dimension(unseen, rules, n_existing)
 
 
 def fact_trades(staged: DataFrame, dim: DataFrame, *more: str) -> DataFrame:

@@ -17,7 +17,7 @@ from brokerlake.schemas import RAW_COLUMNS
 
 
 def _row_hash() -> F.Column:
-    # xxhash64 folds NULL fields in by position, so (a, NULL) and (NULL, a) hash differently.
+    # xxhash64 skips NULL fields, so (a, NULL) and (NULL, a) hash alike: good enough for candidates.
     return F.xxhash64(*[F.col(c) for c in RAW_COLUMNS])
 
 
@@ -38,6 +38,23 @@ def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
     )
 
 
+def consolidate_exports(bronze: DataFrame) -> DataFrame:
+    """Bronze with each transaction counted once, though overlapping and renamed exports repeat it.
+
+    Equal rows in one file are real repeats; equal rows in different files are one export again. Of
+    each group of equal rows, all rows of one file stay: the file with most of them, then the one
+    loaded first, then the least name. Rows are told apart by 128-bit hashes, so only those move
+    through the grouping; the rows themselves only meet the groups that several files share.
+    """
+    key = [_row_hash().alias("_h"), F.xxhash64(*[F.col(c).isNull() for c in RAW_COLUMNS], *reversed(RAW_COLUMNS)).alias("_g")]
+    hashed = bronze.select("*", *key)
+    per_file = hashed.groupBy("_h", "_g", "source_file").agg(F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"))
+    keeper = F.min_by(F.struct("source_file"), F.struct(-F.col("n"), "first", "source_file")).alias("keeper")
+    shared = per_file.groupBy("_h", "_g").agg(F.count(F.lit(1)).alias("files"), keeper).where("files > 1")
+    kept = hashed.join(shared.select("_h", "_g", "keeper"), ["_h", "_g"], "left")
+    return kept.where(F.col("keeper").isNull() | F.col("source_file").eqNullSafe(F.col("keeper.source_file"))).select(*bronze.columns)
+
+
 def overlapping_exports(bronze: DataFrame) -> DataFrame:
     """Pairs of files that hold at least one equal row, with the number of distinct shared rows.
 

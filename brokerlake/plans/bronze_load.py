@@ -91,7 +91,7 @@ def numbered_rows(parsed: landing.ParsedFiles, first_id: int, loaded_at: dt.date
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     # One short row per new file passes through the window.
     offsets = readable.withColumn("_offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
-    rows = landing.explode_rows(landing.ParsedFiles(offsets, parsed.records), "_offset")
+    rows = landing.explode_rows(parsed.with_files(offsets), "_offset")
     return rows.select(
         (F.lit(first_id) + F.col("_offset") + F.col("row_in_file") - 1).cast("bigint").alias("bronze_raw_id"),
         "source_file", "row_in_file", *RAW_COLUMNS, F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),

@@ -78,7 +78,9 @@ def silver_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 def _processed(lake: Lake, batches: list[int]) -> dict:
     """What the log tells of the bronze rows in some batches: files, rows and load times."""
     records = [c for c in lake.commits(BRONZE) if c["batch_id"] in batches]
-    files = records[0]["source_files"] if len(records) == 1 else read_ledger(lake, batches).select("source_file").distinct().count()
+    files = records[0]["source_files"] if len(records) == 1 else None
+    if files is None:
+        files = read_ledger(lake, batches).select("source_file").distinct().count()
     first, last = ([c[k] for c in records if c[k]] for k in ("first_loaded_at", "last_loaded_at"))
     return {"source_files": files, "source_rows": sum(c["rows"] for c in records),
             "first_loaded_at": min(first, default=None), "last_loaded_at": max(last, default=None)}

@@ -23,6 +23,18 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bronze_transactions")
 
 
+def _by_instrument(views: SilverViews, report) -> DataFrame:
+    """A report over trades grouped by instrument, which joins the dimension after grouping.
+
+    Trades go by the instruments' natural keys; only the report's rows look up their stored keys.
+    """
+    trades = views.trades_unlinked
+    found = report(trades.withColumn("instrument_key", model.natural_key(trades)))
+    keys = model.dim_natural_keys(views.dim_instrument)
+    named = found.withColumnRenamed("instrument_key", "natural_key").join(keys, "natural_key", "left")
+    return named.select(*found.columns)
+
+
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _views(spark, folder, False).staged
 
@@ -103,11 +115,11 @@ def isin_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trade_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trade_prices(_views(spark, folder).report_trades)
+    return _by_instrument(_views(spark, folder), reports.daily_trade_prices)
 
 
 def account_instrument_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.account_instrument_performance(_views(spark, folder).report_trades)
+    return _by_instrument(_views(spark, folder), reports.account_instrument_performance)
 
 
 def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,11 +131,11 @@ def account_cash_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return timeseries.open_positions(_views(spark, folder).report_trades)
+    return _by_instrument(_views(spark, folder), timeseries.open_positions)
 
 
 def position_history(spark: SparkSession, folder: str) -> DataFrame:
-    return timeseries.position_history(_views(spark, folder).report_trades)
+    return _by_instrument(_views(spark, folder), timeseries.position_history)
 
 
 def realized_result_drawdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +172,10 @@ def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_rows_report(_bronze(spark, folder))
 
 
+def consolidate_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.consolidate_exports(_bronze(spark, folder))
+
+
 def overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
     return quality.overlapping_exports(_bronze(spark, folder))
 
@@ -173,7 +189,8 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_instruments(_views(spark, folder).report_trades)
+    trades = _views(spark, folder, False).trades_unlinked  # natural keys are as distinct as stored ones
+    return approx.approx_distinct_instruments(trades.withColumn("instrument_key", model.natural_key(trades)))
 
 
 def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +198,7 @@ def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_instruments(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_instruments(_views(spark, folder).report_trades)
+    return _by_instrument(_views(spark, folder), approx.approx_top_instruments)
 
 
 def median_load_time(bronze: DataFrame):

@@ -19,15 +19,16 @@ tasks and may have any size:
 
 Whether a line begins inside a quoted field depends on all lines before it. Each line can only do one
 of four things to that state: leave it, flip it, open it or close it. In most files no line leaves a
-quote open, so every line is a record where it stands. For the others the states are chained with
-window functions within each file split, then over one short row per split, and only the lines of
-these files move.
+quote open, so every line is a record where it stands and none of them moves. For the others the
+states are chained with window functions within each file split, then over one short row per split.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -136,16 +137,33 @@ def _without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-@dataclass(frozen=True)
+def _width(record: Column) -> Column:
+    """Number of fields of a record."""
+    return F.when(~F.contains(record, F.lit('"')), F.length(record) - F.length(F.replace(record, F.lit(";"))) + 1).otherwise(
+        F.size(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1))
+    )
+
+
+def _totals(order: Column | str) -> list[Column]:
+    """Aggregates over the records of a file."""
+    return [F.count("record").alias("n"), F.max("width").alias("width"), F.min_by("record", order).alias("header")]
+
+
+@dataclass
 class ParsedFiles:
     """Parsed candidates: `files` has one row each, `records` one row per record of their text.
 
     files: the manifest's columns, reason (NULL when readable), header, rows (data rows).
-    records: path, record_no (1 is the header), record.
+    records: path, record_no (1 is the header), record. They are read when first asked for, so
+    reports about headers and counts read the text once and store none of it.
     """
 
     files: DataFrame
-    records: DataFrame
+    read_records: Callable[[], DataFrame]
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self.read_records()
 
     @property
     def readable(self) -> DataFrame:
@@ -155,100 +173,106 @@ class ParsedFiles:
     def unreadable(self) -> DataFrame:
         return self.files.where(F.col("reason").isNotNull()).select("source_file", "reason")
 
+    def with_files(self, files: DataFrame) -> ParsedFiles:
+        """The same records under another table of files, with fewer rows or more columns."""
+        return ParsedFiles(files, lambda: self.records)
+
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line with its file, split and place, and what it does to an open quote."""
-    line, quotes = F.col("line"), F.contains("line", F.lit('"'))
+    """Every line with its file and split, in order within a split."""
     return spark.read.option("lineSep", "\n").text([_glob_escape(unquote(p)) for p in paths]).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line"),
-    ).select(
-        "*", F.is_valid_utf8(line).alias("valid"), line.rlike(_BLANK).alias("blank"),
-        (quotes & line.rlike(OPENS)).alias("opens"), (~quotes | line.rlike(STAYS_OPEN)).alias("stays_open"),
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"),
     )
 
 
-def _totals(order: str) -> list[Column]:
-    """Aggregates over the records of a file or of a split."""
-    record = F.col("record")
-    return [F.count("*").alias("n"), F.max(F.size(_fields(record))).alias("width"), F.min_by(record, order).alias("header")]
+def _opens(line: Column) -> Column:
+    return F.contains(line, F.lit('"')) & line.rlike(OPENS)
 
 
-def _records_over_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of files in which some line leaves a quote open or blank lines stand between records.
+def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Records of files in which every line is one: no line leaves a quote open."""
+    lines = _read_lines(spark, paths).where(~F.col("line").rlike(_BLANK))
+    rows = stored(lines.select("path", "split", F.monotonically_increasing_id().alias("pos"), _without_cr(F.col("line")).alias("record")))
+    splits = rows.groupBy("path", "split").agg(F.count("*").alias("n"), F.min("pos").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
+    # One short row per split; Spark broadcasts the table while it is small.
+    offsets = splits.select("path", "split", (before - F.col("first") + 1).alias("offset"))
+    return rows.join(offsets, ["path", "split"]).select("path", (F.col("pos") + F.col("offset")).alias("record_no"), "record")
+
 
-    Returns the records and the paths of files whose last quote never closes; those have no records.
+def _records_over_lines(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Records of files in which some line leaves a quote open, and the paths whose last quote never closes.
+
+    The latter have no records.
     """
-    here = Window.partitionBy("path", "split").orderBy("pos")
-    opens = F.col("opens").cast("int")
+    lines = _read_lines(spark, paths).withColumn("pos", F.monotonically_increasing_id())
+    line, here = F.col("line"), Window.partitionBy("path", "split").orderBy("pos")
+    lines = lines.withColumns({
+        "blank": line.rlike(_BLANK), "opens": _opens(line).cast("int"),
+        "stays": (~F.contains(line, F.lit('"')) | line.rlike(STAYS_OPEN)).cast("int"),
+    })
     # After a line the state is `anchor` flipped `flips` times; the anchor is unknown until a line sets it.
-    flips = F.sum((F.col("opens") & ~F.col("stays_open")).cast("int")).over(here) % 2
-    anchor = F.last(F.when(F.col("opens") == F.col("stays_open"), (opens + F.col("flips")) % 2), ignorenulls=True).over(here)
-    traced = stored(
-        lines.withColumn("flips", flips).withColumn("anchor", anchor).select(
-            "path", "split", "pos", "line", "blank", "flips", "anchor",
-            F.lag("anchor").over(here).alias("anchor_before"), F.lag("flips", 1, 0).over(here).alias("flips_before"),
-        )
-    )
+    lines = lines.withColumn("flips", F.sum(F.when((F.col("opens") == 1) & (F.col("stays") == 0), 1).otherwise(0)).over(here) % 2)
+    sets = F.when(F.col("opens") == F.col("stays"), (F.col("opens") + F.col("flips")) % 2)
+    lines = lines.withColumn("anchor", F.last(sets, ignorenulls=True).over(here))
+    # Whether a line begins inside quotes, if the split begins outside (0) or inside (1), and the records begun so far.
+    for start in (0, 1):
+        inside = (F.coalesce(F.lag("anchor").over(here), F.lit(start)) + F.lag("flips", 1, 0).over(here)) % 2
+        lines = lines.withColumn(f"inside{start}", inside)
+    begun = {f"n{s}": F.sum(F.when((F.col(f"inside{s}") == 0) & ~F.col("blank"), 1).otherwise(0)).over(here) for s in (0, 1)}
+    traced = stored(lines.withColumns(begun).drop("opens", "stays"))
+
+    # One short row per split: how it ends follows from how the one before it ends.
     splits = Window.partitionBy("path").orderBy("split")
-    ends = traced.groupBy("path", "split").agg(F.max_by(F.struct("anchor", "flips"), "pos").alias("end")).select("path", "split", "end.*")
-    total = ends.withColumn("total", F.sum("flips").over(splits) % 2)
+    ends = traced.groupBy("path", "split").agg(F.max_by(F.struct("anchor", "flips", "n0", "n1"), "pos").alias("end")).select("path", "split", "end.*")
+    ends = ends.withColumn("total", F.sum("flips").over(splits) % 2)
     known = F.last(F.when(F.col("anchor").isNotNull(), (F.col("anchor") + F.col("flips") + F.col("total")) % 2), ignorenulls=True).over(splits)
-    after = total.withColumn("after", (F.coalesce(known, F.lit(0)) + F.col("total")) % 2)
-    starts = after.select("path", "split", F.lag("after", 1, 0).over(splits).alias("start"))
-    never_closed = after.groupBy("path").agg(F.max_by("after", "split").alias("after")).where("after = 1").select("path")
-
-    inside = (F.coalesce("anchor_before", "start") + F.col("flips_before")) % 2 == 1
-    placed = traced.join(never_closed, "path", "left_anti").join(starts, ["path", "split"]).withColumn("inside", inside)
-    numbered = placed.where("inside OR NOT blank").withColumn("n", F.sum((~F.col("inside")).cast("long")).over(here))
-    counts = numbered.groupBy("path", "split").agg(F.max("n").alias("n"))
-    offsets = counts.select("path", "split", (F.sum("n").over(splits) - F.col("n")).alias("offset"))
+    ends = ends.withColumn("after", (F.coalesce(known, F.lit(0)) + F.col("total")) % 2).withColumn("start", F.lag("after", 1, 0).over(splits))
+    n = F.when(F.col("start") == 0, F.col("n0")).otherwise(F.col("n1"))
+    starts = stored(ends.select("path", "split", "start", "after", (F.sum(n).over(splits) - n).alias("offset")))
+    never_closed = starts.groupBy("path").agg(F.max_by("after", "split").alias("after")).where("after = 1").select("path")
+
+    placed = traced.join(starts.join(never_closed, "path", "left_anti").select("path", "split", "start", "offset"), ["path", "split"])
+    inside, count = (F.when(F.col("start") == 0, F.col(f"{c}0")).otherwise(F.col(f"{c}1")) for c in ("inside", "n"))
     whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("split", "pos", "line"))), lambda x: x["line"]), "\n")
-    records = numbered.join(offsets, ["path", "split"]).groupBy("path", (F.col("n") + F.col("offset")).alias("record_no")).agg(whole.alias("record"))
+    records = placed.where((inside == 1) | ~F.col("blank")).groupBy("path", (F.col("offset") + count).alias("record_no")).agg(whole.alias("record"))
     return stored(records.withColumn("record", _without_cr(F.col("record")))), never_closed
 
 
 def parse_files(spark: SparkSession, manifest: DataFrame) -> ParsedFiles:
     """Parse the files of a manifest; the manifest's paths reach the driver, their content does not."""
-    paths = [r.path for r in manifest.where("length > 0").select("path").distinct().collect()]
+    paths = sorted({r.path for r in manifest.select("path", "length").collect() if r.length})
+    no_records = spark.createDataFrame([], "path string, record_no long, record string")
     if not paths:
-        return ParsedFiles(
-            manifest.select("*", F.lit("empty").alias("reason"), F.lit(None).cast("array<string>").alias("header"), F.lit(0).cast("long").alias("rows")),
-            spark.createDataFrame([], "path string, record_no long, record string"),
-        )
-    lines = stored(_read_lines(spark, paths))
-    splits = stored(
-        lines.groupBy("path", "split").agg(F.bool_and("valid").alias("valid"), F.bool_or("opens").alias("opens")).join(
-            lines.where("NOT blank").withColumn("record", _without_cr(F.col("line"))).groupBy("path", "split").agg(
-                *_totals("pos"), F.min("pos").alias("first"), F.max("pos").alias("last")
-            ), ["path", "split"], "left",
-        )
-    )
-    gaps = F.coalesce(F.col("last") - F.col("first") + 1 != F.col("n"), F.lit(False))
-    chained = splits.groupBy("path").agg(F.bool_and("valid").alias("valid"), F.bool_or(F.col("opens") | gaps).alias("chained"))
-    before = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
-    places = splits.where("n > 0").withColumn("shift", before - F.col("first") + 1).join(chained.where("NOT chained"), "path", "left_semi")
-    records = lines.where("NOT blank").join(places.select("path", "split", "shift"), ["path", "split"]).select(
-        "path", (F.col("pos") + F.col("shift")).alias("record_no"), _without_cr(F.col("line")).alias("record")
-    )
-    totals = places.groupBy("path").agg(F.sum("n").alias("n"), F.max("width").alias("width"), F.min_by("header", "split").alias("header"))
-    never_closed = chained.limit(0).select("path")
-    if chained.where("chained").limit(1).count():
-        over_lines, never_closed = _records_over_lines(lines.join(chained.where("chained"), "path", "left_semi"))
-        records = records.unionByName(over_lines)
-        totals = totals.unionByName(over_lines.groupBy("path").agg(*_totals("record_no")))
-    found = chained.join(totals, "path", "left").join(never_closed.withColumn("open_quote", F.lit(True)), "path", "left")
-    header = F.transform(_fields(F.col("header")), _unquoted)
+        nothing = [F.lit("empty").alias("reason"), F.lit(None).cast("array<string>").alias("header"), F.lit(0).cast("long").alias("rows")]
+        return ParsedFiles(manifest.select("*", *nothing), lambda: no_records)
+    line = F.col("line")
+    record = F.when(~line.rlike(_BLANK), _without_cr(line)).alias("record")
+    lines = _read_lines(spark, paths).select(
+        "path", F.struct("split", F.monotonically_increasing_id().alias("pos")).alias("at"), record, F.is_valid_utf8(line).alias("valid"), _opens(line).alias("opens"),
+    ).withColumn("width", _width(F.col("record")))
+    first = F.when(F.col("record").isNotNull(), F.col("at"))
+    found = stored(lines.groupBy("path").agg(F.bool_and("valid").alias("valid"), F.bool_or("opens").alias("opens"), *_totals(first)))
+    chained = [r.path for r in found.where("opens").select("path").collect()]
+    read, open_quote = [], F.lit(False)
+    if chained:
+        over_lines, never_closed = _records_over_lines(spark, chained)
+        read.append(lambda: over_lines)
+        totals = over_lines.withColumn("width", _width(F.col("record"))).groupBy("path").agg(*_totals("record_no"))
+        joined = found.where("opens").select("path", "valid", "opens").join(totals, "path", "left")
+        found = found.where("NOT opens").unionByName(joined).join(never_closed.withColumn("open_quote", F.lit(True)), "path", "left")
+        open_quote = F.coalesce("open_quote", F.lit(False))
+    plain = sorted(set(paths) - set(chained))
+    if plain:
+        read.append(lambda: _plain_records(spark, plain))
+    header, n = F.col("header"), F.coalesce("n", F.lit(0))
     reason = (
-        F.when(F.col("n").isNull() & F.col("open_quote").isNull(), "empty")
-        .when(~F.col("valid"), "encoding")
-        .when(F.col("open_quote"), "quote")
-        .when(F.col("width") > F.size(_fields(F.col("header"))), "fields")
+        F.when((n == 0) & ~open_quote, "empty").when(~F.col("valid"), "encoding").when(open_quote, "quote").when(F.col("width") > _width(header), "fields")
     )
-    files = stored(manifest.join(found, "path", "left").select(
-        *manifest.columns, reason.alias("reason"), header.alias("header"), F.coalesce(F.col("n") - 1, F.lit(0)).alias("rows")
-    ))
-    return ParsedFiles(files, records)
+    files = manifest.join(found, "path", "left").select(
+        *manifest.columns, reason.alias("reason"), F.transform(_fields(header), _unquoted).alias("header"), F.greatest(n - 1, F.lit(0)).alias("rows")
+    )
+    return ParsedFiles(stored(files), lambda: reduce(DataFrame.unionByName, [records() for records in read]))
 
 
 def header_positions(header: Column) -> list[Column]:
@@ -263,11 +287,9 @@ def explode_rows(parsed: ParsedFiles, *keep: str) -> DataFrame:
     it while it is small.
     """
     files = parsed.readable.select("path", "source_file", *keep, *header_positions(F.col("header")))
-    rows = parsed.records.where("record_no > 1").join(files, "path").withColumn("_fields", _fields(F.col("record")))
-    values = [
-        F.when(F.col(f"_pos_{c}") > 0, _field_value(F.try_element_at("_fields", F.col(f"_pos_{c}").cast("int")))).alias(c)
-        for _, c in EXPORT_COLUMNS
-    ]
+    fields = F.transform(_fields(F.col("record")), _field_value)
+    rows = parsed.records.where("record_no > 1").join(files, "path").withColumn("_fields", fields)
+    values = [F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("_fields", F.col(f"_pos_{c}").cast("int"))).alias(c) for _, c in EXPORT_COLUMNS]
     return rows.select("source_file", *keep, (F.col("record_no") - 1).cast("int").alias("row_in_file"), *values)
 
 
