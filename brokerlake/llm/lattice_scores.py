@@ -239,6 +239,28 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, kind: Column, kinds
     return written(rows.mapInArrow(compute, schema + "".join(f", n{k} array<long>" for k in range(kinds))))
 
 
+_COUNT = np.dtype([("kind", "u1"), ("n", "<i8")])
+
+
+def packed_counts(counts: np.ndarray) -> pa.Array:
+    """The counts above 0 of each row (a word) with their column (a sort of text), as one binary value per row."""
+    rows, kinds = np.nonzero(counts)
+    found = np.empty(len(rows), _COUNT)
+    found["kind"], found["n"] = kinds, counts[rows, kinds]
+    ends = np.cumsum(np.bincount(rows, minlength=len(counts))) * _COUNT.itemsize
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(found.tobytes())])
+
+
+def unpacked_counts(packed: pa.Array, kinds: int) -> np.ndarray:
+    """The counts of `packed_counts`, one row per sort of text."""
+    values = packed.to_pylist()
+    found = np.frombuffer(b"".join(values), _COUNT)
+    counts = np.zeros((kinds, len(values)))
+    counts[found["kind"], np.repeat(np.arange(len(values)), [len(v) // _COUNT.itemsize for v in values])] = found["n"]
+    return counts
+
+
 def learn_pieces(totals: DataFrame, scores: dict[str, float], turns: int) -> dict[str, float]:
     """Piece probabilities that make the different training words likeliest, from a start.
 
@@ -308,7 +330,6 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
     stop = (texts.sum() + 1) / (tokens + 2)
     prior = np.log((texts + 1) / (texts.sum() + kinds))
     scores = learn_pieces(totals, start_scores(PieceModel.read(model_path)), turns if known > 1 else 0)
-    chances = [f"p{k}" for k in range(kinds)]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(scores)
@@ -316,26 +337,24 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
             own = batch.column("word").to_pylist()
             pieces = log_probabilities(lattice, ["" if w == END else w for w in own])
             pieces[[i for i, w in enumerate(own) if w == END]] = 0.0
-            n = np.array([batch.column(c).to_numpy() for c in each], float)
-            # words of a sort, then of all sorts, then pieces; each step gets what the one before leaves
-            overall = np.logaddexp(np.log(np.maximum(n.sum(0) - discount, 1e-300) / running), math.log(new) + pieces)
-            logs = np.logaddexp(np.log(np.maximum(n, 1e-300) / (words + SORT_WEIGHT)[:, None]), np.log(SORT_WEIGHT / (words + SORT_WEIGHT))[:, None] + overall)
-            yield pa.record_batch([batch.column("word"), batch.column("n"), *(pa.array(x.astype(np.float32)) for x in [*logs, pieces])], names=["word", "n", *chances, "pieces"])
+            yield pa.record_batch([batch.column("word"), pa.array(pieces.astype(np.float32)), packed_counts(np.stack([batch.column(c).to_numpy() for c in each], 1))], names=["word", "pieces", "counts"])
 
-    judged = totals.mapInArrow(judge, "word string, n long" + "".join(f", {p} float" for p in [*chances, "pieces"]))
+    judged = totals.mapInArrow(judge, "word string, pieces float, counts binary")
     back = listed.select("block", "at", "word").join(judged, "word")
-    lists = back.groupBy("block").agg(F.collect_list(F.struct("at", "n", *chances, "pieces")).alias("own"))
+    lists = back.groupBy("block").agg(F.collect_list(F.struct("at", "pieces", "counts")).alias("own"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 own = batch.column("own")[i].values
                 at = own.field("at").to_numpy()
-                n, pieces, logs = np.zeros(len(at)), np.zeros(len(at)), np.zeros((kinds, len(at)))
-                n[at] = own.field("n").to_numpy()
+                pieces, by_kind = np.zeros(len(at)), np.zeros((kinds, len(at)))
                 pieces[at] = own.field("pieces").to_numpy()
-                for k, p in enumerate(chances):
-                    logs[k, at] = own.field(p).to_numpy()
+                by_kind[:, at] = unpacked_counts(own.field("counts"), kinds)
+                n = by_kind.sum(0)
+                # words of a sort, then of all sorts, then pieces; each step gets what the one before leaves
+                overall = np.logaddexp(np.log(np.maximum(n - discount, 1e-300) / running), math.log(new) + pieces)
+                logs = np.logaddexp(np.log(np.maximum(by_kind, 1e-300) / (words + SORT_WEIGHT)[:, None]), np.log(SORT_WEIGHT / (words + SORT_WEIGHT))[:, None] + overall)
                 codes = np.frombuffer(batch.column("codes")[i].as_py(), np.uint32).astype(np.int64)
                 ends = batch.column("ends")[i].values.to_numpy()
                 starts = np.concatenate([[0], ends[:-1]])

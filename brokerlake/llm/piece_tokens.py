@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -74,26 +75,32 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """(id_col, n_tokens, token_ids) of every row; a null or empty text has no tokens.
 
-    The job fails if any distinct word's ids differ from those of the sentencepiece library, or
-    don't decode to the word, so a finished table is known to be exact.
+    With `decode`, every text is decoded again and `text_returns` says whether it came back. The job
+    fails if any distinct word's ids differ from those of the sentencepiece library, or don't decode
+    to the word, so a finished table is known to be exact.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(model_path)
-        for batch in slices(batches, "text"):
-            ids = encode.texts([t or "" for t in batch.column("text").to_pylist()])
+        for batch in slices(batches, "text", 2 << 20):
+            ids, ends = encode.texts(batch.column("text"))
             if encode.unequal:
                 raise ValueError(f"{encode.unequal} parts are encoded otherwise by the sentencepiece library")
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.record_batch([batch.column("id"), pa.array(np.diff(ends), pa.int64()), tokens], names=["id", "n_tokens", "token_ids"])
+            offsets = np.concatenate([[0], ends])
+            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("<i4")))
+            columns = {"id": batch.column("id"), "n_tokens": pa.array(np.diff(offsets)), "token_ids": tokens}
+            if decode:
+                texts = pa.array(encode.tokenizer.decode_batch(tokens.to_pylist(), skip_special_tokens=False), pa.string())
+                columns["text_returns"] = pc.equal(texts, batch.column("text").fill_null(""))
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(compute, f"id {kind}, n_tokens long, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, n_tokens long, token_ids array<int>" + ", text_returns boolean" * decode
+    return rows.mapInArrow(compute, schema).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(tokens: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:

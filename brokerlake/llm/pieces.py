@@ -1,6 +1,7 @@
 """Text cut into parts that a tokenizer treats independently, and token ids remembered per part.
 
-Running text repeats its words, so each task encodes a distinct part once and joins the results.
+Running text repeats its words, so each task encodes a distinct part once. Arrow finds the distinct
+parts of a batch and numpy lays their ids out, so no Python code runs per word.
 """
 
 from __future__ import annotations
@@ -10,8 +11,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_LOOSE = re.compile(r"^ | $| \s|\s ")
+# White space as Python's \s has it.
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LOOSE = f"^ | $| {_SPACE}|{_SPACE} "
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -20,41 +25,70 @@ def parts(text: str) -> list[str]:
 
     A tokenizer whose pieces hold a space only at their start never joins text over such a cut.
     """
-    return _CUT.split(text) if _LOOSE.search(text) else text.split(" ")
+    return _CUT.split(text)
 
 
 class PartEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit integers, by way of remembered parts.
+    """Token ids of texts, by way of remembered parts.
 
     encode: ids of each of a list of parts, given with the space that precedes them if any.
     spaced: whether the first part of a text must be encoded without a leading space.
+    whole: texts that hold one of these strings are encoded in one part.
+    most: remembered parts; beyond it the memory is emptied.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spaced: bool, most: int = 200_000):
-        self.encode, self.spaced, self.most = encode, spaced, most
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spaced: bool, whole: list[str] = (), most: int = 200_000):
+        self.encode, self.spaced, self.whole, self.most = encode, spaced, [w for w in whole if w], most
         self.known: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
 
-    def _learn(self, known: dict[str, bytes], wanted: set[str], lead: str) -> None:
-        new = list(wanted - known.keys())
-        if len(known) + len(new) > self.most:
+    def _ids(self, known: dict[str, bytes], words: list[str], lead: str) -> list[bytes]:
+        """Ids of distinct words as little-endian unsigned 32-bit integers."""
+        if len(known) + len(words) > self.most:
             known.clear()
-            new = list(wanted)
-        if new:
-            known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode([lead + p for p in new])), strict=True))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [parts(t) if t else [] for t in texts]
-        heads = [p[0] if p else "" for p in cut] if self.spaced else []
-        if self.spaced:
-            self._learn(self.first, {h for h in heads if h}, "")
-            cut = [p[1:] for p in cut]
-        self._learn(self.known, set().union(*cut), " " if self.spaced else "")
-        ids = self.known.__getitem__
-        bodies = [b"".join(map(ids, p)) for p in cut]
+        new = [w for w in words if w and w not in known]
+        known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode([lead + w for w in new])), strict=True))
+        return [known[w] if w else b"" for w in words]
+
+    def _parts(self, texts: pa.Array) -> pa.ListArray:
+        """The parts of each text; most texts are cut by Arrow, those with irregular spaces one by one."""
+        loose = pc.match_substring_regex(texts, _LOOSE)
+        one = pa.array(np.zeros(len(texts), bool))
+        for string in self.whole:
+            one = pc.or_(one, pc.match_substring(texts, string))
+        alone = pc.or_(loose, one)
+        if not pc.any(alone).as_py():
+            return pc.split_pattern(texts, " ")
+        cut = [[t] if o else parts(t) for t, o in zip(texts.filter(alone).to_pylist(), one.filter(alone).to_pylist(), strict=True)]
+        both = pa.concat_arrays([pc.split_pattern(texts.filter(pc.invert(alone)), " "), pa.array(cut, pa.list_(pa.string()))])
+        odd = alone.to_numpy(zero_copy_only=False)
+        place = np.empty(len(texts), np.int64)
+        place[np.concatenate([np.flatnonzero(~odd), np.flatnonzero(odd)])] = np.arange(len(texts))
+        return both.take(pa.array(place))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and where each text's ids end; a null text has none."""
+        parts = self._parts(texts.cast(pa.string()).fill_null(""))
+        offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        words = parts.flatten().dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.int64)
         if self.spaced:
-            return [(self.first[h] if h else b"") + b for h, b in zip(heads, bodies, strict=True)]
-        return bodies
+            heads = parts.flatten().take(pa.array(offsets[:-1])).dictionary_encode()
+            later = np.ones(len(codes), bool)
+            later[offsets[:-1]] = False
+            # Only words that stand behind a space are encoded with one.
+            used, codes[later] = np.unique(codes[later], return_inverse=True)
+            ids = self._ids(self.known, words.dictionary.take(pa.array(used)).to_pylist(), " ")
+            codes[offsets[:-1]] = heads.indices.to_numpy() + len(ids)
+            ids += self._ids(self.first, heads.dictionary.to_pylist(), "")
+        else:
+            ids = self._ids(self.known, words.dictionary.to_pylist(), "")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        lengths = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[at], ends[offsets[1:]]
 
 
 @dataclass(frozen=True)

@@ -55,8 +55,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """SentencePiece token ids of every document."""
-    return piece_tokens.encode_pieces(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+    """SentencePiece token ids of every document, and whether its text comes back from them."""
+    return piece_tokens.encode_pieces(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"), decode=True)
 
 
 def grades(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,14 +18,15 @@ from brokerlake.llm.pieces import PartEncoder
 from brokerlake.llm.wavelet import WaveletMatrix
 
 #: A file is closed once it holds so many tokens; documents are never divided.
-TOKENS_PER_FILE = 2_000_000
+TOKENS_PER_FILE = 1_000_000
 
 
 @lru_cache(maxsize=2)
 def byte_encoder(path: str) -> PartEncoder:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PartEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], spaced=True, most=900_000)
+    # Strings of special tokens are found anywhere in a text, also across parts.
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return PartEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], True, special, 300_000)
 
 
 def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,28 +37,28 @@ def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str =
     `WaveletMatrix`; `ids` are its documents and `ends` their ends in it. Files are ordered by
     (part, first). The rows are Parquet, so that any store Spark writes to can hold them.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = byte_encoder(tokenizer_path), TaskContext.get().partitionId()
         ids: list[int | None] = []
-        tokens: list[bytes] = []
+        tokens: list[np.ndarray] = []
+        sizes: list[np.ndarray] = []
         held = files = 0
 
         def file() -> pa.RecordBatch:
-            ends = np.cumsum([len(t) // 4 for t in tokens])
-            data = WaveletMatrix.build(np.frombuffer(b"".join(tokens), "<u4")).to_bytes()
+            ends = np.cumsum(np.concatenate(sizes))
+            data = WaveletMatrix.build(np.concatenate(tokens)).to_bytes()
             row = [[part], [files], [ids], [ends], [data]]
             return pa.record_batch([pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()), strict=True)], names=["part", "first", "ids", "ends", "data"])
 
         for batch in slices(batches, "text"):
-            new = [t + end for t in encode([t or "" for t in batch.column("text").to_pylist()])]
+            new, ends = encode(batch.column("text"))
             ids += batch.column("id").to_pylist()
-            tokens += new
-            held += sum(map(len, new)) // 4
+            tokens.append(np.insert(new, ends, np.uint32(end_id)))
+            sizes.append(np.diff(ends, prepend=0) + 1)
+            held += len(tokens[-1])
             if held >= TOKENS_PER_FILE:
                 yield file()
-                ids, tokens, held, files = [], [], 0, files + 1
+                ids, tokens, sizes, held, files = [], [], [], 0, files + 1
         if ids:
             yield file()
 

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
@@ -38,19 +39,20 @@ def test_parts_keep_all_but_the_cuts():
 def test_byte_pairs_by_parts_equal_whole_texts(folder):
     path = f"{folder}/byte_bpe_50k.json"
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    for t, ids in zip(TEXTS, byte_encoder(path)([t or "" for t in TEXTS]), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(t or "", add_special_tokens=False).ids, t
+    for texts in (TEXTS, TEXTS[::-1], ["one two", "two one"], [None], []):
+        ids, ends = byte_encoder(path)(pa.array(texts, pa.string()))
+        for t, own in zip(texts, np.split(ids, ends[:-1]) if texts else [], strict=True):
+            assert own.tolist() == whole.encode(t or "", add_special_tokens=False).ids, t
 
 
 def test_piece_ids_equal_sentencepiece(spark, docs, folder):
     path = f"{folder}/piece_bpe_32k.model"
     original = SentencePieceProcessor(model_file=path)
-    found = encode_pieces(docs, path)
+    found = encode_pieces(docs, path, decode=True)
     got = {r.doc_id: r for r in found.collect()}
     for i, t in enumerate(TEXTS):
         assert got[i].token_ids == original.encode(t or ""), t
-        assert got[i].n_tokens == len(got[i].token_ids)
+        assert got[i].n_tokens == len(got[i].token_ids) and got[i].text_returns
     assert {r.doc_id: r.text for r in decode_pieces(found, path).collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
     assert encoder(path).unequal == 0
 
@@ -89,7 +91,6 @@ def test_wavelet_matrix(n):
 def test_token_files_round_trip(spark, docs, folder):
     path = f"{folder}/byte_bpe_50k.json"
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     got = {r.doc_id: r for r in token_index(token_files(docs.repartition(5), path, 2)).collect()}
     start = 0
     for i, t in enumerate(TEXTS):
