@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from brokerlake.llm.common import slices
-from brokerlake.llm.pieces import PartEncoder, PieceModel
+from brokerlake.llm.common import slices, small_batches
+from brokerlake.llm.pieces import PieceModel
 
 MARK = "▁"
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 def merges(model: PieceModel) -> list[tuple[str, str]]:
@@ -51,7 +53,11 @@ def rebuild(model: PieceModel) -> Tokenizer:
 
 
 class PieceEncoder:
-    """Ids of texts; each distinct part is compared with the original library and decoded again."""
+    """Ids of texts by the rebuilt tokenizer, compared with the original library.
+
+    Texts are encoded in stretches that end at a space between two words, which no piece joins, so a
+    text of any length with such spaces needs little memory.
+    """
 
     def __init__(self, path: str):
         model = PieceModel.read(path)
@@ -59,15 +65,29 @@ class PieceEncoder:
             raise ValueError("the model doesn't treat words apart")
         self.tokenizer = rebuild(model)
         self.original = SentencePieceProcessor(model_file=path)
-        self.changes_text = bool(model.charsmap) or model.trims_spaces
-        self.unequal = 0
-        self.texts = PartEncoder(self._encode, spaced=False)
 
-    def _encode(self, new: list[str]) -> list[list[int]]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        back = new if self.changes_text else self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.unequal += sum(a != b or x != y for a, b, x, y in zip(ids, self.original.encode(new, num_threads=1), new, back, strict=True))
-        return ids
+    def __call__(self, texts: list[str]) -> tuple[list[list[int]], list[int]]:
+        """Ids of the stretches of all texts, and the number of stretches of each text."""
+        cut = [stretches(t) for t in texts]
+        every = [s for found in cut for s in found]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(every, add_special_tokens=False)]
+        if ids != self.original.encode(every, num_threads=1):
+            raise ValueError("a text is encoded otherwise by the sentencepiece library")
+        return ids, [len(found) for found in cut]
+
+    def returns(self, texts: list[str], ids: list[list[int]], counts: list[int]) -> list[bool]:
+        """Whether each text comes back when its ids are decoded."""
+        back = iter(self.tokenizer.decode_batch(ids, skip_special_tokens=False))
+        return [" ".join(islice(back, n)) == text for text, n in zip(texts, counts, strict=True)]
+
+
+def stretches(text: str, size: int = 1 << 14) -> list[str]:
+    """Cut a text at the first space between two visible characters after each `size` characters."""
+    found, start = [], 0
+    while len(text) - start > size and (cut := _CUT.search(text, start + size)):
+        found.append(text[start : cut.start()])
+        start = cut.end()
+    return [*found, text[start:]]
 
 
 @lru_cache(maxsize=2)
@@ -79,22 +99,22 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     """(id_col, n_tokens, token_ids) of every row; a null or empty text has no tokens.
 
     With `decode`, every text is decoded again and `text_returns` says whether it came back. The job
-    fails if any distinct word's ids differ from those of the sentencepiece library, or don't decode
-    to the word, so a finished table is known to be exact.
+    fails if any text's ids differ from those of the sentencepiece library.
     """
+    small_batches(docs.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(model_path)
-        for batch in slices(batches, "text", 2 << 20):
-            ids, ends = encode.texts(batch.column("text"))
-            if encode.unequal:
-                raise ValueError(f"{encode.unequal} parts are encoded otherwise by the sentencepiece library")
-            offsets = np.concatenate([[0], ends])
-            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("<i4")))
-            columns = {"id": batch.column("id"), "n_tokens": pa.array(np.diff(offsets)), "token_ids": tokens}
+        for batch in slices(batches, "text", 1 << 20):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            ids, counts = encode(texts)
+            sizes = np.add.reduceat([len(x) for x in ids], np.cumsum([0, *counts[:-1]]))
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1])
+            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+            columns = {"id": batch.column("id"), "n_tokens": pa.array(sizes, pa.int64()), "token_ids": tokens}
             if decode:
-                texts = pa.array(encode.tokenizer.decode_batch(tokens.to_pylist(), skip_special_tokens=False), pa.string())
-                columns["text_returns"] = pc.equal(texts, batch.column("text").fill_null(""))
+                columns["text_returns"] = pa.array(encode.returns(texts, ids, counts))
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -54,7 +54,10 @@ def test_piece_ids_equal_sentencepiece(spark, docs, folder):
         assert got[i].token_ids == original.encode(t or ""), t
         assert got[i].n_tokens == len(got[i].token_ids) and got[i].text_returns
     assert {r.doc_id: r.text for r in decode_pieces(found, path).collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
-    assert encoder(path).unequal == 0
+    long = " ".join(TEXTS[i] for i in range(5, len(TEXTS))) * 30
+    ids, counts = encoder(path)([long, ""])
+    assert counts[0] > 1 and [i for part in ids for i in part] == original.encode(long)
+    assert encoder(path).returns([long, "x"], ids, counts) == [True, False]
 
 
 def test_counts_equal_a_unigram_tokenizer(docs, folder):
