@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.llm.common import slices, text_bytes, written
+from brokerlake.llm.common import slices, small_batches, text_bytes, written
 from brokerlake.llm.pieces import PieceModel
 
 MARK = "▁"
@@ -315,6 +315,7 @@ def lattice_scores(docs: DataFrame, training: Column, model_path: str, id_col: s
     Words are counted per block of texts first, so a shuffle gets a word once per block, and each
     block gets back the counts and probabilities of its own words alone.
     """
+    small_batches(docs.sparkSession)
     kind, kinds = sorts_of_text(docs, training, sort_col)
     each = [f"n{k}" for k in range(kinds)]
     blocks = word_blocks(docs, id_col, text_col, kind, kinds)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from brokerlake.llm.common import slices, text_bytes
+from brokerlake.llm.common import slices, small_batches, text_bytes
 
 WEIGHTS = 2048
 SHAPES = 64  # of them the last ones are for length and compressibility
@@ -115,6 +115,7 @@ def graded(docs: DataFrame, model: GradeModel, text_col: str = "text", grade: in
 
     A null text counts as empty. A column of `docs` that has one of the two names is replaced.
     """
+    small_batches(docs.sparkSession)
     added = [f"{prefix}_grade", f"{prefix}_chance"]
     rows = docs.drop(*added)
     text_at = rows.columns.index(text_col)

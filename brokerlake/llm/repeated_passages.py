@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from brokerlake.llm.common import bucketed, slices, written
+from brokerlake.llm.common import bucketed, slices, small_batches, written
 from brokerlake.llm.suffix_array import suffix_array
 
 SEED = 16
@@ -223,6 +223,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Rows are held in blocks of a few megabytes. A block sends each of its seeds once, however many
     of its texts hold it, and gets back only the answers to its own pieces.
     """
+    small_batches(docs.sparkSession)
     if length < 2 * SEED:
         raise ValueError("length must be at least 32")
     rows = docs.drop(result)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from brokerlake.llm.common import slices, text_bytes, written
+from brokerlake.llm.common import slices, small_batches, text_bytes, written
 from brokerlake.llm.components import components, spanning_links
 
 HASH_SEED = 42
@@ -145,6 +145,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     other. A row without an id gets the component of its fingerprint, or null if no row with an id
     has that fingerprint; it links nothing itself. Repeated ids keep one row each per input row.
     """
+    small_batches(docs.sparkSession)
     prints = written(fingerprints(docs, id_col, text_col, words_per_shingle))
     nodes = written(prints.where("id is not null").groupBy("fp").agg(F.min("id").alias("node")))
     roots = components(near_links(nodes, max_bits))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brokerlake.llm.common import slices, written
+from brokerlake.llm.common import slices, small_batches, written
 from brokerlake.llm.pieces import PartEncoder
 from brokerlake.llm.wavelet import WaveletMatrix
 
@@ -37,6 +37,7 @@ def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str =
     `WaveletMatrix`; `ids` are its documents and `ends` their ends in it. Files are ordered by
     (part, first). The rows are Parquet, so that any store Spark writes to can hold them.
     """
+    small_batches(docs.sparkSession)
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = byte_encoder(tokenizer_path), TaskContext.get().partitionId()
         ids: list[int | None] = []
