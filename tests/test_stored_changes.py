@@ -154,3 +154,14 @@ def test_consolidated_rows(spark):
     assert sorted((r.source_file, r.datum, r.loaded_at) for r in kept.fillna("").collect()) == sorted(
         [("c", "2024-01-02", T0 + HOUR), ("c", "2024-01-02", T0 + 3 * HOUR), ("b", "", T0 + 4 * HOUR), ("a", "only", T0 + HOUR)])
     assert sorted(consolidate_exports(kept).collect(), key=repr) == sorted(kept.collect(), key=repr)
+
+
+def test_every_report_reads_the_stored_lake(spark, loaded):
+    from brokerlake.__main__ import REPORTS
+
+    lake = loaded[0]
+    views = {**published_views(lake), "transactions": read_bronze(lake).drop("batch_id")}
+    found = {name: report(views) for name, report in REPORTS.items()}
+    assert {"gold_weekly_performance", "load_reconciliation"} <= found.keys() and all(df.columns for df in found.values())
+    assert sum(r.staged_rows for r in found["load_reconciliation"].collect()) == 7
+    assert sum(r.n_trades for r in found["gold_weekly_performance"].collect()) == 5
