@@ -65,6 +65,9 @@ class PieceEncoder:
             raise ValueError("the model doesn't treat words apart")
         self.tokenizer = rebuild(model)
         self.original = SentencePieceProcessor(model_file=path)
+        # Text of the pieces that stand for themselves; the others get a character that no text holds.
+        visible = model.visible()
+        self.plain = [p.replace(MARK, " ") if p in visible else "\uffff" for p in model.pieces]
 
     def __call__(self, texts: list[str]) -> tuple[list[list[int]], list[int]]:
         """Ids of the stretches of all texts, and the number of stretches of each text."""
@@ -76,9 +79,17 @@ class PieceEncoder:
         return ids, [len(found) for found in cut]
 
     def returns(self, texts: list[str], ids: list[list[int]], counts: list[int]) -> list[bool]:
-        """Whether each text comes back when its ids are decoded."""
-        back = iter(self.tokenizer.decode_batch(ids, skip_special_tokens=False))
-        return [" ".join(islice(back, n)) == text for text, n in zip(texts, counts, strict=True)]
+        """Whether each text comes back when its ids are decoded.
+
+        A text whose pieces simply join to it does; only the others, such as those with characters
+        written as bytes, go through the tokenizer's decoder.
+        """
+        parts, found = iter(ids), []
+        for text, n in zip(texts, counts, strict=True):
+            own = list(islice(parts, n))
+            joined = "".join(map(self.plain.__getitem__, chain.from_iterable(own)))
+            found.append(joined[1:] == text or " ".join(self.tokenizer.decode_batch(own, skip_special_tokens=False)) == text)
+        return found
 
 
 def stretches(text: str, size: int = 1 << 14) -> list[str]:
