@@ -65,9 +65,10 @@ class PieceEncoder:
             raise ValueError("the model doesn't treat words apart")
         self.tokenizer = rebuild(model)
         self.original = SentencePieceProcessor(model_file=path)
-        # Text of the pieces that stand for themselves; the others get a character that no text holds.
-        visible = model.visible()
-        self.plain = [p.replace(MARK, " ") if p in visible else "\uffff" for p in model.pieces]
+        # Text of the pieces that stand for themselves, ASCII bytes included; the others get a character
+        # that no text holds.
+        visible, ascii_bytes = model.visible(), {f"<0x{b:02X}>": chr(b) for b in range(128)}
+        self.plain = [p.replace(MARK, " ") if p in visible else ascii_bytes.get(p, "\uffff") for p in model.pieces]
 
     def __call__(self, texts: list[str]) -> tuple[list[list[int]], list[int]]:
         """Ids of the stretches of all texts, and the number of stretches of each text."""
