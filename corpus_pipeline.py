@@ -19,10 +19,18 @@ from brokerlake.llm.simhash import near_duplicate_groups
 from brokerlake.sources.tables import read_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """`name`, longer by underscores until no column of `docs` begins with it."""
+    while any(c.lower().startswith(name) for c in docs.columns):
+        name += "_"
+    return name
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likelier poor than good by the graded ratings."""
     model = ordinal.train(docs, grades(spark, folder))
-    return ordinal.graded(docs, model).where("quality_chance >= 0.5").select(*docs.columns)
+    prefix = free_name(docs, "quality")
+    return ordinal.graded(docs, model, prefix=prefix).where(F.col(f"{prefix}_chance") >= 0.5).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +41,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in earlier documents; documents of which nothing is left go."""
-    cut = cut_repeats(docs, result="cut_", whole_characters=True)
-    left = cut.where((F.octet_length("cut_.kept") > 0) | (F.col("cut_.n_bytes") == 0))
-    text = F.when(F.size("cut_.spans") > 0, F.col("cut_.kept").cast("string")).otherwise(F.col("text"))
-    changed = left.withColumn("text", text)
+    name = free_name(docs, "cut")
+    cut = cut_repeats(docs, result=name, whole_characters=True)
+    kept, was_cut = F.col(f"{name}.kept"), F.size(f"{name}.spans") > 0
+    left = cut.where((F.octet_length(kept) > 0) | (F.col(f"{name}.n_bytes") == 0))
+    changed = left.withColumn("text", F.when(was_cut, kept.cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("cut_.spans") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withColumn("n_chars", F.when(was_cut, n_chars).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
 
 
