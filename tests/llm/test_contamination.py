@@ -40,6 +40,14 @@ def test_edited_copies_and_partial_quotes_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in contaminated(table, items).collect()} == {(1, 10), (2, 10), (3, 10), (5, 11)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    question = "日本で一番高い山の名前は何ですか"
+    texts = {1: "They asked: WHO wrote hamlet?", 2: "who wrote it, hamlet", 3: f"昨日の試験に{question}と書いてあった", 4: "昨日は天気がよかった", 5: "hamlet", 6: "Is it so? Who wrote Hamlet"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, question), (3, "?!"), (4, ""), (5, "so who")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(1, 1), (6, 1), (3, 2), (6, 5)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
