@@ -1,7 +1,8 @@
 """Command line: `python -m brokerlake <command> ...`.
 
     load        --landing DIR --lake DIR --rules PATH     bronze load, then silver when needed
-    refresh     --landing DIR --lake DIR --rules PATH     load, then refresh gold and name all tables
+    refresh     --landing DIR --lake DIR --rules PATH     load, then update gold and name all tables
+    update      --lake DIR --rules PATH                   update silver and gold after loads and name all tables
     backfill    --landing DIR --lake DIR --batch-files N  bronze load in batches of N files
     silver      --lake DIR --rules PATH                   silver load of pending bronze batches
     reload      --landing DIR --lake DIR --rules PATH     replace rows of loaded files that were edited
@@ -50,7 +51,7 @@ REPORTS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="brokerlake")
-    parser.add_argument("command", choices=["load", "refresh", "backfill", "silver", "reload", "withdraw", "reclassify", "compact", "history", "report"])
+    parser.add_argument("command", choices=["load", "refresh", "update", "backfill", "silver", "reload", "withdraw", "reclassify", "compact", "history", "report"])
     parser.add_argument("--landing")
     parser.add_argument("--lake", required=True)
     parser.add_argument("--rules")
@@ -73,6 +74,8 @@ def main(argv: list[str] | None = None) -> None:
         run_full_load(spark, args.landing, lake, spark.read.parquet(args.rules), now).show()
     elif args.command == "refresh":
         catalog.refresh_reports(spark, args.landing, lake, spark.read.parquet(args.rules), now).show()
+    elif args.command == "update":
+        catalog.update_changed_reports(spark, lake, spark.read.parquet(args.rules)).show(truncate=False)
     elif args.command == "reload":
         rows = revise.reload_edited_files(spark, args.landing, lake, spark.read.parquet(args.rules), now)
         rows.groupBy("source_file").count().show(truncate=False)

@@ -7,7 +7,7 @@ account or month only ever ships one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.schemas import MONEY
@@ -38,6 +38,23 @@ def gold_monthly_performance(trades: DataFrame) -> DataFrame:
     )
 
 
+def restated_months(trades: DataFrame) -> DataFrame:
+    """Months already reported that a later load changed, with their figures before and after it.
+
+    Rows with the same load time are one load. The window runs over one row per group and load.
+    """
+    keys = ("account", "transaction_currency", "month")
+    loads = trades.groupBy("loaded_at", *keys[:2], month_of("transaction_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("trades"), money_sum("result").alias("result"), money_sum("fee").alias("fees")
+    )
+    so_far = Window.partitionBy(*keys).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
+    figures = {name: F.sum(name).over(so_far) for name in ("trades", "result", "fees")}
+    after = loads.withColumns({f"{name}_after": total.cast(loads.schema[name].dataType) for name, total in figures.items()})
+    before = {name: (F.col(f"{name}_after") - F.col(name)).cast(loads.schema[name].dataType).alias(f"{name}_before") for name in figures}
+    columns = [c for name in figures for c in (before[name], f"{name}_after")]
+    return after.select("loaded_at", *keys, *columns).where("trades_before > 0")
+
+
 def converted_performance(trades: DataFrame, currency: str = "SEK") -> DataFrame:
     """Monthly performance per account in one currency, each trade converted by its own exported rate.
 
@@ -101,3 +118,21 @@ FROM staged_trades
 GROUP BY ALL
 """
 )
+
+# The same for restated months: every load with trades of a group looks up the loads before it.
+RESTATED_MONTHS_SQL = _with_staging(
+    """,
+loads AS (
+  SELECT loaded_at, account, transaction_currency, strftime(transaction_date, '%Y-%m') AS month,
+         count(*) AS n, coalesce(sum(result), 0) AS result, coalesce(sum(fee), 0) AS fee
+  FROM staged_trades GROUP BY ALL
+)
+SELECT a.loaded_at, a.account, a.transaction_currency, a.month,
+       CAST(sum(b.n) AS BIGINT), CAST(sum(b.n) + a.n AS BIGINT),
+       sum(b.result), sum(b.result) + a.result, sum(b.fee), sum(b.fee) + a.fee
+FROM loads a JOIN loads b
+  ON b.loaded_at < a.loaded_at AND a.account IS NOT DISTINCT FROM b.account
+ AND a.transaction_currency IS NOT DISTINCT FROM b.transaction_currency AND a.month IS NOT DISTINCT FROM b.month
+GROUP BY a.loaded_at, a.account, a.transaction_currency, a.month, a.n, a.result, a.fee
+"""
+)

@@ -6,7 +6,7 @@ followed by a window over the already-reduced rows, so no raw fact row is ever s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.text import is_trade, trade_side, type_key
@@ -20,6 +20,12 @@ def _not_null(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
+def fee_ratio() -> Column:
+    """Fees as a share of what was bought and sold, NULL without volume."""
+    volume = F.col("bought") + F.col("sold")
+    return F.when(volume != 0, F.col("fees").cast("double") / volume.cast("double"))
+
+
 def monthly_turnover(trades: DataFrame) -> DataFrame:
     t = _not_null(trades, "account", "transaction_currency", "transaction_date").withColumn(
         "side", trade_side(F.col("transaction_type"))
@@ -32,10 +38,7 @@ def monthly_turnover(trades: DataFrame) -> DataFrame:
         money_sum(F.when(sell, F.col("amount"))).alias("sold"),
         money_sum("fee").alias("fees"),
     )
-    volume = F.col("bought") + F.col("sold")
-    return agg.withColumn(
-        "fee_ratio", F.when(volume != 0, F.col("fees").cast("double") / volume.cast("double"))
-    )
+    return agg.withColumn("fee_ratio", fee_ratio())
 
 
 def cash_flow_monthly(cash: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Each table is a catalog view over the batches that the lake's commit log names, so queries see every
 table of a load or none of it. Views live as long as the catalog: with a metastore, every later
 session and application reads them; without one, `register_layers` sets them up again from the log.
-Gold reports are stored tables, refreshed by `refresh_reports`. `register_views` offers the same tables
+Gold reports are stored tables, updated by `refresh_reports` and `update_changed_reports`. `register_views` offers the same tables
 as temporary views of one session, with gold reports computed when read.
 """
 
@@ -15,63 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brokerlake.operators import gold, model, reports
+from brokerlake.operators import gold, model
 from brokerlake.plans.bronze_load import FILES_SCHEMA, read_bronze, read_ledger
 from brokerlake.plans.full_load import run_full_load
-from brokerlake.plans.silver_load import SILVER_TABLES, TABLE_SCHEMAS, published_views, read_silver
+from brokerlake.plans.gold_tables import report_schemas, stored_query, update_gold
+from brokerlake.plans.silver_load import SILVER_TABLES, TABLE_SCHEMAS, read_silver, silver_load
 from brokerlake.schemas import BRONZE_SCHEMA
 from brokerlake.sources.lake import BRONZE, GOLD, SILVER, Lake
 
 STORED = {BRONZE: {"transactions": BRONZE_SCHEMA, "files": FILES_SCHEMA}, SILVER: {t: TABLE_SCHEMAS[t] for t in SILVER_TABLES}}
 
-GOLD_REPORTS = [
-    "gold_monthly_performance", "gold_instrument_performance", "gold_weekly_performance", "monthly_turnover", "cash_flow_monthly",
-    "account_summary", "weekday_activity", "top_instruments_by_result",
-]
-
-
-def gold_reports(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """The gold reports over the published silver, by name."""
-    silver = published_views(lake)
-    trades, dim = silver["fact_trades"], silver["dim_instrument"]
-    days = trades.agg(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last")).first()
-    calendar = model.dim_date(spark, days.first or dt.date(2000, 1, 1), days.last or dt.date(2000, 1, 1))
-    return {
-        "gold_monthly_performance": gold.gold_monthly_performance(trades),
-        "gold_instrument_performance": gold.gold_instrument_performance(trades, dim),
-        "gold_weekly_performance": gold.gold_weekly_performance(trades, calendar),
-        "monthly_turnover": reports.monthly_turnover(trades),
-        "cash_flow_monthly": reports.cash_flow_monthly(silver["fact_cash_movements"]),
-        "account_summary": reports.account_summary(silver["stg_transactions"]),
-        "weekday_activity": gold.weekday_activity(trades, calendar),
-        "top_instruments_by_result": reports.top_instruments_by_result(trades, dim),
-    }
-
-
-def refresh_gold(spark: SparkSession, lake: Lake) -> None:
-    """Store all gold reports anew and publish them together, if silver changed since the last time."""
-    through = max(lake.committed_ids(SILVER), default=-1)
-    if through <= max((c["silver_through"] for c in lake.commits(GOLD)), default=-1):
-        return
-    batch_id = lake.next_batch_id(GOLD)
-    lake.begin(GOLD, batch_id)
-    found = gold_reports(spark, lake)
-    for name, report in found.items():
-        lake.write(GOLD, name, report, batch_id)
-    lake.commit(GOLD, {"batch_id": batch_id, "silver_through": through, "replaces": lake.replaced(GOLD, list(found))})
-
-
-def _view(spark: SparkSession, lake: Lake, layer: str, table: str, schema: T.StructType) -> None:
-    """Create or replace the catalog view of one table over its current batches."""
+
+def _name(spark: SparkSession, layer: str, table: str, query: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {query}")
+
+
+def _table_query(lake: Lake, layer: str, table: str, schema: T.StructType) -> str:
+    """SQL text that reads one table from its current batches."""
     path, live = lake.path(layer, table), lake.live(layer, table)
     if live and lake.exists(path):
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         batches, attempts = ", ".join(map(str, live)), ", ".join(f"'{a}'" for a in live.values())
-        query = f"SELECT {columns} FROM parquet.`{path}` WHERE batch_id IN ({batches}) AND attempt IN ({attempts})"
-    else:
-        query = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema) + " WHERE false"
-    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {query}")
+        return f"SELECT {columns} FROM parquet.`{path}` WHERE batch_id IN ({batches}) AND attempt IN ({attempts})"
+    return "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema) + " WHERE false"
 
 
 def register_layers(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -83,28 +50,37 @@ def register_layers(spark: SparkSession, lake: Lake) -> DataFrame:
     names = []
     for layer, tables in STORED.items():
         for table, schema in tables.items():
-            _view(spark, lake, layer, table, schema)
+            _name(spark, layer, table, _table_query(lake, layer, table, schema))
             column = table if layer == SILVER else "rows" if table == "transactions" else "files"
             names.append((layer, table, lake.total(layer, table, column)))
-    latest = lake.commits(GOLD)[-1:]
-    for record in latest:
-        for table in GOLD_REPORTS:
-            stored = spark.read.parquet(f"{lake.path(GOLD, table)}/batch_id={record['batch_id']}/attempt={record['attempt']}")
-            _view(spark, lake, GOLD, table, stored.schema)
-            names.append((GOLD, table, stored.count()))
+    if lake.commits(GOLD):
+        for table, schema in report_schemas(lake).items():
+            _name(spark, GOLD, table, stored_query(lake, table, schema))
+            names.append((GOLD, table, spark.table(f"{GOLD}.{table}").count()))
     return spark.createDataFrame(names, "layer string, table_name string, rows long")
 
 
 def refresh_reports(spark: SparkSession, landing_folder: str, lake: Lake, rules: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Load new exports, update silver, refresh gold, and name all tables; returns their row counts.
+    """Load new exports, update silver and gold, and name all tables; returns their row counts.
 
     Any failure is raised again; what was committed before it stays.
     """
     run_full_load(spark, landing_folder, lake, rules, loaded_at)
-    refresh_gold(spark, lake)
+    update_gold(lake)
     return register_layers(spark, lake)
 
 
+def update_changed_reports(spark: SparkSession, lake: Lake, rules: DataFrame) -> DataFrame:
+    """Bring silver in line with the loads since the last time, then the stored reports, and name all tables.
+
+    Returns per report how many of its rows were added, changed and left as they were.
+    """
+    silver_load(spark, lake, rules)
+    counts = update_gold(lake)
+    register_layers(spark, lake)
+    return counts
+
+
 GOLD_VIEWS = ["gold_monthly_performance", "gold_instrument_performance", "gold_weekly_performance"]
 
 

@@ -87,6 +87,9 @@ def weekday_activity(spark: SparkSession, folder: str) -> DataFrame:
     return gold.weekday_activity(v.trades_unlinked, v.calendar())
 
 
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.restated_months(_views(spark, folder, False).trades_unlinked)
+
 
 def monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_turnover(_views(spark, folder).trades_unlinked)

@@ -3,12 +3,13 @@
 import pytest
 
 from brokerlake.operators import silver_sql as S
-from brokerlake.operators.gold import GOLD_MONTHLY_PERFORMANCE_SQL
+from brokerlake.operators.gold import GOLD_MONTHLY_PERFORMANCE_SQL, RESTATED_MONTHS_SQL
 from brokerlake.plans import table_queries as q
 from helpers import as_bag, duck, rows_of
 
 CASES = {
     "gold_monthly_performance": GOLD_MONTHLY_PERFORMANCE_SQL,
+    "restated_months": RESTATED_MONTHS_SQL,
     "classify_instruments": S.CLASSIFY_INSTRUMENTS_SQL,
     "dim_instrument": S.DIM_INSTRUMENT_SQL,
     "gold_instrument_performance": S.GOLD_INSTRUMENT_PERFORMANCE_SQL,

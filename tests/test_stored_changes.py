@@ -11,6 +11,7 @@ from brokerlake.operators.quality import consolidate_exports
 from brokerlake.plans import catalog, maintain, revise
 from brokerlake.plans.bronze_load import edited_file_report, incremental_bronze_load, load_listed_files, read_bronze, read_ledger
 from brokerlake.plans.full_load import run_full_load
+from brokerlake.plans.gold_tables import read_gold, update_gold
 from brokerlake.plans.silver_load import assert_silver_laws, published_views, silver_load
 from brokerlake.schemas import RAW_COLUMNS
 from brokerlake.sources.lake import BRONZE, Lake
@@ -94,7 +95,8 @@ def test_new_rules_reach_stored_instruments(spark, loaded):
     assert changed == {"BULL GULD X5 ALFA": ("Gold", None), "BOLAG 2": ("Share", None)}
     assert revise.reclassify_dimension(lake, revised).collect() == []
     assert sorted(r.instrument_key for r in published_views(lake)["dim_instrument"].collect()) == [1, 2, 3]
-    found = {r.asset for r in catalog.gold_reports(spark, lake)["gold_instrument_performance"].collect()}
+    update_gold(lake)
+    found = {r.asset for r in read_gold(lake, "gold_instrument_performance").collect()}
     assert found == {"Gold", "Share", "Oil"}
 
 
