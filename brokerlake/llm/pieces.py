@@ -28,27 +28,44 @@ def parts(text: str) -> list[str]:
     return _CUT.split(text)
 
 
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+class Recent:
+    """Values by key. Once over `most` keys came in, those not asked for since the last time are forgotten."""
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], most: int):
+        self.compute, self.most = compute, most
+        self.now: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def __call__(self, keys: list[str]) -> list[bytes]:
+        """The values of distinct keys; unknown ones are computed together."""
+        if len(self.now) > self.most:
+            self.now, self.before = {}, self.now
+        found = list(map(self.now.get, keys))
+        late = [i for i, value in enumerate(found) if value is None]
+        for i in late:
+            found[i] = self.before.get(keys[i])
+        new = [i for i in late if found[i] is None]
+        for i, value in zip(new, self.compute([keys[i] for i in new]), strict=True):
+            found[i] = value
+        self.now.update((keys[i], found[i]) for i in late)
+        return found
+
+
 class PartEncoder:
     """Token ids of texts, by way of remembered parts.
 
-    encode: ids of each of a list of parts, given with the space that precedes them if any.
-    spaced: whether the first part of a text must be encoded without a leading space.
+    first: ids of each of a list of parts that begin a text, as little-endian unsigned 32-bit integers.
+    later: the same for parts that follow a space, which is to be encoded with them.
     whole: texts that hold one of these strings are encoded in one part.
-    most: remembered parts; beyond it the memory is emptied.
+    most: parts that come in before unused ones are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spaced: bool, whole: list[str] = (), most: int = 200_000):
-        self.encode, self.spaced, self.whole, self.most = encode, spaced, [w for w in whole if w], most
-        self.known: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-
-    def _ids(self, known: dict[str, bytes], words: list[str], lead: str) -> list[bytes]:
-        """Ids of distinct words as little-endian unsigned 32-bit integers."""
-        if len(known) + len(words) > self.most:
-            known.clear()
-        new = [w for w in words if w and w not in known]
-        known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode([lead + w for w in new])), strict=True))
-        return [known[w] if w else b"" for w in words]
+    def __init__(self, first: Callable[[list[str]], list[bytes]], later: Callable[[list[str]], list[bytes]], whole: list[str], most: int):
+        self.first, self.later, self.whole = Recent(first, most // 8), Recent(later, most), [w for w in whole if w]
 
     def _parts(self, texts: pa.Array) -> pa.ListArray:
         """The parts of each text; most texts are cut by Arrow, those with irregular spaces one by one."""
@@ -72,17 +89,16 @@ class PartEncoder:
         offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         words = parts.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
-        if self.spaced:
-            heads = parts.flatten().take(pa.array(offsets[:-1])).dictionary_encode()
-            later = np.ones(len(codes), bool)
-            later[offsets[:-1]] = False
-            # Only words that stand behind a space are encoded with one.
-            used, codes[later] = np.unique(codes[later], return_inverse=True)
-            ids = self._ids(self.known, words.dictionary.take(pa.array(used)).to_pylist(), " ")
-            codes[offsets[:-1]] = heads.indices.to_numpy() + len(ids)
-            ids += self._ids(self.first, heads.dictionary.to_pylist(), "")
-        else:
-            ids = self._ids(self.known, words.dictionary.to_pylist(), "")
+        heads = parts.flatten().take(pa.array(offsets[:-1])).dictionary_encode()
+        later = np.ones(len(codes), bool)
+        later[offsets[:-1]] = False
+        # Only words that stand behind a space are encoded with one.
+        used = np.zeros(len(words.dictionary), bool)
+        used[codes[later]] = True
+        ids = self.later(_strings(words.dictionary.filter(pa.array(used))))
+        codes = (np.cumsum(used) - 1)[codes]
+        codes[offsets[:-1]] = heads.indices.to_numpy() + len(ids)
+        ids += self.first(_strings(heads.dictionary))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
         lengths = sizes[codes]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,28 @@ def byte_encoder(path: str) -> PartEncoder:
     tokenizer = Tokenizer.from_file(path)
     # Strings of special tokens are found anywhere in a text, also across parts.
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return PartEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], True, special, 300_000)
+    spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def alone(words: list[str]) -> list[bytes]:
+        return [ids.tobytes() for ids in encode(words)]
+
+    def together(words: list[str]) -> list[bytes]:
+        """Ids of words behind a space, encoded as running text and cut where a token begins with a space."""
+        groups = [words[i : i + 256] for i in range(0, len(words), 256)]
+        found: list[bytes] = []
+        for group, ids in zip(groups, encode([f" {' '.join(g)}" for g in groups]), strict=True):
+            starts = np.flatnonzero(spaced[ids])
+            if len(starts) == len(group):
+                data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                found += [data[a:b] for a, b in pairwise(cuts)]
+            else:  # some word has a space of its own
+                found += alone([f" {word}" for word in group])
+        return found
+
+    return PartEncoder(alone, together, special, 200_000)
 
 
 def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from brokerlake.llm.piece_tokens import decode_pieces, encode_pieces, encoder
-from brokerlake.llm.pieces import PieceModel, parts
+from brokerlake.llm.pieces import PieceModel, Recent, parts
 from brokerlake.llm.token_counts import MARK, UnigramCounter, token_counts
 from brokerlake.llm.token_files import byte_encoder, token_files, token_index
 from brokerlake.llm.wavelet import WaveletMatrix
@@ -45,6 +45,24 @@ def test_byte_pairs_by_parts_equal_whole_texts(folder):
             assert own.tolist() == whole.encode(t or "", add_special_tokens=False).ids, t
 
 
+def test_running_text_equals_words_alone(folder):
+    path = f"{folder}/byte_bpe_50k.json"
+    whole = Tokenizer.from_file(path)
+    rng = np.random.default_rng(5)
+    ends = ["", ".", "\n", "\nNext", " \t", "  two", "'s", "é", "\u3000"]
+    texts = ["x " + " ".join(f"w{rng.integers(900)}{ends[rng.integers(len(ends)) if i % 40 == 0 else 0]}" for i in range(700)) for _ in range(5)]
+    ids, at = byte_encoder(path)(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, at[:-1])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_only_unused_words_are_forgotten():
+    asked = []
+    recent = Recent(lambda new: asked.extend(new) or [w.upper().encode() for w in new], 2)
+    for words in (["a", "b", "c"], ["a", "d"], ["e", "f"], ["a", "b"], ["b"]):
+        assert recent(words) == [w.upper().encode() for w in words]
+    assert asked == ["a", "b", "c", "d", "e", "f", "b"]
+
+
 def test_piece_ids_equal_sentencepiece(spark, docs, folder):
     path = f"{folder}/piece_bpe_32k.model"
     original = SentencePieceProcessor(model_file=path)
