@@ -16,6 +16,9 @@ from brokerlake.operators.reports import daily_trade_prices
 from brokerlake.operators.timeseries import position_history
 
 UNITS = "decimal(20,4)"
+LEDGER_KEYS = ("account", "instrument_key", "transaction_currency")
+LOT = "struct<transaction_date: date, bought: bigint, paid: double>"
+SALE = "struct<transaction_date: date, sold: bigint, received: double>"
 
 
 def month_end_portfolio_value(trades: DataFrame, dim: DataFrame) -> DataFrame:
@@ -48,21 +51,20 @@ def month_end_portfolio_value(trades: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def average_cost_results(trades: DataFrame) -> DataFrame:
-    """Realized results by average cost, and what the current holdings cost.
+def trading_days(trades: DataFrame) -> DataFrame:
+    """What each account bought and sold of an instrument per currency and day.
 
-    `trades` are trade facts with `units`, the unsigned quantity to four decimals. A day's buys come
-    before its sells; sold units that no earlier buy explains are counted as unmatched.
+    `trades` are trade facts with `units`, the unsigned quantity to four decimals. `bought` and `sold`
+    count ten-thousandths of a unit, so that holdings end at exactly 0.
     """
-    keys = ["account", "instrument_key", "transaction_currency"]
-    whole = trades.dropna(subset=[*keys, "transaction_date", "amount", "units"]).where("units != 0")
+    whole = trades.dropna(subset=[*LEDGER_KEYS, "transaction_date", "amount", "units"]).where("units != 0")
     buy = trade_side(F.col("transaction_type")) == "buy"
-    count = (F.col("units") * 10_000).cast("bigint")  # whole numbers, so that holdings end at exactly 0
+    count = (F.col("units") * 10_000).cast("bigint")
 
     def total(value: Column, when: Column) -> Column:
         return F.coalesce(F.sum(F.when(when, value)), F.lit(0))
 
-    days = whole.groupBy(*keys, "transaction_date").agg(
+    return whole.groupBy(*LEDGER_KEYS, "transaction_date").agg(
         total(count, buy).cast("bigint").alias("bought"),
         total(-F.col("amount"), buy).cast("double").alias("paid"),
         total(count, ~buy).cast("bigint").alias("sold"),
@@ -70,6 +72,59 @@ def average_cost_results(trades: DataFrame) -> DataFrame:
         F.sum("result").alias("result"),
     )
 
+
+def as_units(count: Column) -> Column:
+    return (count.cast(UNITS) / 10_000).cast(UNITS)
+
+
+def holding_periods(trades: DataFrame) -> DataFrame:
+    """Every sale with the purchases it closes, oldest first: how long units were kept, and what they earned.
+
+    The n-th unit that a sale finds in stock is the n-th unit bought. So the purchases and the matched
+    sales of an account both divide one line of units, and each stretch between two neighbouring ends
+    belongs to one purchase and one sale. Units sold without being held give no row.
+
+    `trades` as in `trading_days`; a day's purchases come before its sales.
+    """
+    by_day = Window.partitionBy(*LEDGER_KEYS).orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = trading_days(trades).withColumn("all_bought", F.sum("bought").over(by_day)).withColumn("net", F.col("all_bought") - F.sum("sold").over(by_day))
+    # What sales asked for beyond the stock never left it: the lowest point of the net sum below 0.
+    held = F.col("net") - F.least(F.lit(0), F.min("net").over(by_day))
+    days = days.withColumn("all_matched", F.col("all_bought") - held)
+    matched = F.col("all_matched") - F.lag("all_matched", 1, 0).over(Window.partitionBy(*LEDGER_KEYS).orderBy("transaction_date"))
+
+    lot = F.when(F.col("bought") > 0, F.struct("transaction_date", "bought", "paid"))
+    sale = F.when(F.col("matched") > 0, F.struct("transaction_date", "sold", "received"))
+    ends = F.array(
+        F.struct(F.col("all_bought").alias("end"), lot.alias("lot"), F.lit(None).cast(SALE).alias("sale")),
+        F.struct(F.col("all_matched").alias("end"), F.lit(None).cast(LOT).alias("lot"), sale.alias("sale")),
+    )
+    line = days.withColumn("matched", matched).select(*LEDGER_KEYS, F.inline(ends)).where("lot is not null or sale is not null")
+    line = line.groupBy(*LEDGER_KEYS, "end").agg(F.max("lot").alias("lot"), F.max("sale").alias("sale"))
+    # From the last unit back to the first, the purchase or sale that a stretch lies in was met before it.
+    back = Window.partitionBy(*LEDGER_KEYS).orderBy(F.desc("end"))
+    met = back.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = line.select(
+        *LEDGER_KEYS, (F.col("end") - F.lead("end", 1, 0).over(back)).alias("count"),
+        F.last("lot", ignorenulls=True).over(met).alias("lot"), F.last("sale", ignorenulls=True).over(met).alias("sale"),
+    )
+    return stretches.where("sale is not null").select(
+        *LEDGER_KEYS, F.col("lot.transaction_date").alias("buy_date"), F.col("sale.transaction_date").alias("sell_date"),
+        as_units(F.col("count")).alias("units"),
+        (F.col("lot.paid") * (F.col("count") / F.col("lot.bought"))).alias("cost"),
+        (F.col("sale.received") * (F.col("count") / F.col("sale.sold"))).alias("proceeds"),
+        F.datediff("sale.transaction_date", "lot.transaction_date").alias("days_held"),
+    )
+
+
+def average_cost_results(trades: DataFrame) -> DataFrame:
+    """Realized results by average cost, and what the current holdings cost.
+
+    `trades` as in `trading_days`. A day's buys come before its sells; sold units that no earlier buy
+    explains are counted as unmatched.
+    """
+    days = trading_days(trades)
+
     def next_day(now: Column, day: Column) -> Column:
         holding, cost = now["held"] + day["bought"], now["cost"] + day["paid"]
         matched = F.least(day["sold"], holding)
@@ -83,13 +138,13 @@ def average_cost_results(trades: DataFrame) -> DataFrame:
     none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
     start = F.struct(none.alias("held"), zero.alias("cost"), none.alias("matched"), none.alias("unmatched"), zero.alias("proceeds"), zero.alias("of_sold"))
     in_order = F.array_sort(F.collect_list(F.struct("transaction_date", "bought", "paid", "sold", "received")))
-    ended = days.groupBy(*keys).agg(in_order.alias("days"), money_sum("result").alias("exported_result")).withColumn("end", F.aggregate("days", start, next_day))
+    ended = days.groupBy(*LEDGER_KEYS).agg(in_order.alias("days"), money_sum("result").alias("exported_result")).withColumn("end", F.aggregate("days", start, next_day))
 
     def units(name: str) -> Column:
-        return (F.col(f"end.{name}").cast(UNITS) / 10_000).cast(UNITS)
+        return as_units(F.col(f"end.{name}"))
 
     return ended.select(
-        *keys, units("held").alias("held_units"), F.col("end.cost").alias("held_cost"),
+        *LEDGER_KEYS, units("held").alias("held_units"), F.col("end.cost").alias("held_cost"),
         units("matched").alias("matched_units"), units("unmatched").alias("unmatched_units"),
         F.col("end.proceeds").alias("proceeds"), F.col("end.of_sold").alias("cost_of_sold"),
         (F.col("end.proceeds") - F.col("end.of_sold")).alias("computed_result"), "exported_result",

@@ -160,10 +160,19 @@ def month_end_portfolio_value(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.month_end_portfolio_value(v.report_trades, v.dim_instrument)
 
 
-def average_cost_results(spark: SparkSession, folder: str) -> DataFrame:
+def _trades_with_units(spark: SparkSession, folder: str) -> DataFrame:
     v = _views(spark, folder)
     staged = stg.stage_transactions(v.bronze, with_ids=False, more={"units": F.abs(rounded(F.col("antal"), 4))})
-    return holdings.average_cost_results(model.fact_trades(staged, v.dim_instrument, "units"))
+    return model.fact_trades(staged, v.dim_instrument, "units")
+
+
+def average_cost_results(spark: SparkSession, folder: str) -> DataFrame:
+    return holdings.average_cost_results(_trades_with_units(spark, folder))
+
+
+def holding_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the purchases it closes, oldest first."""
+    return holdings.holding_periods(_trades_with_units(spark, folder))
 
 
 def merge_split_instruments(spark: SparkSession, folder: str) -> DataFrame:
