@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from brokerlake.llm import repeated_passages
+from brokerlake.llm.common import bucketed
 from brokerlake.llm.repeated_passages import cut_repeats
 from brokerlake.llm.suffix_array import suffix_array
 
@@ -61,3 +63,25 @@ def test_odd_rows(spark):
     kept = sorted((r.doc_id or 0, len(r.cut.kept)) for r in cut_repeats(docs).collect())
     assert kept == [(0, len(text)), (5, len(text)), (5, len(text)), (7, 0), (8, 0)]
     assert cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_large_rows_are_stored_one_to_a_row_group(spark):
+    """A reader holds a row group's rows together, which are several megabytes each here."""
+    stored = bucketed(spark.range(40).coalesce(1).selectExpr("id % 2 AS block", "repeat('a', 50) AS rows"), "block")
+    groups = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in stored.inputFiles()]
+    assert sum(g.num_rows for g in groups) == sum(g.num_row_groups for g in groups) == 40
+
+
+def test_texts_of_many_blocks_in_one_task(spark, monkeypatch):
+    """A task that gets more blocks than it may hold lists of gives the same result."""
+    monkeypatch.setattr(repeated_passages, "TEXT_PER_BLOCK", 200)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    texts = {i: f"{i:04d} the same sixty characters stand in every one of these texts. {i:04d}" for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        found = {r.doc_id: r.cut.kept for r in cut_repeats(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    gone = slow_cut({i: t.encode() for i, t in texts.items()}, 50)
+    assert found == {i: bytes(b for b, g in zip(t.encode(), gone[i], strict=True) if not g) for i, t in texts.items()}
