@@ -158,3 +158,20 @@ def test_batches_in_name_order_equal_one_load(spark, scratch):
              .orderBy("batch_id").collect()]
     assert times == sorted(set(times))
     assert backfill_in_batches(spark, str(folder), stepwise, 2, T0).batches == []
+
+
+def test_batches_are_parsed_together_and_fail_alone(spark, scratch, monkeypatch):
+    from brokerlake.plans.full_load import backfill_in_batches
+
+    folder, parse, parsed = scratch / "in", landing.parse_files, []
+    for name in ("a.csv", "b.csv", "d.csv"):
+        write_export(folder, name, [HEADER, ROW, ROW])
+    write_export(folder, "c.csv", ["Datum;Konto", "2024-01-03;K1"])
+    monkeypatch.setattr(landing, "parse_files", lambda *args: parsed.append(args) or parse(*args))
+    lake = Lake(spark, str(scratch / "lake"))
+    report = backfill_in_batches(spark, str(folder), lake, 1, T0)
+    assert len(parsed) == 1
+    assert [names for names, _ in report.failed] == [["c.csv"]] and len(report.batches) == 3
+    rows = read_bronze(lake).orderBy("bronze_raw_id").select("bronze_raw_id", "source_file", "loaded_at").collect()
+    assert [r.bronze_raw_id for r in rows] == [1, 2, 3, 4, 5, 6]
+    assert [(r.source_file, (r.loaded_at - T0).seconds) for r in rows[::2]] == [("a.csv", 0), ("b.csv", 1), ("d.csv", 2)]
