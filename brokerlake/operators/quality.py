@@ -21,6 +21,11 @@ def _row_hash() -> F.Column:
     return F.xxhash64(*[F.col(c) for c in RAW_COLUMNS])
 
 
+def _row_key() -> list[F.Column]:
+    """128 bits that tell rows apart by their 13 fields, NULL equal to NULL: `_h` and `_g`."""
+    return [_row_hash().alias("_h"), F.xxhash64(*[F.col(c).isNull() for c in RAW_COLUMNS], *reversed(RAW_COLUMNS)).alias("_g")]
+
+
 def _repeated_candidates(bronze: DataFrame, min_count_col: str = "n") -> DataFrame:
     """Bronze rows whose field hash occurs at least twice."""
     hashed = bronze.withColumn("_h", _row_hash())
@@ -46,8 +51,7 @@ def consolidate_exports(bronze: DataFrame) -> DataFrame:
     loaded first, then the least name. Rows are told apart by 128-bit hashes, so only those move
     through the grouping; the rows themselves only meet the groups that several files share.
     """
-    key = [_row_hash().alias("_h"), F.xxhash64(*[F.col(c).isNull() for c in RAW_COLUMNS], *reversed(RAW_COLUMNS)).alias("_g")]
-    hashed = bronze.select("*", *key)
+    hashed = bronze.select("*", *_row_key())
     per_file = hashed.groupBy("_h", "_g", "source_file").agg(F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"))
     keeper = F.min_by(F.struct("source_file"), F.struct(-F.col("n"), "first", "source_file")).alias("keeper")
     shared = per_file.groupBy("_h", "_g").agg(F.count(F.lit(1)).alias("files"), keeper).where("files > 1")
@@ -61,19 +65,13 @@ def overlapping_exports(bronze: DataFrame) -> DataFrame:
     Row values are grouped by the set of files holding them. The set is identified by combinable
     aggregates (its size and two sums of independent file-name hashes), so no list of files is
     ever collected per row. Pairs are then formed once per distinct file set, and every pair
-    formed is a pair of the output.
+    formed is a pair of the output. Rows are told apart by 128-bit hashes, and only those and the
+    file names move, once.
     """
     named = bronze.where(F.col("source_file").isNotNull())
-    hf = named.select(_row_hash().alias("_h"), "source_file").distinct()
-    shared_hashes = hf.groupBy("_h").agg(F.count(F.lit(1)).alias("_nf")).where(F.col("_nf") > 1)
-    cand = (
-        named.withColumn("_h", _row_hash())
-        .join(shared_hashes.select("_h"), "_h", "left_semi")
-        .select(F.to_json(F.array(*[F.col(c) for c in RAW_COLUMNS])).alias("v"), "source_file")
-        .distinct()
-    )
+    held = named.select(*_row_key(), "source_file").repartition("_h", "_g").distinct()
     sig = (
-        cand.groupBy("v")
+        held.groupBy("_h", "_g")
         .agg(
             F.count(F.lit(1)).alias("nf"),
             F.sum(F.xxhash64("source_file").cast("decimal(20,0)")).alias("s1"),
@@ -83,7 +81,7 @@ def overlapping_exports(bronze: DataFrame) -> DataFrame:
     )
     set_key = ["nf", "s1", "s2"]
     weights = sig.groupBy(*set_key).agg(F.count(F.lit(1)).alias("n_values"))
-    members = cand.join(sig, "v").select(*set_key, "source_file").distinct()
+    members = held.join(sig, ["_h", "_g"]).select(*set_key, "source_file").distinct()
     a = members.select(*set_key, F.col("source_file").alias("file_a"))
     b = members.select(*set_key, F.col("source_file").alias("file_b"))
     pairs = a.join(b, set_key).where(F.col("file_a") < F.col("file_b"))
