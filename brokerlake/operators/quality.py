@@ -1,9 +1,7 @@
 """Data-quality reports over bronze: repeated rows, overlapping exports, late rows, reconciliation.
 
-Repeated rows are found in two passes. The first shuffles only a 64-bit hash of each row's 13
-export fields (with partial aggregation), which keeps the dominant shuffle small; the second
-groups exactly, on the full fields, only the rows whose hash occurred more than once. A hash
-collision can only add candidates, never lose a repeat, so the result stays exact.
+Equal rows are brought together by a hash of their 13 export fields, in one shuffle whatever the
+size of the table. What follows is grouped where it is.
 """
 
 from __future__ import annotations
@@ -26,21 +24,15 @@ def _row_key() -> list[F.Column]:
     return [_row_hash().alias("_h"), F.xxhash64(*[F.col(c).isNull() for c in RAW_COLUMNS], *reversed(RAW_COLUMNS)).alias("_g")]
 
 
-def _repeated_candidates(bronze: DataFrame, min_count_col: str = "n") -> DataFrame:
-    """Bronze rows whose field hash occurs at least twice."""
-    hashed = bronze.withColumn("_h", _row_hash())
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias(min_count_col)).where(F.col(min_count_col) > 1)
-    return hashed.join(repeated.select("_h"), "_h", "left_semi")
-
-
 def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
-    """Groups of rows equal in all 13 export fields (NULL equal to NULL) with more than one row."""
-    cand = _repeated_candidates(bronze)
-    return (
-        cand.groupBy(*RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
-        .where(F.col("copies") > 1)
-    )
+    """Groups of rows equal in all 13 export fields (NULL equal to NULL) with more than one row.
+
+    Rows move once, by their hash; both groupings keep it as a key, so they find equal rows together.
+    """
+    rows = bronze.select(_row_hash().alias("_h"), *RAW_COLUMNS, "source_file").repartition("_h")
+    per_file = rows.groupBy("_h", *RAW_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    groups = per_file.groupBy("_h", *RAW_COLUMNS).agg(F.sum("n").alias("copies"), F.count("source_file").alias("files"))
+    return groups.where(F.col("copies") > 1).drop("_h")
 
 
 def consolidate_exports(bronze: DataFrame) -> DataFrame:

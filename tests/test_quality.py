@@ -36,3 +36,10 @@ def test_overlapping_exports_moves_no_row_text(spark):
     assert sorted(map(tuple, pairs.collect())) == [("a.csv", "b.csv", 2), ("a.csv", "c.csv", 1), ("b.csv", "c.csv", 1)]
     moved = shuffled(pairs)
     assert moved and not any("datum" in columns or re.search(r"\bv#", columns) for columns in moved)
+
+
+def test_duplicate_rows_report_moves_rows_once(spark):
+    groups = quality.duplicate_rows_report(bronze(spark, ROWS))
+    found = groups.select("datum", "konto", "copies", "files").collect()
+    assert sorted(map(tuple, found), key=str) == [("2024-01-01", None, 4, 2), ("2024-01-02", "1", 3, 3)]
+    assert len(shuffled(groups)) == 1
