@@ -14,6 +14,7 @@ from brokerlake.operators.gold import money_sum, month_of
 from brokerlake.operators.model import dim_natural_keys
 from brokerlake.operators.reports import daily_trade_prices
 from brokerlake.operators.timeseries import position_history
+from brokerlake.sources.scratch import stored
 
 UNITS = "decimal(20,4)"
 LEDGER_KEYS = ("account", "instrument_key", "transaction_currency")
@@ -25,7 +26,9 @@ def month_end_portfolio_value(trades: DataFrame, dim: DataFrame) -> DataFrame:
     """Holdings per account, instrument currency and month end, at the latest price known by then.
 
     Holdings last until the next trade. Only months in which any account traded are reported.
+    The trades are read several times, so what is needed of them is stored once.
     """
+    trades = stored(trades.select("account", "instrument_key", "transaction_date", "quantity", "price"))
     history = position_history(trades).withColumn("month", F.trunc("transaction_date", "month"))
     months = history.select("month").distinct().select(
         "month", F.row_number().over(Window.orderBy("month")).alias("n"), F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("last")
