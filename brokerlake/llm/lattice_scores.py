@@ -12,7 +12,8 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from functools import cached_property
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -61,6 +62,77 @@ def log_sum(terms: list[float]) -> float:
     return top + math.log(sum([math.exp(t - top) for t in terms]))
 
 
+def is_byte(piece: str) -> bool:
+    return piece.startswith("<") and piece.endswith(">") and piece[1:-1].isdigit()
+
+
+class PieceTree:
+    """Finds all pieces in a text, going one character further from all places at a time.
+
+    A node is the beginning of a piece. Its links are kept in one open hash table of arrays.
+    """
+
+    def __init__(self, pieces: dict[str, int]):
+        links: dict[int, int] = {}
+        numbers = [-1]
+        for piece, number in pieces.items():
+            node = 0
+            for char in piece:
+                node = links.setdefault(node << 21 | ord(char), len(numbers))
+                if node == len(numbers):
+                    numbers.append(-1)
+            numbers[node] = number
+        self.numbers = np.array(numbers)
+        self.bits = max(4, (4 * len(links)).bit_length())
+        self.keys, self.nodes = np.full(1 << self.bits, -1), np.zeros(1 << self.bits, np.int64)
+        keys, nodes = np.fromiter(links.keys(), np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links))
+        slot = self.slots(keys)
+        while len(keys):
+            free = self.keys[slot] < 0
+            self.keys[slot[free]] = keys[free]
+            own = self.keys[slot] == keys
+            self.nodes[slot[own]] = nodes[own]
+            keys, nodes, slot = keys[~own], nodes[~own], self.after(slot[~own])
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def after(self, slot: np.ndarray) -> np.ndarray:
+        return slot + 1 & (1 << self.bits) - 1
+
+    def follow(self, nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The node that each character leads to, 0 for none."""
+        keys = nodes << 21 | chars
+        slot = self.slots(keys)
+        held = self.keys[slot]
+        found = np.where(held == keys, self.nodes[slot], 0)
+        other = np.flatnonzero((held != keys) & (held >= 0))
+        slot = slot[other]
+        while len(other):
+            slot = self.after(slot)
+            held = self.keys[slot]
+            hit = held == keys[other]
+            found[other[hit]] = self.nodes[slot[hit]]
+            more = ~hit & (held >= 0)
+            other, slot = other[more], slot[more]
+        return found
+
+    def matches(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Last place, length and number of each piece in the text, whose last character is in no piece."""
+        at, node, length = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0
+        found = []
+        while len(at):
+            node, length = self.follow(node, chars[at]), length + 1
+            on = node > 0
+            at, node = at[on], node[on]
+            number = self.numbers[node]
+            whole = number >= 0
+            found.append((at[whole], np.full(np.count_nonzero(whole), length), number[whole]))
+            at = at + 1
+        ends, lengths, numbers = (np.concatenate(x) for x in zip(*found, strict=True))
+        return ends, lengths, numbers
+
+
 class Lattice:
     """All segmentations of a word into pieces; characters without a piece of their own are also bytes."""
 
@@ -69,13 +141,22 @@ class Lattice:
         number = {p: i for i, p in enumerate(self.names)}
         self.bytes = [(number[f"<{b}>"], scores[f"<{b}>"]) for b in range(256)]
         self.single = {p for p in self.names if len(p) == 1}
-        self.pieces = [(len(piece), score, i) for i, (piece, score) in enumerate(scores.items())]
-        self.lengths, self.scores = np.array([len(p) for p in self.names]), np.array(list(scores.values()))
-        self.matches = ahocorasick.Automaton()
-        for piece in self.names:
-            if not (piece.startswith("<") and piece.endswith(">") and piece[1:-1].isdigit()):
-                self.matches.add_word(piece, number[piece])
-        self.matches.make_automaton()
+        self.scores = np.array(list(scores.values()))
+        self.tree = PieceTree({p: i for p, i in number.items() if not is_byte(p) and END not in p})
+
+    @cached_property
+    def pieces(self) -> list[tuple[int, float, int]]:
+        return [(len(piece), score, i) for i, (piece, score) in enumerate(zip(self.names, self.scores.tolist(), strict=True))]
+
+    @cached_property
+    def matches(self) -> ahocorasick.Automaton:
+        """Finds the pieces in one long word."""
+        found = ahocorasick.Automaton()
+        for i, piece in enumerate(self.names):
+            if not is_byte(piece):
+                found.add_word(piece, i)
+        found.make_automaton()
+        return found
 
     def edges(self, text: str) -> list[list[tuple[int, float, int]]]:
         """For each character, the pieces that end with it: (length, score, number)."""
@@ -119,55 +200,69 @@ class Lattice:
 
 
 class Batch:
-    """The lattices of many words at once: the same sums as `Lattice`, a character of every word at a time."""
+    """The lattices of many words at once, longest first: the same sums as `Lattice`, a character of every word at a time.
+
+    Chances are kept relative to the likeliest way to each place, so that none gets too small for a number.
+    """
 
     def __init__(self, lattice: Lattice, words: list[str]):
         text = "".join([f"{MARK}{w}{END}" for w in words])  # no piece in a word holds END, so none crosses it
-        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
         stops = np.flatnonzero(chars == ord(END))
-        self.starts, self.stops = np.concatenate([[0], stops[:-1] + 1]), stops
-        end, piece = np.fromiter(chain.from_iterable(lattice.matches.iter(text)), np.int64).reshape(-1, 2).T
-        inside = chars[end] != ord(END)
-        end, piece = end[inside], piece[inside]
+        lengths = np.diff(stops, prepend=-1) - 1
+        end, length, piece = lattice.tree.matches(chars)
         # characters without a piece of their own, as bytes
         kinds, place = np.unique(chars, return_inverse=True)
-        spelt = [0.0 if chr(c) in lattice.single or chr(c) == END else sum(lattice.bytes[b][1] for b in chr(c).encode()) for c in kinds]
-        other = np.flatnonzero(np.array(spelt)[place])
-        self.to = np.concatenate([end, other]) + 1
-        self.start = self.to - np.concatenate([lattice.lengths[piece], np.ones(len(other), np.int64)])
-        self.score = np.concatenate([lattice.scores[piece], np.array(spelt)[place[other]]])
-        self.piece = np.concatenate([piece, -1 - chars[other].astype(np.int64)])
-        self.first = np.repeat(self.starts, stops - self.starts + 1)
-        self.size = len(chars)
-
-    def sums(self, of: np.ndarray, into: np.ndarray, depth: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """Log sums over the ways from the places `known` starts at; edges lead from `of` to `into`, by depth."""
-        order = np.lexsort((into, depth))
-        of, into, score = of[order], into[order], self.score[order]
-        total = np.full(self.size, -np.inf)
-        total[known] = 0.0
-        cuts = np.flatnonzero(np.diff(depth[order])) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(order)], strict=True):
-            terms, to = total[of[a:b]] + score[a:b], into[a:b]
-            own = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
-            top = np.maximum.reduceat(terms, own)
-            top = np.where(np.isfinite(top), top, 0.0)
-            with np.errstate(divide="ignore"):
-                total[to[own]] = top + np.log(np.add.reduceat(np.exp(terms - np.repeat(top, np.diff([*own, b - a]))), own))
-        return total
+        spelt = np.array([0.0 if chr(c) in lattice.single or chr(c) == END else sum(lattice.bytes[b][1] for b in chr(c).encode()) for c in kinds])
+        other = np.flatnonzero(spelt[place])
+        end, length = np.concatenate([end, other]), np.concatenate([length, np.ones(len(other), np.int64)])
+        self.piece = np.concatenate([piece, -1 - chars[other]])
+        score = np.concatenate([lattice.scores[piece], spelt[place[other]]])
+        # sums are rows of one value per word, a row for each number of characters
+        many, self.width = len(words), int(lengths[0])
+        word = np.repeat(np.arange(many), lengths + 1)
+        depth = np.arange(len(chars)) - np.repeat(stops - lengths, lengths + 1)
+        self.shape = (self.width + 1, many)
+        self.last = lengths * many + np.arange(many)
+        self.word = word[end]
+        self.to = (depth[end] + 1) * many + self.word
+        self.start = self.to - length * many
+        # pieces by length and last character: first characters of all words, then second ones
+        self.ends = np.cumsum(np.append(0, many - np.cumsum(np.bincount(lengths))[:-1]))
+        at = (length - 1, self.ends[depth[end]] + self.word)
+        self.steps = np.full((int(length.max()), self.ends[-1]), -np.inf)
+        self.steps[at] = score
+        best = np.zeros(self.shape)
+        for now, before, steps in self.each(best):
+            (steps + before).max(0, out=now)
+        self.best = best.ravel()
+        self.chance = np.exp(score + self.best[self.start] - self.best[self.to])
+        self.steps.fill(0.0)
+        self.steps[at] = self.chance
+
+    def each(self, sums: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of characters: its sums, those that pieces lead from, nearest first, and these pieces."""
+        for n in range(1, self.width + 1):
+            a, b = self.ends[n - 1], self.ends[n]
+            far = min(n, len(self.steps))
+            yield sums[n, : b - a], sums[n - far : n, : b - a][::-1], self.steps[:far, a:b]
 
     def forward(self) -> np.ndarray:
-        return self.sums(self.start, self.to, self.to - self.first[self.start], self.starts)
+        reach = np.ones(self.shape)
+        for now, before, steps in self.each(reach):
+            np.einsum("ij,ij->j", steps, before, out=now)
+        return reach.ravel()
 
     def log_probabilities(self) -> np.ndarray:
-        return self.forward()[self.stops]
+        return self.best[self.last] + np.log(self.forward()[self.last])
 
     def add_expected(self, lattice: Lattice, into: np.ndarray) -> None:
         """Add the expected number of each piece, every word counting once."""
-        reach = self.forward()
-        last = np.repeat(self.stops, self.stops - self.starts + 1)
-        rest = self.sums(self.to, self.start, last[self.start] - self.start, self.stops)
-        share = np.exp(reach[self.start] + self.score + rest[self.to] - reach[last[self.start]])
+        reach, rest = self.forward(), np.zeros(self.shape)
+        rest.ravel()[self.last] = 1 / reach[self.last]
+        for now, before, steps in reversed(list(self.each(rest))):
+            before += steps * now
+        share = reach[self.start] * self.chance * rest.ravel()[self.to]
         whole = self.piece >= 0
         into += np.bincount(self.piece[whole], share[whole], len(into))
         chars, place = np.unique(-1 - self.piece[~whole], return_inverse=True)
@@ -177,9 +272,9 @@ class Batch:
 
 
 def side_by_side(words: list[str]) -> Iterator[list[int]]:
-    """Places of the words that are short enough to be summed together, in bounded lots of like length."""
+    """Places of the words that are short enough to be summed together, in bounded lots of like length, longest first."""
     lot, chars = [], 0
-    for at in sorted((i for i, w in enumerate(words) if len(w) <= LONG_WORD), key=lambda i: len(words[i])):
+    for at in sorted((i for i, w in enumerate(words) if len(w) <= LONG_WORD), key=lambda i: -len(words[i])):
         lot.append(at)
         chars += len(words[at]) + 2
         if chars >= CHARS_AT_ONCE:

@@ -48,6 +48,16 @@ def test_words_side_by_side_sum_to_the_same():
     assert np.allclose(together, alone, rtol=1e-9) and lattice.log_probabilities(own, []).size == 0
 
 
+def test_pieces_are_found_at_all_places_at_once():
+    rng = random.Random(3)
+    pieces = {"".join(rng.choices("abé😀", k=rng.randrange(1, 7))) for _ in range(900)}
+    numbers = {p: i for i, p in enumerate(sorted(pieces))}
+    text = "".join(rng.choices("abé😀x", k=3000)) + "\n"
+    found = lattice.PieceTree(numbers).matches(np.array([ord(c) for c in text]))
+    naive = {(end - 1, n, numbers[text[end - n : end]]) for end in range(1, len(text)) for n in range(1, 7) if text[max(0, end - n) : end] in numbers and end >= n}
+    assert len(found[0]) == len(naive) and set(zip(*(x.tolist() for x in found), strict=True)) == naive
+
+
 def test_estimation_goes_on_after_the_first_turn(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     parts = ["qua", "zel", "mib", "tor"]
